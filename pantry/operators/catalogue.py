@@ -70,12 +70,15 @@ def catalogue_order() -> list[F.Column]:
     return [F.col(c).asc() for c in CATALOGUE_VALUE_COLUMNS]
 
 
+def number_catalogue(cleaned: DataFrame, *, buckets: int | None = None) -> DataFrame:
+    """Number already cleaned 13-column rows 1..N in catalogue order; checkpointed."""
+    return number_rows(cleaned.select(*CATALOGUE_VALUE_COLUMNS), catalogue_order(), "product_id",
+                       buckets=buckets).select(*CATALOGUE_VALUE_COLUMNS, "product_id")
+
+
 def product_catalogue(export: DataFrame, *, buckets: int | None = None) -> DataFrame:
     """The numbered 14-column catalogue; checkpointed, so ids are stable across actions."""
-    cleaned = clean_export(export)
-    return number_rows(cleaned, catalogue_order(), "product_id", buckets=buckets).select(
-        *CATALOGUE_VALUE_COLUMNS, "product_id"
-    )
+    return number_catalogue(clean_export(export), buckets=buckets)
 
 
 def row_counts(export: DataFrame) -> DataFrame:

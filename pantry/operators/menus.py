@@ -106,7 +106,8 @@ def pool_head_arrays(catalogue: DataFrame, t: Thresholds, k: int) -> DataFrame:
     )
 
 
-def _picked(slots: DataFrame, heads: DataFrame, seed: int, fraction: float, menu_size: int) -> DataFrame:
+def picks_from_heads(slots: DataFrame, heads: DataFrame, seed: int, fraction: float, menu_size: int) -> DataFrame:
+    """Resolve each slot's drawn pool positions against its pool head (a broadcast join on pool)."""
     with_head = slots.join(F.broadcast(heads), "pool", "left")
     positions = pick_positions(seed, fraction, menu_size)
     ids = F.filter(
@@ -137,7 +138,7 @@ def picked_slots(
 ) -> DataFrame:
     """Menu slots with ``picks``: the menu's product ids, ascending and distinct."""
     k = _check_pick(fraction, menu_size)
-    return _picked(slots, pool_head_arrays(catalogue, t, k), seed, fraction, menu_size)
+    return picks_from_heads(slots, pool_head_arrays(catalogue, t, k), seed, fraction, menu_size)
 
 
 def daily_menus_from_picks(picked: DataFrame) -> DataFrame:
@@ -193,7 +194,7 @@ def menu_items(
     """
     k = _check_pick(fraction, menu_size)
     slots = menu_slots(routed, first_id)
-    picked = _picked(slots, pool_head_arrays(catalogue, t, k), seed, fraction, menu_size)
+    picked = picks_from_heads(slots, pool_head_arrays(catalogue, t, k), seed, fraction, menu_size)
     heads_full = (
         pool_heads(catalogue, t, k, CATALOGUE_COLUMNS)
         .groupBy("product_id")
@@ -284,6 +285,9 @@ __all__ = [
     "check_id_range",
     "menu_slots",
     "picked_slots",
+    "picks_from_heads",
+    "head_size",
+    "pool_head_arrays",
     "daily_menus",
     "daily_menus_from_picks",
     "weekly_menus",
