@@ -128,4 +128,52 @@ __all__ = [
     "piece_as_bigint",
     "piece_as_number_text",
     "join_ids",
+    "measure_sql",
+    "threshold_sql",
+    "user_id_sql",
+    "id_piece_sql",
+    "split_ids_sql",
 ]
+
+
+# --- the same readings as DuckDB SQL text, for reference queries -------------------
+
+
+def strip_space_sql(expr: str) -> str:
+    return f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"
+
+
+def measure_sql(expr: str) -> str:
+    """SQL reading a text measure as FLOAT, as ``parse_measure`` does."""
+    s = strip_space_sql(expr)
+    return (
+        f"CASE WHEN regexp_full_match({s}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        f"THEN TRY_CAST({s} AS FLOAT) "
+        f"WHEN lower({s}) IN ('nan', '+nan', '-nan') THEN CAST('nan' AS FLOAT) "
+        f"WHEN lower({s}) IN ('infinity', '+infinity') THEN CAST('inf' AS FLOAT) "
+        f"WHEN lower({s}) = '-infinity' THEN CAST('-inf' AS FLOAT) END"
+    )
+
+
+def threshold_sql(expr: str) -> str:
+    """SQL reading a rule threshold as FLOAT, as ``parse_threshold`` does."""
+    s = strip_space_sql(expr)
+    return (
+        f"CASE WHEN regexp_full_match({s}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        f"THEN TRY_CAST({s} AS FLOAT) END"
+    )
+
+
+def user_id_sql(expr: str) -> str:
+    """SQL parsing a user id as INTEGER, as ``parse_user_id`` does (null when invalid)."""
+    return f"CASE WHEN regexp_full_match({expr}, '[+-]?[0-9]+') THEN TRY_CAST({expr} AS INTEGER) END"
+
+
+def id_piece_sql(expr: str, sql_type: str = "INTEGER") -> str:
+    """SQL reading one entry of a stored id list: plain digits in range, else null."""
+    return f"CASE WHEN regexp_full_match({expr}, '[0-9]+') THEN TRY_CAST({expr} AS {sql_type}) END"
+
+
+def split_ids_sql(expr: str) -> str:
+    """SQL splitting a comma-joined id list; '' gives an empty list."""
+    return f"CASE WHEN {expr} = '' THEN CAST([] AS VARCHAR[]) ELSE string_split({expr}, ',') END"

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pantry.functions.parsing import measure_problem, parse_measure, text_problem
+from pantry.functions.parsing import measure_problem, measure_sql, parse_measure, text_problem
 from pantry.operators.numbering import number_rows
 from pantry.schemas import CATALOGUE_VALUE_COLUMNS, MEASURE_COLUMNS, TEXT_COLUMNS
 
@@ -148,3 +148,61 @@ def export_quality_report(export: DataFrame) -> DataFrame:
 def cast_nutrients(export: DataFrame) -> DataFrame:
     """Every export row with code, last_modified_t and the nine measures as floats."""
     return cast_measures(export, ["code", "last_modified_t"])
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ----------
+
+_CLEAN_TEXT = ", ".join(f"NULLIF({c}, '') AS {c}" for c in TEXT_COLUMNS)
+_CLEAN_MEASURES = ", ".join(f"{measure_sql(c)} AS {c}" for c in MEASURE_COLUMNS)
+_COMPLETE = " AND ".join(
+    [f"{c} IS NOT NULL" for c in TEXT_COLUMNS] + [f"{c} IS NOT NULL AND NOT isnan({c})" for c in MEASURE_COLUMNS]
+)
+_ORDER = ", ".join(CATALOGUE_VALUE_COLUMNS)
+
+# Export rows with the 13 cleaned values and a completeness flag.
+CLEANED_EXPORT_SQL = (
+    f"SELECT code, last_modified_t, {_CLEAN_TEXT}, {_CLEAN_MEASURES} FROM product_export"
+)
+
+# The numbered catalogue; reused as a WITH clause by the pool and menu references.
+PRODUCT_CATALOGUE_SQL = (
+    f"SELECT {_ORDER}, CAST(row_number() OVER (ORDER BY {_ORDER}) AS INTEGER) AS product_id "
+    f"FROM ({CLEANED_EXPORT_SQL}) WHERE {_COMPLETE}"
+)
+
+ROW_COUNTS_SQL = (
+    f"SELECT COUNT(*) AS raw_rows, COUNT(*) FILTER (WHERE {_COMPLETE}) AS complete_rows, "
+    f"COUNT(*) - COUNT(*) FILTER (WHERE {_COMPLETE}) AS dropped_rows FROM ({CLEANED_EXPORT_SQL})"
+)
+
+CAST_NUTRIENTS_SQL = f"SELECT code, last_modified_t, {_CLEAN_MEASURES} FROM product_export"
+
+
+def _problem_sql(c: str) -> str:
+    if c in TEXT_COLUMNS:
+        return f"CASE WHEN {c} IS NULL OR {c} = '' THEN 'missing' END"
+    m = measure_sql(c)
+    return (
+        f"CASE WHEN {c} IS NULL OR {c} = '' THEN 'missing' WHEN ({m}) IS NULL THEN 'not a number' "
+        f"WHEN isnan({m}) THEN 'NaN' END"
+    )
+
+
+_FIRST_BAD = "COALESCE(" + ", ".join(
+    f"CASE WHEN ({_problem_sql(c)}) IS NOT NULL THEN '{c}' END" for c in CATALOGUE_VALUE_COLUMNS
+) + ")"
+_FIRST_PROBLEM = "COALESCE(" + ", ".join(_problem_sql(c) for c in CATALOGUE_VALUE_COLUMNS) + ")"
+
+QUARANTINED_PRODUCTS_SQL = (
+    f"SELECT code, last_modified_t, {_FIRST_BAD} AS bad_column, {_FIRST_PROBLEM} AS problem "
+    f"FROM product_export WHERE {_FIRST_BAD} IS NOT NULL"
+)
+
+EXPORT_QUALITY_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT CAST({i + 1} AS INTEGER) AS ordinal, '{c}' AS column_name, COUNT(*) AS rows, "
+    f"COUNT(*) FILTER (WHERE p = 'missing') AS missing, COUNT(*) FILTER (WHERE p = 'NaN') AS nan, "
+    f"COUNT(*) FILTER (WHERE p = 'not a number') AS unreadable, "
+    f"COUNT(*) FILTER (WHERE p IS NULL) AS usable "
+    f"FROM (SELECT {_problem_sql(c)} AS p FROM product_export)"
+    for i, c in enumerate(CATALOGUE_VALUE_COLUMNS)
+)

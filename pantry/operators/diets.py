@@ -16,7 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pantry.functions.parsing import parse_threshold
+from pantry.functions.parsing import parse_threshold, threshold_sql
+from pantry.operators.catalogue import PRODUCT_CATALOGUE_SQL
 from pantry.schemas import ALL_POOL, CATALOGUE_COLUMNS, DIETS, KETO, KETO_MIN_FAT, LOWCARB, POOLS
 
 
@@ -208,3 +209,65 @@ def threshold_sweep(catalogue: DataFrame, max_t: int = 40, min_fat: float = KETO
             F.sum(F.coalesce("l", F.lit(0))).over(w).cast("bigint").alias("lowcarb_products"),
         )
     )
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ----------
+
+# Each known diet with its first rule line and maximum.
+DIET_THRESHOLDS_SQL = (
+    "SELECT d.diet, r.line_no AS rule_line, "
+    f"{threshold_sql('r.MaxCarbohydrates_100g')} AS max_carbs, "
+    f"CASE WHEN d.diet = '{KETO}' THEN CAST({KETO_MIN_FAT} AS FLOAT) END AS min_fat "
+    f"FROM (VALUES ('{KETO}', 0), ('{LOWCARB}', 1)) d(diet, o) "
+    "LEFT JOIN (SELECT *, row_number() OVER (PARTITION BY DietType ORDER BY line_no) AS rn FROM diet_rules) r "
+    "ON r.DietType = d.diet AND r.rn = 1 ORDER BY d.o"
+)
+
+_POOLS_WITH = (
+    f"WITH catalogue AS ({PRODUCT_CATALOGUE_SQL}), thresholds AS ({DIET_THRESHOLDS_SQL}), "
+    "pools AS ("
+    f"SELECT '{KETO}' AS pool, c.* FROM catalogue c WHERE c.carbohydrates_100g < "
+    f"(SELECT max_carbs FROM thresholds WHERE diet = '{KETO}') AND c.fat_100g > CAST({KETO_MIN_FAT} AS FLOAT) "
+    f"UNION ALL SELECT '{LOWCARB}', c.* FROM catalogue c WHERE c.carbohydrates_100g < "
+    f"(SELECT max_carbs FROM thresholds WHERE diet = '{LOWCARB}') "
+    f"UNION ALL SELECT '{ALL_POOL}', c.* FROM catalogue c) "
+)
+_CAT = ", ".join(CATALOGUE_COLUMNS)
+
+DIET_POOLS_SQL = _POOLS_WITH + "SELECT pool, product_id FROM pools"
+KETO_PRODUCTS_SQL = _POOLS_WITH + f"SELECT {_CAT} FROM pools WHERE pool = '{KETO}'"
+LOWCARB_PRODUCTS_SQL = _POOLS_WITH + f"SELECT {_CAT} FROM pools WHERE pool = '{LOWCARB}'"
+STORED_PRODUCTS_SQL = _POOLS_WITH + f"SELECT {_CAT} FROM pools WHERE pool IN ('{KETO}', '{LOWCARB}')"
+DOUBLE_STORED_PRODUCTS_SQL = _POOLS_WITH + (
+    f"SELECT product_id, product_name FROM pools WHERE pool = '{KETO}' "
+    f"INTERSECT SELECT product_id, product_name FROM pools WHERE pool = '{LOWCARB}'"
+)
+POOL_HEADS_SQL = _POOLS_WITH + (
+    "SELECT pool, CAST(rank AS INTEGER) AS rank, product_id, product_name FROM ("
+    "SELECT pool, product_id, product_name, row_number() OVER (PARTITION BY pool ORDER BY product_id) AS rank "
+    "FROM pools) WHERE rank <= 5"
+)
+ON_THRESHOLD_PRODUCTS_SQL = (
+    f"WITH catalogue AS ({PRODUCT_CATALOGUE_SQL}), thresholds AS ({DIET_THRESHOLDS_SQL}) "
+    "SELECT product_id, 'keto carbohydrates' AS bound, 'Keto' AS pool, carbohydrates_100g AS value FROM catalogue "
+    f"WHERE carbohydrates_100g = (SELECT max_carbs FROM thresholds WHERE diet = '{KETO}') "
+    "UNION ALL SELECT product_id, 'lowcarb carbohydrates', 'LowCarb', carbohydrates_100g FROM catalogue "
+    f"WHERE carbohydrates_100g = (SELECT max_carbs FROM thresholds WHERE diet = '{LOWCARB}') "
+    "UNION ALL SELECT product_id, 'keto fat', 'Keto', fat_100g FROM catalogue "
+    f"WHERE fat_100g = CAST({KETO_MIN_FAT} AS FLOAT)"
+)
+KETO_THRESHOLD_SWEEP_SQL = (
+    f"WITH catalogue AS ({PRODUCT_CATALOGUE_SQL}) "
+    "SELECT CAST(t AS INTEGER) AS max_carbs, "
+    f"COUNT(c.product_id) FILTER (WHERE c.fat_100g > CAST({KETO_MIN_FAT} AS FLOAT)) AS keto_products, "
+    "COUNT(c.product_id) AS lowcarb_products "
+    "FROM range(0, 41) r(t) LEFT JOIN catalogue c ON c.carbohydrates_100g < CAST(r.t AS FLOAT) GROUP BY t"
+)
+RULES_AUDIT_SQL = (
+    "SELECT line_no, DietType, MaxCarbohydrates_100g, "
+    f"COALESCE(DietType IN ('{KETO}', '{LOWCARB}') AND rn = 1, false) AS used, "
+    f"CASE WHEN DietType IS NULL OR DietType NOT IN ('{KETO}', '{LOWCARB}') THEN 'unknown diet' "
+    "WHEN rn > 1 THEN 'shadowed' "
+    f"WHEN ({threshold_sql('MaxCarbohydrates_100g')}) IS NULL THEN 'unreadable threshold' END AS issue "
+    "FROM (SELECT *, row_number() OVER (PARTITION BY DietType ORDER BY line_no) AS rn FROM diet_rules)"
+)

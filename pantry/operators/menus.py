@@ -23,6 +23,7 @@ from pantry.functions.parsing import join_ids
 from pantry.functions.random import geometric_gap, max_gap, uniform
 from pantry.operators.diets import Thresholds, diet_pools, pool_heads
 from pantry.operators.numbering import number_rows
+from pantry.operators.users import ROUTE_USERS_SQL
 from pantry.schemas import (
     CATALOGUE_COLUMNS,
     DEFAULT_FRACTION,
@@ -296,3 +297,21 @@ __all__ = [
     "uniform_daily_menus",
     "menu_pick_rows",
 ]
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ----------
+
+NEXT_MENU_ID_SQL = "SELECT CAST(COALESCE(MAX(menu_id), 0) + 1 AS INTEGER) AS next_menu_id FROM menu_history"
+
+_SLOTS_WITH = (
+    f"WITH routed AS ({ROUTE_USERS_SQL}), nxt AS ({NEXT_MENU_ID_SQL}), "
+    "days AS (SELECT * FROM (VALUES " + ", ".join(f"({i}, '{d}')" for i, d in enumerate(WEEKDAYS)) + ") d(day_index, day_of_week)) "
+)
+MENU_SLOTS_SQL = _SLOTS_WITH + (
+    "SELECT CAST(n.next_menu_id + 7 * (r.user_seq - 1) + d.day_index AS INTEGER) AS menu_id, r.user_seq, r.user_id, "
+    "r.pool, CAST(d.day_index AS INTEGER) AS day_index, d.day_of_week FROM routed r, nxt n, days d"
+)
+WEEKLY_MENUS_SQL = _SLOTS_WITH + (
+    "SELECT r.user_id, array_to_string(list(CAST(n.next_menu_id + 7 * (r.user_seq - 1) + d.day_index AS VARCHAR) "
+    "ORDER BY d.day_index), ',') AS menu_ids FROM routed r, nxt n, days d GROUP BY r.user_seq, r.user_id"
+)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pantry.functions.parsing import checked_user_id, parse_user_id, user_id_problem
+from pantry.functions.parsing import checked_user_id, parse_user_id, user_id_problem, user_id_sql
 from pantry.operators.numbering import number_rows
 from pantry.schemas import ALL_POOL, KETO, LOWCARB, USER_COLUMNS
 
@@ -91,3 +91,22 @@ def canonical_users(users: DataFrame) -> DataFrame:
             F.array_sort(F.collect_set(pool_of(F.col("diet_type")))).alias("pools"),
         )
     )
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ----------
+
+_POOL_SQL = f"CASE WHEN diet_type = '{KETO}' THEN '{KETO}' WHEN diet_type = '{LOWCARB}' THEN '{LOWCARB}' ELSE '{ALL_POOL}' END"
+_USER_ORDER = ", ".join(["uid NULLS FIRST"] + [f"{c} NULLS FIRST" for c in USER_COLUMNS])
+
+# Every user row numbered by parsed id, then its raw columns.
+ROUTE_USERS_SQL = (
+    f"SELECT CAST(row_number() OVER (ORDER BY {_USER_ORDER}) AS INTEGER) AS user_seq, uid AS user_id, diet_type, "
+    f"{_POOL_SQL} AS pool FROM (SELECT *, {user_id_sql('user_id')} AS uid FROM user_prefs)"
+)
+VALIDATE_USER_IDS_SQL = (
+    "SELECT user_id AS raw_user_id, CASE WHEN user_id IS NULL OR user_id = '' THEN 'missing' "
+    "WHEN NOT regexp_full_match(user_id, '[+-]?[0-9]+') THEN 'not an integer' ELSE 'out of range' END AS reason "
+    f"FROM user_prefs WHERE ({user_id_sql('user_id')}) IS NULL"
+)
+STORE_USERS_SQL = f"SELECT {', '.join(USER_COLUMNS)} FROM user_prefs"
+DIET_TYPE_AUDIT_SQL = f"SELECT diet_type, {_POOL_SQL} AS pool, COUNT(*) AS user_rows FROM user_prefs GROUP BY diet_type"
