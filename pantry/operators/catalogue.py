@@ -154,7 +154,7 @@ def cast_nutrients(export: DataFrame) -> DataFrame:
 
 _CLEAN_TEXT = ", ".join(f"NULLIF({c}, '') AS {c}" for c in TEXT_COLUMNS)
 _CLEAN_MEASURES = ", ".join(f"{measure_sql(c)} AS {c}" for c in MEASURE_COLUMNS)
-_COMPLETE = " AND ".join(
+CATALOGUE_COMPLETE_SQL = " AND ".join(
     [f"{c} IS NOT NULL" for c in TEXT_COLUMNS] + [f"{c} IS NOT NULL AND NOT isnan({c})" for c in MEASURE_COLUMNS]
 )
 _ORDER = ", ".join(CATALOGUE_VALUE_COLUMNS)
@@ -167,12 +167,12 @@ CLEANED_EXPORT_SQL = (
 # The numbered catalogue; reused as a WITH clause by the pool and menu references.
 PRODUCT_CATALOGUE_SQL = (
     f"SELECT {_ORDER}, CAST(row_number() OVER (ORDER BY {_ORDER}) AS INTEGER) AS product_id "
-    f"FROM ({CLEANED_EXPORT_SQL}) WHERE {_COMPLETE}"
+    f"FROM ({CLEANED_EXPORT_SQL}) WHERE {CATALOGUE_COMPLETE_SQL}"
 )
 
 ROW_COUNTS_SQL = (
-    f"SELECT COUNT(*) AS raw_rows, COUNT(*) FILTER (WHERE {_COMPLETE}) AS complete_rows, "
-    f"COUNT(*) - COUNT(*) FILTER (WHERE {_COMPLETE}) AS dropped_rows FROM ({CLEANED_EXPORT_SQL})"
+    f"SELECT COUNT(*) AS raw_rows, COUNT(*) FILTER (WHERE {CATALOGUE_COMPLETE_SQL}) AS complete_rows, "
+    f"COUNT(*) - COUNT(*) FILTER (WHERE {CATALOGUE_COMPLETE_SQL}) AS dropped_rows FROM ({CLEANED_EXPORT_SQL})"
 )
 
 CAST_NUTRIENTS_SQL = f"SELECT code, last_modified_t, {_CLEAN_MEASURES} FROM product_export"

@@ -16,11 +16,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pantry.functions.parsing import (
+    id_piece_sql,
     piece_as_bigint,
     piece_as_int,
     piece_as_number_text,
     split_ids,
+    split_ids_sql,
+    user_id_sql,
 )
+from pantry.operators.catalogue import PRODUCT_CATALOGUE_SQL
+from pantry.operators.diets import STORED_PRODUCTS_SQL
 from pantry.operators.numbering import number_rows
 from pantry.operators.users import parsed_users
 from pantry.schemas import WEEKDAYS
@@ -318,3 +323,118 @@ __all__ = [
     "menu_id_gaps",
     "approx_distinct_picked_products",
 ]
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ----------
+
+_DISTINCT = "(SELECT DISTINCT menu_id, user_id, day_of_week, product_ids FROM menu_history)"
+_PIECES = (
+    f"(SELECT menu_id, user_id, day_of_week, product_ids, unnest({split_ids_sql('product_ids')}) AS piece "
+    f"FROM {_DISTINCT})"
+)
+_CITATIONS = f"(SELECT user_id, {id_piece_sql('piece')} AS product_id FROM {_PIECES} WHERE {id_piece_sql('piece')} IS NOT NULL)"
+_PARSED_USERS = f"(SELECT {user_id_sql('user_id')} AS uid FROM user_prefs WHERE {user_id_sql('user_id')} IS NOT NULL)"
+_NUTRIENT_SUMS = ", ".join(f"COALESCE(SUM(CAST(c.{col} AS DOUBLE)), 0) AS {name}" for name, col in NUTRIENTS.items())
+
+MENU_NUTRITION_SQL = (
+    f"WITH catalogue AS ({PRODUCT_CATALOGUE_SQL}) "
+    "SELECT m.menu_id, m.user_id, m.day_of_week, m.product_ids, "
+    f"CAST(len({split_ids_sql('m.product_ids')}) AS INTEGER) AS items, "
+    f"CAST(COUNT(c.product_id) AS INTEGER) AS resolved, {_NUTRIENT_SUMS} "
+    f"FROM {_DISTINCT} m LEFT JOIN {_PIECES} p USING (menu_id, user_id, day_of_week, product_ids) "
+    f"LEFT JOIN catalogue c ON c.product_id = {id_piece_sql('p.piece')} "
+    "GROUP BY m.menu_id, m.user_id, m.day_of_week, m.product_ids"
+)
+WEEKLY_NUTRITION_SQL = (
+    f"WITH per_menu AS ({MENU_NUTRITION_SQL}), weeks AS (SELECT DISTINCT user_id, menu_ids FROM weekly_history), "
+    f"cited AS (SELECT DISTINCT user_id, menu_ids, {id_piece_sql('piece', 'BIGINT')} AS menu_id "
+    f"FROM (SELECT user_id, menu_ids, unnest({split_ids_sql('menu_ids')}) AS piece FROM weeks)) "
+    "SELECT w.user_id, w.menu_ids, CAST(COUNT(m.menu_id) AS INTEGER) AS menus_found, "
+    "CAST(COALESCE(SUM(m.items), 0) AS BIGINT) AS items, "
+    + ", ".join(f"COALESCE(SUM(m.{n}), 0) AS {n}" for n in NUTRIENTS)
+    + " FROM weeks w LEFT JOIN cited c USING (user_id, menu_ids) "
+    "LEFT JOIN per_menu m ON m.menu_id = c.menu_id AND m.user_id = w.user_id GROUP BY w.user_id, w.menu_ids"
+)
+PRODUCT_PICK_FREQUENCY_SQL = (
+    f"WITH catalogue AS ({PRODUCT_CATALOGUE_SQL}) "
+    "SELECT product_id, COUNT(*) AS picks, COUNT(DISTINCT user_id) AS users, "
+    "product_id IN (SELECT product_id FROM catalogue) AS in_catalogue "
+    f"FROM {_CITATIONS} GROUP BY product_id"
+)
+TOP_PICKED_PRODUCTS_SQL = (
+    f"WITH catalogue AS ({PRODUCT_CATALOGUE_SQL}), freq AS (SELECT product_id, COUNT(*) AS picks FROM {_CITATIONS} "
+    "GROUP BY product_id ORDER BY picks DESC, product_id LIMIT 20) "
+    "SELECT CAST(row_number() OVER (ORDER BY f.picks DESC, f.product_id) AS INTEGER) AS rank, f.product_id, f.picks, "
+    "c.product_name FROM freq f LEFT JOIN catalogue c USING (product_id)"
+)
+MENU_SIZE_DISTRIBUTION_SQL = (
+    f"SELECT CAST(len({split_ids_sql('product_ids')}) AS INTEGER) AS items, COUNT(*) AS menus, "
+    f"COUNT(*) / SUM(COUNT(*)) OVER () AS share FROM {_DISTINCT} GROUP BY 1"
+)
+DANGLING_PRODUCT_REFS_SQL = (
+    f"WITH stored AS ({STORED_PRODUCTS_SQL}) "
+    "SELECT product_id, citations, in_catalogue FROM ("
+    f"WITH catalogue AS ({PRODUCT_CATALOGUE_SQL}) "
+    "SELECT product_id, COUNT(*) AS citations, product_id IN (SELECT product_id FROM catalogue) AS in_catalogue "
+    f"FROM {_CITATIONS} GROUP BY product_id) WHERE product_id NOT IN (SELECT product_id FROM stored)"
+)
+WEEKLY_INTEGRITY_SQL = (
+    "WITH weeks AS (SELECT DISTINCT user_id, menu_ids FROM weekly_history), "
+    "checked AS (SELECT user_id, menu_ids, regexp_full_match(menu_ids, '[0-9]+(,[0-9]+){6}') "
+    f"AND len(list_distinct(list_filter(list_transform(string_split(menu_ids, ','), lambda x: {id_piece_sql('x', 'BIGINT')}), "
+    "lambda x: x IS NOT NULL))) = 7 AS ok FROM weeks), "
+    "ids AS (SELECT DISTINCT user_id, menu_ids, "
+    f"{id_piece_sql('piece', 'BIGINT')} AS menu_id FROM (SELECT user_id, menu_ids, unnest(string_split(menu_ids, ',')) "
+    "AS piece FROM checked WHERE ok)), "
+    "counts AS (SELECT i.user_id, i.menu_ids, "
+    "COUNT(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM menu_history h WHERE h.menu_id = i.menu_id)) AS missing, "
+    "COUNT(*) FILTER (WHERE EXISTS (SELECT 1 FROM menu_history h WHERE h.menu_id = i.menu_id) AND NOT EXISTS "
+    "(SELECT 1 FROM menu_history h WHERE h.menu_id = i.menu_id AND h.user_id = i.user_id)) AS other "
+    "FROM ids i GROUP BY i.user_id, i.menu_ids) "
+    "SELECT * FROM (SELECT c.user_id, c.menu_ids, CASE WHEN NOT c.ok THEN 'bad list' WHEN n.missing > 0 "
+    "THEN 'missing menu' WHEN n.other > 0 THEN 'other user' END AS problem, "
+    "CASE WHEN c.ok THEN CAST(n.missing AS INTEGER) END AS missing "
+    "FROM checked c LEFT JOIN counts n USING (user_id, menu_ids)) WHERE problem IS NOT NULL"
+)
+DUPLICATE_MENU_IDS_SQL = (
+    "SELECT menu_id, COUNT(*) AS stored_rows, COUNT(DISTINCT (user_id, day_of_week, product_ids)) AS distinct_rows, "
+    "COUNT(DISTINCT user_id) AS users FROM menu_history GROUP BY menu_id HAVING COUNT(*) >= 2"
+)
+USERS_WITHOUT_MENUS_SQL = (
+    f"SELECT uid AS user_id, COUNT(*) AS user_rows FROM {_PARSED_USERS} "
+    "WHERE uid NOT IN (SELECT user_id FROM menu_history) GROUP BY uid"
+)
+MENUS_OF_UNKNOWN_USERS_SQL = (
+    f"SELECT user_id, COUNT(*) AS menus FROM {_DISTINCT} WHERE user_id NOT IN (SELECT uid FROM {_PARSED_USERS}) "
+    "GROUP BY user_id"
+)
+USER_MENU_SUMMARY_SQL = (
+    "SELECT m.user_id, COUNT(*) AS menus, COUNT(*) FILTER (WHERE product_ids = '') AS empty_menus, "
+    "CAST(MIN(menu_id) AS BIGINT) AS first_menu_id, CAST(MAX(menu_id) AS BIGINT) AS last_menu_id, "
+    "COALESCE(ANY_VALUE(w.weeks), 0) AS weeks "
+    f"FROM {_DISTINCT} m LEFT JOIN (SELECT user_id, COUNT(*) AS weeks FROM "
+    "(SELECT DISTINCT user_id, menu_ids FROM weekly_history) GROUP BY user_id) w USING (user_id) GROUP BY m.user_id"
+)
+CLEAN_MENU_HISTORY_SQL = (
+    "SELECT menu_id, ANY_VALUE(user_id) AS user_id, ANY_VALUE(day_of_week) AS day_of_week, "
+    "ANY_VALUE(product_ids) AS product_ids, COUNT(*) AS copies FROM menu_history GROUP BY menu_id "
+    "HAVING COUNT(DISTINCT (user_id, day_of_week, product_ids)) = 1"
+)
+STORED_MENU_ITEMS_SQL = (
+    "SELECT menu_id, user_id, day_of_week, CAST(position AS INTEGER) AS position, "
+    f"{id_piece_sql('piece')} AS product_id FROM (SELECT menu_id, user_id, day_of_week, "
+    f"unnest({split_ids_sql('product_ids')}) AS piece, "
+    f"generate_subscripts({split_ids_sql('product_ids')}, 1) AS position FROM menu_history)"
+)
+WEEKLY_MENU_DAYS_SQL = (
+    "SELECT user_id, menu_ids, CAST(position AS INTEGER) AS position, "
+    "CASE WHEN position <= 7 THEN (['" + "', '".join(WEEKDAYS) + "'])[position] END AS day_of_week, "
+    f"{id_piece_sql('piece', 'BIGINT')} AS menu_id FROM (SELECT user_id, menu_ids, "
+    f"unnest({split_ids_sql('menu_ids')}) AS piece, generate_subscripts({split_ids_sql('menu_ids')}, 1) AS position "
+    "FROM weekly_history)"
+)
+MENU_ID_GAPS_SQL = (
+    "WITH ids AS (SELECT DISTINCT CAST(menu_id AS BIGINT) AS id FROM menu_history), "
+    "nexts AS (SELECT id, lead(id) OVER (ORDER BY id) AS nxt FROM ids) "
+    "SELECT id + 1 AS first_missing, nxt - 1 AS last_missing, nxt - id - 1 AS missing FROM nexts WHERE nxt > id + 1"
+)
