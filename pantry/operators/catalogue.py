@@ -90,35 +90,39 @@ def row_counts(export: DataFrame) -> DataFrame:
     ).withColumn("dropped_rows", F.col("raw_rows") - F.col("complete_rows"))
 
 
-def _first_problem(export: DataFrame) -> tuple[F.Column, F.Column]:
-    checks = [(c, text_problem(F.col(c))) for c in TEXT_COLUMNS]
-    checks += [(c, measure_problem(F.col(c))) for c in MEASURE_COLUMNS]
-    bad_column = F.coalesce(*[F.when(p.isNotNull(), F.lit(c)) for c, p in checks])
-    problem = F.coalesce(*[p for _, p in checks])
-    return bad_column, problem
+def _problems(export: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus one ``<column>__problem`` text per catalogue column, null when it passes.
+
+    Each problem is computed once in its own projection, so later steps only
+    compare short strings and the generated code stays small.
+    """
+    checks = [text_problem(F.col(c)).alias(f"{c}__problem") for c in TEXT_COLUMNS]
+    checks += [measure_problem(F.col(c)).alias(f"{c}__problem") for c in MEASURE_COLUMNS]
+    return export.select(*keep, *checks)
 
 
 def quarantined_products(export: DataFrame) -> DataFrame:
     """Export rows cleaning drops, with the first failing column and why."""
     check_required_columns(export)
-    bad_column, problem = _first_problem(export)
-    return (
-        export.select("code", "last_modified_t", bad_column.alias("bad_column"), problem.alias("problem"))
-        .filter(F.col("bad_column").isNotNull())
-    )
+    problems = _problems(export, ["code", "last_modified_t"])
+    bad_column = F.coalesce(*[F.when(F.col(f"{c}__problem").isNotNull(), F.lit(c)) for c in CATALOGUE_VALUE_COLUMNS])
+    problem = F.coalesce(*[F.col(f"{c}__problem") for c in CATALOGUE_VALUE_COLUMNS])
+    return problems.select(
+        "code", "last_modified_t", bad_column.alias("bad_column"), problem.alias("problem")
+    ).filter(F.col("bad_column").isNotNull())
 
 
 def export_quality_report(export: DataFrame) -> DataFrame:
     """Per catalogue column: rows, missing, NaN, unreadable and usable counts, in one pass."""
     aggs = [F.count(F.lit(1)).alias("rows")]
     for c in CATALOGUE_VALUE_COLUMNS:
-        p = text_problem(F.col(c)) if c in TEXT_COLUMNS else measure_problem(F.col(c))
+        p = F.col(f"{c}__problem")
         aggs += [
             F.count_if(p == "missing").alias(f"{c}__missing"),
             F.count_if(p == "NaN").alias(f"{c}__nan"),
             F.count_if(p == "not a number").alias(f"{c}__unreadable"),
         ]
-    wide = export.agg(*aggs)
+    wide = _problems(export, []).agg(*aggs)
     per_column = F.array(
         *[
             F.struct(

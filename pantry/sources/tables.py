@@ -20,8 +20,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash the rows over the cluster when the scan yields fewer partitions than it has cores.
+
+    A file written as one row group is read by one task; the export's per-row
+    parsing is then worth a shuffle to use every core. Hashing on ``keys``
+    (unlike round-robin) needs no sort to be repeatable on task retry. A large
+    export already scans into many partitions and is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def product_export(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, PRODUCT_EXPORT)
+    return spread(read_table(spark, folder, PRODUCT_EXPORT), ["code", "last_modified_t"])
 
 
 def diet_rules(spark: SparkSession, folder: str) -> DataFrame:
