@@ -130,17 +130,39 @@ def double_stored_products(catalogue: DataFrame, t: Thresholds) -> DataFrame:
     return catalogue.filter(keto_condition(t) & lowcarb_condition(t)).select("product_id", "product_name")
 
 
+# Product ids per block when cutting pool heads; the block counts are a table of N / HEAD_BLOCK rows per pool.
+HEAD_BLOCK = 4096
+
+
 def pool_heads(catalogue: DataFrame, t: Thresholds, k: int, columns: list[str] | None = None) -> DataFrame:
     """The k lowest product ids of each pool with their position ``pos`` 1..k.
 
-    ``row_number() <= k`` lets Spark cut each pool to k rows per partition before
-    the shuffle, so the shuffled volume is bounded by k times the partition count.
+    A window over whole pools would sort each pool in one task. Instead the
+    members are counted per block of HEAD_BLOCK consecutive ids (partial counts
+    combine map-side), a running sum over those few counts finds the block where
+    each pool reaches k members, and only rows up to that block are ranked: at
+    most k + HEAD_BLOCK rows per pool reach the final window.
     """
     columns = columns or ["product_id"]
     cols = list(dict.fromkeys(["product_id", *columns]))
-    pools = diet_pools(catalogue, t, cols)
+    pools = diet_pools(catalogue, t, cols).withColumn(
+        "_block", F.floor((F.col("product_id") - 1) / F.lit(HEAD_BLOCK)).cast("long")
+    )
+    counts = pools.groupBy("pool", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("pool").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    cut = (
+        counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+        .filter(F.col("_before") < F.lit(k))
+        .groupBy("pool")
+        .agg(F.max("_block").alias("_last_block"))
+    )
+    head = pools.join(F.broadcast(cut), "pool").filter(F.col("_block") <= F.col("_last_block"))
     w = Window.partitionBy("pool").orderBy("product_id")
-    return pools.withColumn("pos", F.row_number().over(w)).filter(F.col("pos") <= k)
+    return (
+        head.withColumn("pos", F.row_number().over(w))
+        .filter(F.col("pos") <= k)
+        .drop("_block", "_last_block")
+    )
 
 
 def rules_audit(rules: DataFrame) -> DataFrame:
