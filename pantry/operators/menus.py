@@ -227,16 +227,24 @@ def pool_positions(catalogue: DataFrame, t: Thresholds) -> DataFrame:
 
 
 def uniform_positions(seed: int, menu_size: int) -> F.Column:
-    """``min(menu_size, n)`` distinct positions in 1..n, every set equally likely (Floyd's method)."""
+    """``min(menu_size, n)`` distinct positions in 1..n, every set equally likely (Floyd's method).
+
+    Step i draws r in 1..j with j = n - menu_size + 1 + i and keeps r, or j when
+    r was already chosen. The steps run as one ``aggregate`` over 0..menu_size-1,
+    so each draw is evaluated once.
+    """
     n = F.col("n").cast("bigint")
-    chosen = F.array().cast("array<bigint>")
-    for i in range(menu_size):
-        j = n - F.lit(menu_size - 1 - i)
-        u = uniform(seed, F.col("menu_id"), F.lit("u"), F.lit(i))
+
+    def step(chosen: F.Column, i: F.Column) -> F.Column:
+        j = n - F.lit(menu_size - 1) + i.cast("bigint")
+        u = uniform(seed, F.col("menu_id"), F.lit("u"), i)
         r = (F.floor(u * j) + 1).cast("bigint")
         pick = F.when(F.array_contains(chosen, r), j).otherwise(r)
-        chosen = F.when(j >= 1, F.array_append(chosen, pick)).otherwise(chosen)
-    return chosen
+        return F.when(j >= 1, F.array_append(chosen, pick)).otherwise(chosen)
+
+    if menu_size <= 0:
+        return F.array().cast("array<bigint>")
+    return F.aggregate(F.sequence(F.lit(0), F.lit(menu_size - 1)), F.array().cast("array<bigint>"), step)
 
 
 def uniform_daily_menus(
@@ -251,24 +259,23 @@ def uniform_daily_menus(
     """Daily menus whose picks are a uniform random subset of the whole pool.
 
     Positions can fall anywhere in a pool, so they are resolved to product ids by
-    an equi-join on (pool, pos) against the numbered pools, then regrouped per menu.
+    an equi-join on (pool, pos) against the numbered pools, then regrouped per menu
+    (at most five rows per menu, so each group is small).
     """
     positions = pool_positions(catalogue, t)
     sizes = positions.groupBy("pool").agg(F.max("n").alias("n"))
     slots = menu_slots(routed, first_id).join(F.broadcast(sizes), "pool", "left").fillna(0, subset=["n"])
     drawn = slots.withColumn("_pos", uniform_positions(seed, menu_size))
-    items = drawn.select("menu_id", "pool", F.explode("_pos").alias("pos")).join(
-        positions.select("pool", "pos", "product_id"), ["pool", "pos"]
+    # explode_outer keeps a row (with no position) for menus of an empty pool.
+    items = drawn.select("menu_id", "user_id", "day_of_week", "pool", F.explode_outer("_pos").alias("pos")).join(
+        positions.select("pool", "pos", "product_id"), ["pool", "pos"], "left"
     )
-    per_menu = items.groupBy("menu_id").agg(F.collect_list("product_id").alias("picks"))
-    return (
-        slots.join(per_menu, "menu_id", "left")
-        .select(
-            F.col("menu_id").cast("int").alias("menu_id"),
-            F.col("user_id").cast("int").alias("user_id"),
-            "day_of_week",
-            join_ids(F.coalesce("picks", F.array().cast("array<int>"))).alias("product_ids"),
-        )
+    per_menu = items.groupBy("menu_id", "user_id", "day_of_week").agg(F.collect_list("product_id").alias("picks"))
+    return per_menu.select(
+        F.col("menu_id").cast("int").alias("menu_id"),
+        F.col("user_id").cast("int").alias("user_id"),
+        "day_of_week",
+        join_ids(F.col("picks")).alias("product_ids"),
     )
 
 

@@ -12,6 +12,7 @@ enter the plan as a literal array of offsets.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +51,9 @@ def number_rows(
     """
     spark = df.sparkSession
     n = _num_buckets(spark, buckets)
-    salted = df.withColumn(_SALT, F.monotonically_increasing_id())
+    # Range partitioning samples its input in one job and reads it again in the next;
+    # keep the input so that costly upstream work (parsing, joins) runs once.
+    salted = df.withColumn(_SALT, F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
     keys = order + [F.col(_SALT).asc()]
     local = (
         salted.repartitionByRange(n, *keys)
@@ -59,6 +62,7 @@ def number_rows(
         .withColumn(_LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33))
     )
     local = materialize(local)
+    salted.unpersist()
     # One count per bucket: a result bounded by the partition count, read once.
     counts = dict(local.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n")).collect())
     offsets, running = [], 0
