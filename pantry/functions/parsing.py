@@ -136,7 +136,7 @@ __all__ = [
 ]
 
 
-# --- the same readings as DuckDB SQL text, for reference queries -------------------
+# --- the same readings as DuckDB SQL text, for the check queries -------------------
 
 
 def strip_space_sql(expr: str) -> str:

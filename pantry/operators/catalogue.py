@@ -154,7 +154,7 @@ def cast_nutrients(export: DataFrame) -> DataFrame:
     return cast_measures(export, ["code", "last_modified_t"])
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) ----------
+# --- DuckDB check SQL (tables registered as views under their names) ---------------
 
 _CLEAN_TEXT = ", ".join(f"NULLIF({c}, '') AS {c}" for c in TEXT_COLUMNS)
 _CLEAN_MEASURES = ", ".join(f"{measure_sql(c)} AS {c}" for c in MEASURE_COLUMNS)
@@ -168,7 +168,7 @@ CLEANED_EXPORT_SQL = (
     f"SELECT code, last_modified_t, {_CLEAN_TEXT}, {_CLEAN_MEASURES} FROM product_export"
 )
 
-# The numbered catalogue; reused as a WITH clause by the pool and menu references.
+# The numbered catalogue; reused as a WITH clause by the pool and menu SQL.
 PRODUCT_CATALOGUE_SQL = (
     f"SELECT {_ORDER}, CAST(row_number() OVER (ORDER BY {_ORDER}) AS INTEGER) AS product_id "
     f"FROM ({CLEANED_EXPORT_SQL}) WHERE {CATALOGUE_COMPLETE_SQL}"

@@ -233,7 +233,7 @@ def threshold_sweep(catalogue: DataFrame, max_t: int = 40, min_fat: float = KETO
     )
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) ----------
+# --- DuckDB check SQL (tables registered as views under their names) ---------------
 
 # Each known diet with its first rule line and maximum.
 DIET_THRESHOLDS_SQL = (

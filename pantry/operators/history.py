@@ -325,7 +325,7 @@ __all__ = [
 ]
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) ----------
+# --- DuckDB check SQL (tables registered as views under their names) ---------------
 
 _DISTINCT = "(SELECT DISTINCT menu_id, user_id, day_of_week, product_ids FROM menu_history)"
 _PIECES = (

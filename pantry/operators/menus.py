@@ -306,7 +306,7 @@ __all__ = [
 ]
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) ----------
+# --- DuckDB check SQL (tables registered as views under their names) ---------------
 
 NEXT_MENU_ID_SQL = "SELECT CAST(COALESCE(MAX(menu_id), 0) + 1 AS INTEGER) AS next_menu_id FROM menu_history"
 

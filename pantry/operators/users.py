@@ -93,7 +93,7 @@ def canonical_users(users: DataFrame) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) ----------
+# --- DuckDB check SQL (tables registered as views under their names) ---------------
 
 _POOL_SQL = f"CASE WHEN diet_type = '{KETO}' THEN '{KETO}' WHEN diet_type = '{LOWCARB}' THEN '{LOWCARB}' ELSE '{ALL_POOL}' END"
 _USER_ORDER = ", ".join(["uid NULLS FIRST"] + [f"{c} NULLS FIRST" for c in USER_COLUMNS])
