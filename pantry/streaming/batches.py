@@ -38,22 +38,24 @@ def committed_attempts(spark: SparkSession, table: str) -> dict[int, str]:
         if not name.startswith("batch_id="):
             continue
         batch = int(name.split("=", 1)[1])
-        batch_dir = f"{table}/{name}"
-        for attempt in sorted(_list_dirs(spark, batch_dir)):
-            fs, success = _fs(spark, f"{batch_dir}/{attempt}/{SUCCESS}")
-            if fs.exists(success):
-                found[batch] = f"{batch_dir}/{attempt}"
-                break
+        path = committed_attempts_of(spark, table, batch)
+        if path is not None:
+            found[batch] = path
     return found
 
 
-def is_committed(spark: SparkSession, table: str, batch_id: int) -> bool:
+def committed_attempts_of(spark: SparkSession, table: str, batch_id: int) -> str | None:
+    """Path of one committed attempt of one batch, or None."""
     batch_dir = f"{table}/batch_id={batch_id}"
-    for attempt in _list_dirs(spark, batch_dir):
+    for attempt in sorted(_list_dirs(spark, batch_dir)):
         fs, success = _fs(spark, f"{batch_dir}/{attempt}/{SUCCESS}")
         if fs.exists(success):
-            return True
-    return False
+            return f"{batch_dir}/{attempt}"
+    return None
+
+
+def is_committed(spark: SparkSession, table: str, batch_id: int) -> bool:
+    return committed_attempts_of(spark, table, batch_id) is not None
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> bool:

@@ -29,7 +29,7 @@ from pantry.operators import catalogue as cat_ops
 from pantry.operators import menus, users
 from pantry.operators.versions import EXPORT_COLUMNS
 from pantry.schemas import CATALOGUE_VALUE_COLUMNS, DEFAULT_FRACTION, DEFAULT_MENU_SIZE
-from pantry.streaming.batches import latest_per_key, read_batches, write_batch
+from pantry.streaming.batches import committed_attempts_of, latest_per_key, read_batches, write_batch
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -169,9 +169,17 @@ def menu_setup(catalogue: DataFrame, thresholds, stored_daily: DataFrame | None,
 
 
 def _next_id(spark: SparkSession, out: str, setup: MenuSetup, batch_id: int) -> int:
-    """One past the last id handed out by committed earlier batches, or the run's first id."""
-    ranges = read_batches(spark, f"{out}/ranges", RANGE_SCHEMA, before=batch_id)
-    last = ranges.agg(F.max("last_menu_id")).collect()[0][0]
+    """One past the last id handed out by earlier batches, or the run's first id.
+
+    Every batch records its id range, so normally only the previous batch's range
+    is read; all earlier ranges are scanned only when that one is absent.
+    """
+    table = f"{out}/ranges"
+    prev = committed_attempts_of(spark, table, batch_id - 1) if batch_id > 0 else None
+    if prev is not None:
+        last = spark.read.schema(RANGE_SCHEMA).parquet(prev).agg(F.max("last_menu_id")).collect()[0][0]
+    else:
+        last = read_batches(spark, table, RANGE_SCHEMA, before=batch_id).agg(F.max("last_menu_id")).collect()[0][0]
     return setup.first_id if last is None else max(setup.first_id, int(last) + 1)
 
 
@@ -196,9 +204,11 @@ def start_new_user_menus(
         users.check_user_ids(batch)
         routed = users.route_users(batch)
         u = routed.count()
+        first_id = _next_id(spark, out, setup, batch_id)
         if u == 0:
+            # An empty range still records where the next batch starts.
+            write_batch(spark.createDataFrame([(first_id, first_id - 1)], RANGE_SCHEMA), f"{out}/ranges", batch_id)
             return
-        first_id = _next_id(spark, out, setup, batch_id)
         menus.check_id_range(first_id, u)
         slots = menus.menu_slots(routed, first_id)
         picked = menus.picks_from_heads(slots, setup.heads, setup.seed, setup.fraction, setup.menu_size)
