@@ -245,7 +245,8 @@ DIET_THRESHOLDS_SQL = (
     "ON r.DietType = d.diet AND r.rn = 1 ORDER BY d.o"
 )
 
-_POOLS_WITH = (
+# WITH clause defining catalogue, thresholds and pools (pool plus the 14 catalogue columns).
+POOLS_WITH_SQL = (
     f"WITH catalogue AS ({PRODUCT_CATALOGUE_SQL}), thresholds AS ({DIET_THRESHOLDS_SQL}), "
     "pools AS ("
     f"SELECT '{KETO}' AS pool, c.* FROM catalogue c WHERE c.carbohydrates_100g < "
@@ -256,15 +257,15 @@ _POOLS_WITH = (
 )
 _CAT = ", ".join(CATALOGUE_COLUMNS)
 
-DIET_POOLS_SQL = _POOLS_WITH + "SELECT pool, product_id FROM pools"
-KETO_PRODUCTS_SQL = _POOLS_WITH + f"SELECT {_CAT} FROM pools WHERE pool = '{KETO}'"
-LOWCARB_PRODUCTS_SQL = _POOLS_WITH + f"SELECT {_CAT} FROM pools WHERE pool = '{LOWCARB}'"
-STORED_PRODUCTS_SQL = _POOLS_WITH + f"SELECT {_CAT} FROM pools WHERE pool IN ('{KETO}', '{LOWCARB}')"
-DOUBLE_STORED_PRODUCTS_SQL = _POOLS_WITH + (
+DIET_POOLS_SQL = POOLS_WITH_SQL + "SELECT pool, product_id FROM pools"
+KETO_PRODUCTS_SQL = POOLS_WITH_SQL + f"SELECT {_CAT} FROM pools WHERE pool = '{KETO}'"
+LOWCARB_PRODUCTS_SQL = POOLS_WITH_SQL + f"SELECT {_CAT} FROM pools WHERE pool = '{LOWCARB}'"
+STORED_PRODUCTS_SQL = POOLS_WITH_SQL + f"SELECT {_CAT} FROM pools WHERE pool IN ('{KETO}', '{LOWCARB}')"
+DOUBLE_STORED_PRODUCTS_SQL = POOLS_WITH_SQL + (
     f"SELECT product_id, product_name FROM pools WHERE pool = '{KETO}' "
     f"INTERSECT SELECT product_id, product_name FROM pools WHERE pool = '{LOWCARB}'"
 )
-POOL_HEADS_SQL = _POOLS_WITH + (
+POOL_HEADS_SQL = POOLS_WITH_SQL + (
     "SELECT pool, CAST(rank AS INTEGER) AS rank, product_id, product_name FROM ("
     "SELECT pool, product_id, product_name, row_number() OVER (PARTITION BY pool ORDER BY product_id) AS rank "
     "FROM pools) WHERE rank <= 5"

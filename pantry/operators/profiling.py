@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pantry.functions.parsing import DECIMAL_PATTERN, INTEGER_PATTERN, strip_space
+from pantry.operators.catalogue import PRODUCT_CATALOGUE_SQL
+from pantry.operators.diets import POOLS_WITH_SQL as _POOLS_WITH
 from pantry.operators.diets import Thresholds, diet_pools
+from pantry.operators.users import POOL_SQL
 from pantry.schemas import CATALOGUE_VALUE_COLUMNS, MEASURE_COLUMNS, POOLS
 
 GRAM_MEASURES = [
@@ -185,3 +188,50 @@ def product_name_ties(catalogue: DataFrame) -> DataFrame:
         )
         .filter(F.col("rows") >= 2)
     )
+
+
+# --- DuckDB check SQL (tables registered as views under their names) ---------------
+
+
+def _short_menu_chance_sql(n: str, fraction: float = 0.1, menu_size: int = 5) -> str:
+    terms = []
+    for k in range(menu_size):
+        comb = " * ".join([f"GREATEST(CAST({n} AS DOUBLE) - {i}, 0) / {i + 1}" for i in range(k)]) or "1.0"
+        terms.append(f"({comb}) * {fraction**k!r} * POW({1.0 - fraction!r}, GREATEST(CAST({n} AS DOUBLE) - {k}, 0))")
+    return f"LEAST({' + '.join(terms)}, 1.0)"
+
+
+POOL_SIZES_SQL = _POOLS_WITH + (
+    "SELECT p.pool, COALESCE(c.products, 0) AS products, COALESCE(u.user_rows, 0) AS user_rows, "
+    f"{_short_menu_chance_sql('COALESCE(c.products, 0)')} AS short_menu_chance "
+    "FROM (VALUES " + ", ".join(f"('{p}')" for p in POOLS) + ") p(pool) "
+    "LEFT JOIN (SELECT pool, COUNT(*) AS products FROM pools GROUP BY pool) c USING (pool) "
+    f"LEFT JOIN (SELECT {POOL_SQL} AS pool, COUNT(*) AS user_rows FROM user_prefs GROUP BY 1) u USING (pool)"
+)
+NUTRIENT_PROFILE_BY_POOL_SQL = _POOLS_WITH + (
+    "SELECT pool, COUNT(*) AS products, AVG(CAST(energy_kcal_100g AS DOUBLE)) AS avg_energy_kcal, "
+    "AVG(CAST(fat_100g AS DOUBLE)) AS avg_fat, AVG(CAST(carbohydrates_100g AS DOUBLE)) AS avg_carbohydrates, "
+    "AVG(CAST(proteins_100g AS DOUBLE)) AS avg_proteins, MIN(carbohydrates_100g) AS min_carbohydrates, "
+    "MAX(carbohydrates_100g) AS max_carbohydrates FROM pools GROUP BY pool"
+)
+_VALUES = ", ".join(CATALOGUE_VALUE_COLUMNS)
+DUPLICATE_CATALOGUE_ROWS_SQL = (
+    f"SELECT {_VALUES}, COUNT(*) AS copies, MIN(product_id) AS min_product_id, MAX(product_id) AS max_product_id "
+    f"FROM ({PRODUCT_CATALOGUE_SQL}) GROUP BY {_VALUES} HAVING COUNT(*) >= 2"
+)
+PRODUCT_NAME_TIES_SQL = (
+    "SELECT product_name, COUNT(*) AS rows, MIN(product_id) AS first_product_id, MAX(product_id) AS last_product_id, "
+    f"COUNT(DISTINCT ({_VALUES})) AS distinct_rows FROM ({PRODUCT_CATALOGUE_SQL}) GROUP BY product_name "
+    "HAVING COUNT(*) >= 2"
+)
+_RULES = (
+    [(c, "below zero", f"{c} < CAST(0 AS FLOAT)") for c in ["energy_kcal_100g", *GRAM_MEASURES]]
+    + [(c, "above 100 g", f"{c} > CAST(100 AS FLOAT)") for c in GRAM_MEASURES]
+    + [("energy_kcal_100g", "above 900 kcal", "energy_kcal_100g > CAST(900 AS FLOAT)")]
+    + [("saturated_fat_100g", "above fat", "saturated_fat_100g > fat_100g")]
+    + [("sugars_100g", "above carbohydrates", "sugars_100g > carbohydrates_100g")]
+)
+NUTRIENT_RANGE_VIOLATIONS_SQL = f"WITH catalogue AS ({PRODUCT_CATALOGUE_SQL}) " + " UNION ALL ".join(
+    f"SELECT product_id, '{c}' AS column_name, '{rule}' AS rule, {c} AS value FROM catalogue WHERE {cond}"
+    for c, rule, cond in _RULES
+)

@@ -95,18 +95,25 @@ def canonical_users(users: DataFrame) -> DataFrame:
 
 # --- DuckDB check SQL (tables registered as views under their names) ---------------
 
-_POOL_SQL = f"CASE WHEN diet_type = '{KETO}' THEN '{KETO}' WHEN diet_type = '{LOWCARB}' THEN '{LOWCARB}' ELSE '{ALL_POOL}' END"
+POOL_SQL = f"CASE WHEN diet_type = '{KETO}' THEN '{KETO}' WHEN diet_type = '{LOWCARB}' THEN '{LOWCARB}' ELSE '{ALL_POOL}' END"
 _USER_ORDER = ", ".join(["uid NULLS FIRST"] + [f"{c} NULLS FIRST" for c in USER_COLUMNS])
 
 # Every user row numbered by parsed id, then its raw columns.
 ROUTE_USERS_SQL = (
     f"SELECT CAST(row_number() OVER (ORDER BY {_USER_ORDER}) AS INTEGER) AS user_seq, uid AS user_id, diet_type, "
-    f"{_POOL_SQL} AS pool FROM (SELECT *, {user_id_sql('user_id')} AS uid FROM user_prefs)"
+    f"{POOL_SQL} AS pool FROM (SELECT *, {user_id_sql('user_id')} AS uid FROM user_prefs)"
 )
 VALIDATE_USER_IDS_SQL = (
     "SELECT user_id AS raw_user_id, CASE WHEN user_id IS NULL OR user_id = '' THEN 'missing' "
     "WHEN NOT regexp_full_match(user_id, '[+-]?[0-9]+') THEN 'not an integer' ELSE 'out of range' END AS reason "
     f"FROM user_prefs WHERE ({user_id_sql('user_id')}) IS NULL"
 )
+CANONICAL_USERS_SQL = (
+    "SELECT uid AS user_id, list_sort(list(DISTINCT user_id)) AS spellings, COUNT(*) AS rows, "
+    "COALESCE(list_sort(list(DISTINCT diet_type) FILTER (WHERE diet_type IS NOT NULL)), []) AS diet_types, "
+    "COUNT(*) FILTER (WHERE diet_type IS NULL) AS null_diet_rows, "
+    f"list_sort(list(DISTINCT {POOL_SQL})) AS pools "
+    f"FROM (SELECT *, {user_id_sql('user_id')} AS uid FROM user_prefs) WHERE uid IS NOT NULL GROUP BY uid"
+)
 STORE_USERS_SQL = f"SELECT {', '.join(USER_COLUMNS)} FROM user_prefs"
-DIET_TYPE_AUDIT_SQL = f"SELECT diet_type, {_POOL_SQL} AS pool, COUNT(*) AS user_rows FROM user_prefs GROUP BY diet_type"
+DIET_TYPE_AUDIT_SQL = f"SELECT diet_type, {POOL_SQL} AS pool, COUNT(*) AS user_rows FROM user_prefs GROUP BY diet_type"

@@ -202,3 +202,14 @@ def store_catalogue(store, catalogue: DataFrame, table: str = "catalogue") -> Da
     """Append the whole numbered catalogue to its own table and read it back."""
     store.append(table, catalogue)
     return store.read(table)
+
+
+# --- DuckDB check SQL (tables registered as views under their names) ---------------
+
+# The 20 stored menus with the lowest ids after a run. This run's ids all exceed the
+# stored ones, so with at least 20 stored rows they all come from menu_history.
+MENU_READBACK_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY menu_id, user_id, day_of_week, product_ids) AS INTEGER) AS rank, "
+    "menu_id, user_id, day_of_week, product_ids FROM "
+    "(SELECT * FROM menu_history ORDER BY menu_id, user_id, day_of_week, product_ids LIMIT 20)"
+)
