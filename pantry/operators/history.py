@@ -25,9 +25,9 @@ from pantry.functions.parsing import (
     user_id_sql,
 )
 from pantry.operators.catalogue import PRODUCT_CATALOGUE_SQL
-from pantry.operators.diets import STORED_PRODUCTS_SQL
+from pantry.operators.diets import POOLS_WITH_SQL, STORED_PRODUCTS_SQL
 from pantry.operators.numbering import number_rows
-from pantry.operators.users import parsed_users
+from pantry.operators.users import POOL_SQL, parsed_users, pool_of
 from pantry.schemas import WEEKDAYS
 
 MENU_COLUMNS = ["menu_id", "user_id", "day_of_week", "product_ids"]
@@ -302,6 +302,37 @@ def approx_distinct_picked_products(history: DataFrame, rsd: float = 0.01) -> Da
     )
 
 
+
+def menu_diet_compliance(history: DataFrame, users: DataFrame, pools: DataFrame) -> DataFrame:
+    """Per distinct stored menu of a known user: cited products outside every pool the user routes to.
+
+    ``pools`` is the (pool, product_id) table of the diet pools. A user may sit on
+    several user-file rows with different diets; a product complies when it is in
+    any of that user's pools. Entries that are not catalogue ids never comply.
+    Each (menu, entry) is matched against at most three pools, so the join on
+    (pool, product_id) spreads even when a few product ids are cited very often.
+    """
+    user_pools = (
+        parsed_users(users)
+        .select(F.col("uid").alias("user_id"), pool_of(F.col("diet_type")).alias("pool"))
+        .distinct()
+    )
+    menus = distinct_menus(history).join(user_pools.select("user_id").distinct(), "user_id", "left_semi")
+    entries = menus.select(*MENU_COLUMNS, F.posexplode(split_ids(F.col("product_ids"))).alias("position", "piece"))
+    entries = entries.withColumn("product_id", piece_as_int(F.col("piece")))
+    checked = (
+        entries.join(user_pools, "user_id")
+        .join(pools.select("pool", "product_id", F.lit(True).alias("_in")), ["pool", "product_id"], "left")
+        .groupBy(*MENU_COLUMNS, "position")
+        .agg(F.max(F.coalesce("_in", F.lit(False))).alias("_ok"))
+    )
+    per_menu = checked.groupBy(*MENU_COLUMNS).agg(F.count_if(~F.col("_ok")).alias("outside_pool"))
+    return menus.join(per_menu, MENU_COLUMNS, "left").select(
+        *MENU_COLUMNS,
+        F.size(split_ids(F.col("product_ids"))).cast("int").alias("items"),
+        F.coalesce("outside_pool", F.lit(0)).cast("int").alias("outside_pool"),
+    )
+
 __all__ = [
     "distinct_menus",
     "stored_menu_items",
@@ -322,6 +353,7 @@ __all__ = [
     "weekly_menu_days",
     "menu_id_gaps",
     "approx_distinct_picked_products",
+    "menu_diet_compliance",
 ]
 
 
@@ -438,3 +470,19 @@ MENU_ID_GAPS_SQL = (
     "nexts AS (SELECT id, lead(id) OVER (ORDER BY id) AS nxt FROM ids) "
     "SELECT id + 1 AS first_missing, nxt - 1 AS last_missing, nxt - id - 1 AS missing FROM nexts WHERE nxt > id + 1"
 )
+_SPLIT = split_ids_sql("product_ids")
+MENU_DIET_COMPLIANCE_SQL = POOLS_WITH_SQL + (
+    f", up AS (SELECT DISTINCT uid AS user_id, {POOL_SQL} AS pool FROM "
+    f"(SELECT *, {user_id_sql('user_id')} AS uid FROM user_prefs) WHERE uid IS NOT NULL), "
+    "m AS (SELECT DISTINCT menu_id, user_id, day_of_week, product_ids FROM menu_history "
+    "WHERE user_id IN (SELECT user_id FROM up)), "
+    f"e AS (SELECT *, unnest({_SPLIT}) AS piece, generate_subscripts({_SPLIT}, 1) AS position FROM m), "
+    "c AS (SELECT e.menu_id, e.user_id, e.day_of_week, e.product_ids, e.position, "
+    "bool_or(p.product_id IS NOT NULL) AS ok FROM e JOIN up USING (user_id) "
+    f"LEFT JOIN pools p ON p.pool = up.pool AND p.product_id = {id_piece_sql('e.piece')} "
+    "GROUP BY e.menu_id, e.user_id, e.day_of_week, e.product_ids, e.position) "
+    f"SELECT m.menu_id, m.user_id, m.day_of_week, m.product_ids, CAST(len({split_ids_sql('m.product_ids')}) AS INTEGER) "
+    "AS items, CAST(COUNT(c.position) FILTER (WHERE NOT c.ok) AS INTEGER) AS outside_pool "
+    "FROM m LEFT JOIN c USING (menu_id, user_id, day_of_week, product_ids) "
+    "GROUP BY m.menu_id, m.user_id, m.day_of_week, m.product_ids"
+)

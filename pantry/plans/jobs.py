@@ -433,3 +433,8 @@ def menu_id_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_picked_products(spark: SparkSession, folder: str) -> DataFrame:
     return history.approx_distinct_picked_products(_hist(spark, folder))
 
+
+def menu_diet_compliance(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored menus of known users with the number of cited products outside the user's pools."""
+    pools = diets.diet_pools(_catalogue(spark, folder), _thresholds(spark, folder))
+    return history.menu_diet_compliance(_hist(spark, folder), tables.user_prefs(spark, folder), pools)
