@@ -302,7 +302,6 @@ def approx_distinct_picked_products(history: DataFrame, rsd: float = 0.01) -> Da
     )
 
 
-
 def menu_diet_compliance(history: DataFrame, users: DataFrame, pools: DataFrame) -> DataFrame:
     """Per distinct stored menu of a known user: cited products outside every pool the user routes to.
 
@@ -470,6 +469,7 @@ MENU_ID_GAPS_SQL = (
     "nexts AS (SELECT id, lead(id) OVER (ORDER BY id) AS nxt FROM ids) "
     "SELECT id + 1 AS first_missing, nxt - 1 AS last_missing, nxt - id - 1 AS missing FROM nexts WHERE nxt > id + 1"
 )
+
 _SPLIT = split_ids_sql("product_ids")
 MENU_DIET_COMPLIANCE_SQL = POOLS_WITH_SQL + (
     f", up AS (SELECT DISTINCT uid AS user_id, {POOL_SQL} AS pool FROM "
