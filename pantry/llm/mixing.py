@@ -47,14 +47,16 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_r
     return ranked.select("source", "source_size", target.alias("target"))
 
 
-def _running(rows: DataFrame, bucket: str, order: list[str], value: str, out: str) -> DataFrame:
+def _running(rows: DataFrame, bucket: str, order: list[str], value: str, out: str, facts: DataFrame | None = None) -> DataFrame:
     """Add the sum of ``value`` over the rows of the same ``name`` before this one, by bucket and order.
 
-    Only buckets are summed up in one go, so a source may hold most of all rows.
+    Only buckets are summed up in one go, so a source may hold most of all rows. ``facts``, a row
+    per name, come along the same way.
     """
     sums = rows.groupBy("name", bucket).agg(F.sum(value).alias("_sum"))
     earlier = F.sum("_sum").over(Window.partitionBy("name").orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1))
     offsets = sums.select("name", bucket, F.coalesce(earlier, F.lit(0)).alias("_offset"))
+    offsets = offsets if facts is None else offsets.join(facts, "name")
     inside = F.sum(value).over(Window.partitionBy("name", bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
     placed = rows.withColumn("_inside", F.coalesce(inside, F.lit(0))).join(offsets, ["name", bucket])
     return placed.withColumn(out, F.col("_inside") + F.col("_offset")).drop("_inside", "_offset", bucket)
@@ -109,8 +111,7 @@ def mix(
     blocks = targets.join(blocks, "name", "left").withColumn("all", F.floor("target")).withColumn("block", F.ceil(F.col("all") / F.col("slots")))
 
     rows = rows.withColumn("bucket", F.pmod("shuffled", F.lit(max(1, math.isqrt(count)))))
-    placed = _running(rows, "bucket", ["shuffled", "doc_id", "row"], "size", "at")
-    placed = materialize(placed.join(blocks, "name"))
+    placed = materialize(_running(rows, "bucket", ["shuffled", "doc_id", "row"], "size", "at", blocks))
     epochs = F.expr("sequence(0L, (`all` - 1 - at) div source_size)")
     taken = placed.where("size > 0 and at < `all`").select("*", F.explode(epochs).alias("epoch"))
     taken = taken.withColumn("first", F.col("at") + F.col("epoch") * F.col("source_size")).withColumn("end", F.least(F.col("first") + F.col("size"), "all"))
