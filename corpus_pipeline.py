@@ -25,9 +25,12 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group whose fingerprints lie close together."""
-    groups = simhash.near_duplicates(docs, words=simhash.SHINGLE_WORDS, max_distance=simhash.MAX_DISTANCE)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group whose fingerprints lie close together: the one with the smallest doc_id, null first."""
+    # Rows can share a doc_id, so the text is part of the key.
+    keyed = docs.withColumn("_key", F.struct("doc_id", F.xxhash64("text")))
+    groups = simhash.near_duplicates(keyed, "_key", words=simhash.SHINGLE_WORDS, max_distance=simhash.MAX_DISTANCE)
+    firsts = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key"))
+    return keyed.join(firsts, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -112,11 +112,12 @@ def remove_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text
     runs = repeated_runs(single, "_doc", "_text", min_words)
     gone = runs.select("_doc", F.explode(F.sequence("seq", F.col("seq") + F.col("size") - 1)).alias("seq")).groupBy("_doc").agg(F.collect_set("seq").alias("_gone"))
     joined = docs.join(gone, docs[key] == gone["_doc"], "left")
+    own = gone["_gone"]
     lines = F.split(F.col(text), "\n")
     places = F.transform(_numbered_lines(F.col(text)), lambda x: x["place"])
-    lost = F.transform("_gone", lambda seq: F.get(places, seq))
+    lost = F.transform(own, lambda seq: F.get(places, seq))
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), lost)
     kept = F.array_join(F.transform(left, lambda place: F.get(lines, place)), "\n")
-    count = F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).cast("long")
-    columns = [F.when(F.col("_gone").isNull(), F.col(text)).otherwise(kept).alias(c) if c == text else docs[c] for c in docs.columns]
+    count = F.when(own.isNull(), 0).otherwise(F.size(own)).cast("long")
+    columns = [F.when(own.isNull(), F.col(text)).otherwise(kept).alias(c) if c == text else docs[c] for c in docs.columns]
     return joined.select(*columns, *([count.alias(removed)] if removed else []))

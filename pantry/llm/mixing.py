@@ -136,7 +136,8 @@ def mixed_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", so
     laid, pieces = mix(sized.groupBy("doc_id", "source").agg(F.sum("size").alias("size")), **options)
     copies = pieces.groupBy("row", "epoch").agg(F.sum("words").alias("words"), F.min("slot").alias("_slot"))
     copies = copies.join(laid, "row").where("2 * words >= size").select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "_slot")
-    joined = docs.join(copies, F.col(key).eqNullSafe(F.col("_id")) & F.col(source).eqNullSafe(F.col("_source")))
+    whole = docs.select(F.struct("*").alias("_doc"))
+    joined = whole.join(copies, F.col("_doc")[key].eqNullSafe(F.col("_id")) & F.col("_doc")[source].eqNullSafe(F.col("_source")))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = joined.repartitionByRange(parts, "_slot", "_id").sortWithinPartitions("_slot", F.xxhash64("_id"))
-    return ordered.select(*[docs[c] for c in docs.columns])
+    return ordered.select("_doc.*")
