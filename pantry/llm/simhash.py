@@ -82,7 +82,7 @@ def _walk(leaves: DataFrame, start: int, block: int, budget: int, max_distance:
         left = children.select(F.col("up").alias("a"), F.col("down").alias("x"))
         right = children.select(F.col("up").alias("b"), F.col("down").alias("y"))
         met = pairs.join(left, "a").join(right, "b").where(F.bit_count(F.col("x").bitwiseXOR(F.col("y"))) <= allowed)
-        pairs = met.where((F.col("a") < F.col("b")) | (F.col("x") <= F.col("y"))).select(F.col("x").alias("a"), F.col("y").alias("b"))
+        pairs = met.where((F.col("a") != F.col("b")) | (F.col("x") <= F.col("y"))).select(F.col("x").alias("a"), F.col("y").alias("b"))
         top = depth
     back = (64 - start) % 64
     ends = pairs.where("a <> b").select(_path(F.col("a"), back).alias("a"), _path(F.col("b"), back).alias("b"))
