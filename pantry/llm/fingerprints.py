@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -36,28 +37,54 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _candidates(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and entropy level of each window looked at, in text order."""
-    if not data:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    values = np.frombuffer(data.ljust(WINDOW, b"\0"), np.uint8)
-    count = len(values) - WINDOW + 1
-    four = np.frombuffer(b"".join(values[k:].tobytes()[: (len(values) - k) // 4 * 4] for k in range(4)), "<u4")
-    sizes = [(len(values) - k) // 4 for k in range(4)]
-    grams, at = np.empty(len(values), np.uint32), 0
-    for k, size in enumerate(sizes):
-        grams[k : k + 4 * size : 4] = four[at : at + size]
-        at += size
-    starts = np.flatnonzero((grams[:count] * np.uint32(2654435761)) >> np.uint32(16) & np.uint32(STRIDE - 1) == 0)
-    if len(starts) == 0:
-        starts = np.arange(0, count, STRIDE)
-    hashes, levels = [], []
+class Windows(NamedTuple):
+    """Where the windows of a text that are looked at start, their hashes and entropy levels."""
+
+    start: np.ndarray
+    hash: np.ndarray
+    level: np.ndarray
+
+
+def _measured(values: np.ndarray, starts: np.ndarray) -> Windows:
+    hashes, levels = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     windows = np.lib.stride_tricks.sliding_window_view(values, WINDOW)
     for k in range(0, len(starts), 4096):
         part = windows[starts[k : k + 4096]]
         hashes.append(_mix((_mix(part.view("<u8")) * _ODD).sum(axis=1, dtype=np.uint64)))
         levels.append(_entropy_level(part))
-    return np.concatenate(hashes), np.concatenate(levels)
+    return Windows(starts, np.concatenate(hashes), np.concatenate(levels))
+
+
+def _chosen(data: bytes) -> Windows:
+    """The windows that their first four bytes choose, in text order."""
+    values = np.frombuffer(data.ljust(WINDOW, b"\0"), np.uint8)
+    count = len(values) - WINDOW + 1 if len(data) >= WINDOW else 0
+    grams = np.empty(len(values), np.uint32)
+    for k in range(4):
+        four = np.frombuffer(values, "<u4", (len(values) - k) // 4, k)
+        grams[k : k + 4 * len(four) : 4] = four
+    starts = np.flatnonzero((grams[:count] * np.uint32(2654435761)) >> np.uint32(16) & np.uint32(STRIDE - 1) == 0)
+    return _measured(values, starts)
+
+
+def _candidates(data: bytes, chosen: Windows) -> Windows:
+    """The chosen windows, or evenly spaced ones if a text that isn't empty has none."""
+    if len(chosen.start) or not data:
+        return chosen
+    values = np.frombuffer(data.ljust(WINDOW, b"\0"), np.uint8)
+    return _measured(values, np.arange(0, len(values) - WINDOW + 1, STRIDE))
+
+
+def _chosen_of_joined(data: bytes, cut: int, first: Windows, second: Windows) -> Windows:
+    """The same as ``_chosen(data)``, where ``data`` is ``cut`` bytes of one text and then the beginning of another.
+
+    Windows within either part are known from these texts, so only those across the cut are measured.
+    """
+    begin = max(0, cut - WINDOW + 1)
+    across = _chosen(data[begin : cut + WINDOW - 1])
+    own, other = np.searchsorted(first.start, cut - WINDOW, "right"), np.searchsorted(second.start, len(data) - cut - WINDOW, "right")
+    starts = np.concatenate([first.start[:own], across.start + begin, second.start[:other] + cut])
+    return Windows(starts, *(np.concatenate([a[:own], b, c[:other]]) for a, b, c in zip(first[1:], across[1:], second[1:], strict=True)))
 
 
 def _entropy_level(windows: np.ndarray) -> np.ndarray:
@@ -75,9 +102,9 @@ def _entropy_level(windows: np.ndarray) -> np.ndarray:
 _TOTAL = np.cumsum(_STEP)
 
 
-def digest(text: str, rarity: np.ndarray) -> bytes:
+def digest(data: bytes, chosen: Windows, rarity: np.ndarray) -> bytes:
     """The chain of filters of a text, 256 bytes each; empty for an empty text."""
-    hashes, levels = _candidates(text.encode())
+    _, hashes, levels = _candidates(data, chosen)
     if not len(hashes):
         return b""
     rank = rarity[levels] + (hashes >> np.uint64(11)) * 2.0**-53
@@ -118,7 +145,8 @@ def entropy_rarity(docs: DataFrame, text: str = "text") -> np.ndarray:
         totals = np.zeros(LEVELS + 1, np.int64)
         for batch in batches:
             for value in batch["text"]:
-                totals += np.bincount(_candidates((value or "").encode())[1], minlength=LEVELS + 1)
+                data = (value or "").encode()
+                totals += np.bincount(_candidates(data, _chosen(data)).level, minlength=LEVELS + 1)
         yield pd.DataFrame({"level": np.arange(LEVELS + 1), "windows": totals})
 
     counted = docs.select(F.col(text).alias("text")).mapInPandas(count, "level int, windows long").groupBy("level").agg(F.sum("windows").alias("windows"))
@@ -130,10 +158,11 @@ def entropy_rarity(docs: DataFrame, text: str = "text") -> np.ndarray:
     return ranks
 
 
-def half_replaced(text: str, following: str) -> str:
-    """The text with its last half replaced by the beginning of another one."""
+def half_replaced(text: str, following: str) -> tuple[bytes, int]:
+    """The text with its last half replaced by the beginning of another one, and where that begins."""
     half = len(text) // 2
-    return text[: len(text) - half] + following[:half]
+    kept = text[: len(text) - half].encode()
+    return kept + following[:half].encode(), len(kept)
 
 
 def fingerprint_neighbours(docs: DataFrame, key: str = "doc_id", text: str = "text", *, parts: int | None = None) -> DataFrame:
@@ -174,12 +203,14 @@ def fingerprint_neighbours(docs: DataFrame, key: str = "doc_id", text: str = "te
             for part, after, doc_id, value in zip(batch["part"], batch["after"], batch["doc_id"], batch["text"], strict=True):
                 if after and (held is None or held[0] != part):
                     continue  # this range's successor has been seen
-                mark = digest(value, rarity)
+                data = value.encode()
+                windows = _chosen(data)
+                mark = digest(data, windows, rarity)
                 if held is not None and held[0] == part:
-                    edited = half_replaced(held[2], value)
-                    other = digest(edited, rarity)
-                    out.append((held[1], len(held[2]), hashlib.sha256(edited.encode()).hexdigest(), held[3].hex(), other.hex(), likeness(held[3], other), likeness(held[3], mark)))
-                held = None if after else (part, doc_id, value, mark)
+                    edited, cut = half_replaced(held[2], value)
+                    other = digest(edited, _chosen_of_joined(edited, cut, held[4], windows), rarity)
+                    out.append((held[1], len(held[2]), hashlib.sha256(edited).hexdigest(), held[3].hex(), other.hex(), likeness(held[3], other), likeness(held[3], mark)))
+                held = None if after else (part, doc_id, value, mark, windows)
             if out:
                 table = pd.DataFrame(out, columns=["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
                 table["doc_id"] = pd.array([None if pd.isna(d) else int(d) for d in table["doc_id"]], "Int64")
