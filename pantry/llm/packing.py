@@ -11,12 +11,15 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +31,8 @@ DOCUMENT_CUT, SENTENCE_CUT, BROKEN_CUT = 0, 4, 32
 LONG_SENTENCE, BROKEN_STEP = 256, 32
 _STRETCH = 64
 _KNOWN_WORDS = 600_000
+#: Characters of text that are encoded together: more find more words alike, fewer take less memory.
+_PORTION = 8_000_000
 
 
 class WordTokenizer:
@@ -45,25 +50,30 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[i for token, i in vocabulary.items() if token.removesuffix("</w>")[-1:] in {".", "!", "?"}]] = True
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text its ids with the end mark, and the places after its sentences."""
-        data = [text.encode() for text in texts]
+        whole = pa.array(texts, pa.large_string())
         # Lower case makes more words alike; the names of special tokens keep theirs.
-        words = [(d if b"<|" in d else d.lower()).split() for d in data]
-        fresh = [word for word in set().union(*words) if word not in self.known]
-        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in fresh], add_special_tokens=False)
-        new = {word: np.array(e.ids, "<u4").tobytes() for word, e in zip(fresh, encoded, strict=True)}
-        self.known.update(new)
-        end = END_OF_DOCUMENT.to_bytes(4, "little")
-        encoded = [b"".join([*map(self.known.__getitem__, own), end]) for own in words]
+        words = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(whole, "<|"), whole, pc.ascii_lower(whole)))
+        coded = words.flatten().dictionary_encode()
+        codes, distinct = coded.indices.to_numpy(), coded.dictionary.to_pylist()
+        fresh = [word for word in distinct if word not in self.known]
+        encoded = self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
+        self.known.update((word, array("I", e.ids).tobytes()) for word, e in zip(fresh, encoded, strict=True))
+        parts = [self.known[word] for word in distinct]
         if len(self.known) > _KNOWN_WORDS:
             for word in fresh:
                 del self.known[word]
-        for own in encoded:
-            ids = np.frombuffer(own, "<u4")
-            yield ids, np.flatnonzero(self.closes[ids[:-1]]) + 1
+        # The ids of all words stand in one row, from which those of each word are copied in text order.
+        pool, sizes = np.frombuffer(b"".join(parts), np.uint32), np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+        upto = np.append(0, np.cumsum(sizes[codes]))
+        ids = pool[np.repeat((np.cumsum(sizes) - sizes)[codes] - upto[:-1], sizes[codes]) + np.arange(upto[-1])]
+        bounds = upto[words.offsets.to_numpy()]
+        for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
+            own = ids[begin:end]
+            yield np.append(own, np.uint32(END_OF_DOCUMENT)), np.flatnonzero(self.closes[own]) + 1
 
 
 @lru_cache(maxsize=1)
@@ -73,8 +83,8 @@ def _tokenizer(path: str) -> WordTokenizer:
 
 
 def possible_cuts(size: int, sentence_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places where a document of ``size`` tokens may be cut, its end included, and their costs."""
-    places = np.unique(np.append(sentence_ends[(sentence_ends > 0) & (sentence_ends < size)], size))
+    """Places where a document of ``size`` tokens may be cut, its end included, and their costs; ``sentence_ends`` ascend."""
+    places = np.append(sentence_ends[sentence_ends < size], size)
     costs = np.where(places == size, DOCUMENT_CUT, SENTENCE_CUT)
     begins = np.append(0, places[:-1])
     long = np.flatnonzero(places - begins > LONG_SENTENCE)
@@ -148,7 +158,7 @@ def pack(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str =
                     doc_id, start, ids, places, costs = held[taken]
                     size = min(length - offset, len(ids) - start)
                     piece = ids[start : start + size]
-                    pieces.append((doc_id, start, size, zlib.crc32(piece.tobytes()), len(ids), sequence, offset, *([piece.astype(np.int32)] if with_ids else [])))
+                    pieces.append((doc_id, start, size, zlib.crc32(piece.astype("<u4", copy=False).tobytes()), len(ids), sequence, offset, *([piece.astype(np.int32)] if with_ids else [])))
                     offset += size
                     held[taken] = (doc_id, start + size, ids, places, costs)
                     taken += start + size == len(ids)
@@ -168,10 +178,9 @@ def pack(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str =
             return np.diff([0, *cuts]).tolist()
 
         for batch in batches:
-            for first in range(0, len(batch), 256):
-                part = batch[first : first + 256]
-                texts = [value or "" for value in part["text"]]
-                for doc_id, (ids, ends) in zip(part["doc_id"], encoder.encode(texts), strict=True):
+            batch["text"] = [value or "" for value in batch["text"]]
+            for _, part in batch.groupby(np.cumsum([len(value) for value in batch["text"]]) // _PORTION):
+                for doc_id, (ids, ends) in zip(part["doc_id"], encoder.encode(list(part["text"])), strict=True):
                     held.append((doc_id, 0, ids, *possible_cuts(len(ids), ends)))
                     waiting += len(ids)
                     if waiting >= _STRETCH * limit:
