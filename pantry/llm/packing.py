@@ -32,7 +32,7 @@ LONG_SENTENCE, BROKEN_STEP = 256, 32
 _STRETCH = 64
 _KNOWN_WORDS = 600_000
 #: Characters of text that are encoded together: more find more words alike, fewer take less memory.
-_PORTION = 8_000_000
+_PORTION = 2_000_000
 
 
 class WordTokenizer:
