@@ -25,5 +25,6 @@ def read_delimited_strings(spark: SparkSession, path: str, *, sep: str = ",") ->
 
 
 def write_delimited(df: DataFrame, path: str, *, sep: str = ",") -> None:
-    """Write a frame as delimited UTF-8 text with a header, one file per partition."""
-    df.write.csv(path, sep=sep, header=True, encoding="UTF-8", mode="errorifexists")
+    """Write a frame as delimited UTF-8 text with a header, one file per partition; spaces around values stay."""
+    keep = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.csv(path, sep=sep, header=True, encoding="UTF-8", mode="errorifexists", **keep)
