@@ -33,7 +33,7 @@ def parse_measure(col: Column) -> Column:
     exponent are numbers, as are NaN and Infinity in any case. Everything else
     ('1,5', '<0.5', 'traces', '?') is missing.
     """
-    s = strip_space(col)
+    s = strip_space(col.cast("string"))
     lowered = F.lower(s)
     return (
         F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("float"))
@@ -54,7 +54,7 @@ def measure_problem(col: Column) -> Column:
     """Why a measure fails cleaning: 'missing', 'NaN', 'not a number', or null if it passes."""
     value = parse_measure(col)
     return (
-        F.when(col.isNull() | (col == ""), F.lit("missing"))
+        F.when(col.isNull() | (col.cast("string") == ""), F.lit("missing"))
         .when(value.isNull(), F.lit("not a number"))
         .when(F.isnan(value), F.lit("NaN"))
     )
@@ -62,7 +62,7 @@ def measure_problem(col: Column) -> Column:
 
 def text_problem(col: Column) -> Column:
     """Why a text column fails cleaning: 'missing' for null or empty, else null."""
-    return F.when(col.isNull() | (col == ""), F.lit("missing"))
+    return F.when(col.isNull() | (col.cast("string") == ""), F.lit("missing"))
 
 
 def parse_user_id(col: Column) -> Column:

@@ -12,15 +12,15 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TWO_32 = 4294967296.0
+TWO_52 = 4503599627370496.0
 
 
 def uniform(seed: int, *parts: Column | str) -> Column:
-    """A double in (0, 1) from the first 32 bits of md5('<seed>:<part>:<part>...')."""
+    """A double in (0, 1) from the first 52 bits of md5('<seed>:<part>:<part>...')."""
     cols = [F.lit(str(seed))] + [F.col(p) if isinstance(p, str) else p for p in parts]
     digest = F.md5(F.concat_ws(":", *[c.cast("string") for c in cols]))
-    high = F.conv(F.substring(digest, 1, 8), 16, 10).cast("double")
-    return (high + F.lit(0.5)) / F.lit(TWO_32)
+    high = F.conv(F.substring(digest, 1, 13), 16, 10).cast("double")
+    return (high + F.lit(0.5)) / F.lit(TWO_52)
 
 
 def geometric_gap(u: Column, fraction: float) -> Column:
@@ -40,5 +40,5 @@ def max_gap(fraction: float) -> int:
     """Largest gap geometric_gap can return, given the smallest possible uniform draw."""
     if fraction >= 1.0:
         return 1
-    smallest = 0.5 / TWO_32
+    smallest = 0.5 / TWO_52
     return 1 + math.floor(math.log(smallest) / math.log1p(-fraction))

@@ -19,22 +19,30 @@ from pantry.schemas import CATALOGUE_VALUE_COLUMNS, MEASURE_COLUMNS, TEXT_COLUMN
 
 
 class MissingColumns(Exception):
-    """The export lacks columns the catalogue needs."""
+    """The export lacks columns the catalogue needs; ``report`` holds the rows of ``required_columns``."""
+
+    def __init__(self, message: str, report: list[tuple]):
+        super().__init__(message)
+        self.report = report
 
 
 def required_columns(export: DataFrame) -> DataFrame:
     """One row per required catalogue column: ordinal, name, whether present, and its type."""
+    return export.sparkSession.createDataFrame(
+        _column_report(export), "ordinal int, column_name string, present boolean, data_type string"
+    )
+
+
+def _column_report(export: DataFrame) -> list[tuple]:
     types = dict(export.dtypes)
-    spark = export.sparkSession
-    rows = [(i + 1, c, c in types, types.get(c)) for i, c in enumerate(CATALOGUE_VALUE_COLUMNS)]
-    return spark.createDataFrame(rows, "ordinal int, column_name string, present boolean, data_type string")
+    return [(i + 1, c, c in types, types.get(c)) for i, c in enumerate(CATALOGUE_VALUE_COLUMNS)]
 
 
 def check_required_columns(export: DataFrame) -> None:
     """Fail when the export lacks a catalogue column (names compared exactly)."""
     missing = [c for c in CATALOGUE_VALUE_COLUMNS if c not in export.columns]
     if missing:
-        raise MissingColumns("product export lacks required columns: " + ", ".join(missing))
+        raise MissingColumns("product export lacks required columns: " + ", ".join(missing), _column_report(export))
 
 
 def cast_measures(export: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -53,7 +61,7 @@ def _complete(df: DataFrame) -> F.Column:
 def clean_values(export: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """The 13 cleaned columns (plus ``keep``) with a ``_complete`` flag; an empty text counts as missing."""
     keep = keep or []
-    texts = [F.when(F.col(c) != "", F.col(c)).alias(c) for c in TEXT_COLUMNS]
+    texts = [F.when(F.col(c).cast("string") != "", F.col(c).cast("string")).alias(c) for c in TEXT_COLUMNS]
     measures = [parse_measure(F.col(c)).alias(c) for c in MEASURE_COLUMNS]
     projected = export.select(*keep, *texts, *measures)
     return projected.withColumn("_complete", _complete(projected))
@@ -71,13 +79,13 @@ def catalogue_order() -> list[F.Column]:
 
 
 def number_catalogue(cleaned: DataFrame, *, buckets: int | None = None) -> DataFrame:
-    """Number already cleaned 13-column rows 1..N in catalogue order; checkpointed."""
+    """Number already cleaned 13-column rows 1..N in catalogue order; stored."""
     return number_rows(cleaned.select(*CATALOGUE_VALUE_COLUMNS), catalogue_order(), "product_id",
                        buckets=buckets).select(*CATALOGUE_VALUE_COLUMNS, "product_id")
 
 
 def product_catalogue(export: DataFrame, *, buckets: int | None = None) -> DataFrame:
-    """The numbered 14-column catalogue; checkpointed, so ids are stable across actions."""
+    """The numbered 14-column catalogue; stored as Parquet, so ids are stable across actions."""
     return number_catalogue(clean_export(export), buckets=buckets)
 
 

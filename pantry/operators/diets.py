@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pantry.functions.parsing import parse_threshold, threshold_sql
 from pantry.operators.catalogue import PRODUCT_CATALOGUE_SQL
+from pantry.operators.numbering import number_rows
 from pantry.schemas import ALL_POOL, CATALOGUE_COLUMNS, DIETS, KETO, KETO_MIN_FAT, LOWCARB, POOLS
 
 
@@ -63,7 +64,6 @@ def diet_thresholds(rules: DataFrame, diets: list[str] = DIETS) -> DataFrame:
 
 def read_thresholds(rules: DataFrame) -> Thresholds:
     """Collect the two-row threshold table; raises MissingRule when a diet has no line."""
-    spark = rules.sparkSession
     first = (
         rules.filter(F.col("DietType").isin(DIETS))
         .groupBy("DietType")
@@ -74,7 +74,6 @@ def read_thresholds(rules: DataFrame) -> Thresholds:
     missing = [d for d in DIETS if d not in found]
     if missing:
         raise MissingRule("diet rule file has no line for " + ", ".join(missing))
-    del spark
     return Thresholds(
         keto_max_carbs=found[KETO]["max_carbs"],
         lowcarb_max_carbs=found[LOWCARB]["max_carbs"],
@@ -109,20 +108,21 @@ def lowcarb_products(catalogue: DataFrame, t: Thresholds) -> DataFrame:
     return catalogue.filter(lowcarb_condition(t))
 
 
-def diet_pools(catalogue: DataFrame, t: Thresholds, columns: list[str] | None = None) -> DataFrame:
+def diet_pools(
+    catalogue: DataFrame, t: Thresholds, columns: list[str] | None = None, pools: list[str] = POOLS
+) -> DataFrame:
     """One row per (pool, product) with ``columns`` of the catalogue (default: product_id).
 
-    A union of three filters over one catalogue scan: no join, no shuffle.
+    Each row is tagged with the pools it belongs to and repeated per tag: one scan, no join, no shuffle.
     """
-    columns = columns or ["product_id"]
-    conds = {KETO: keto_condition(t), LOWCARB: lowcarb_condition(t), ALL_POOL: F.lit(True)}
-    parts = [catalogue.filter(conds[p]).select(F.lit(p).alias("pool"), *columns) for p in POOLS]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    conditions = {KETO: keto_condition(t), LOWCARB: lowcarb_condition(t), ALL_POOL: F.lit(True)}
+    tags = F.filter(F.array(*[F.when(conditions[p], F.lit(p)) for p in pools]), lambda tag: tag.isNotNull())
+    return catalogue.select(F.explode(tags).alias("pool"), *(columns or ["product_id"]))
 
 
 def stored_products(catalogue: DataFrame, t: Thresholds) -> DataFrame:
-    """Rows the run appends to the products table: the Keto pool, then the LowCarb pool."""
-    return keto_products(catalogue, t).unionByName(lowcarb_products(catalogue, t)).select(*CATALOGUE_COLUMNS)
+    """Rows the run appends to the products table: every Keto pool row and every LowCarb pool row."""
+    return diet_pools(catalogue, t, CATALOGUE_COLUMNS, DIETS).drop("pool")
 
 
 def double_stored_products(catalogue: DataFrame, t: Thresholds) -> DataFrame:
@@ -130,39 +130,54 @@ def double_stored_products(catalogue: DataFrame, t: Thresholds) -> DataFrame:
     return catalogue.filter(keto_condition(t) & lowcarb_condition(t)).select("product_id", "product_name")
 
 
-# Product ids per block when cutting pool heads; the block counts are a table of N / HEAD_BLOCK rows per pool.
-HEAD_BLOCK = 4096
+# Consecutive product ids ranked together. Ids have 32 bits, so a pool has at most 524,288 blocks.
+ID_BLOCK = 4096
 
 
-def pool_heads(catalogue: DataFrame, t: Thresholds, k: int, columns: list[str] | None = None) -> DataFrame:
-    """The k lowest product ids of each pool with their position ``pos`` 1..k.
+def pool_positions(
+    catalogue: DataFrame, t: Thresholds, columns: list[str] | None = None, first: int | None = None
+) -> DataFrame:
+    """Pool products with their position ``pos`` 1..n by product_id; only the ``first`` positions if given.
 
     A window over whole pools would sort each pool in one task. Instead the
-    members are counted per block of HEAD_BLOCK consecutive ids (partial counts
-    combine map-side), a running sum over those few counts finds the block where
-    each pool reaches k members, and only rows up to that block are ranked: at
-    most k + HEAD_BLOCK rows per pool reach the final window.
+    members are counted per block of consecutive ids (partial counts combine
+    map-side), a running sum over those counts says how many products precede
+    each block, and rows are ranked within their block only.
     """
-    columns = columns or ["product_id"]
-    cols = list(dict.fromkeys(["product_id", *columns]))
-    pools = diet_pools(catalogue, t, cols).withColumn(
-        "_block", F.floor((F.col("product_id") - 1) / F.lit(HEAD_BLOCK)).cast("long")
-    )
-    counts = pools.groupBy("pool", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    columns = list(dict.fromkeys(["product_id", *(columns or [])]))
+    pools = diet_pools(catalogue, t, columns).withColumn("_block", F.expr(f"(product_id - 1) div {ID_BLOCK}"))
     earlier = Window.partitionBy("pool").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    cut = (
-        counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-        .filter(F.col("_before") < F.lit(k))
-        .groupBy("pool")
-        .agg(F.max("_block").alias("_last_block"))
-    )
-    head = pools.join(F.broadcast(cut), "pool").filter(F.col("_block") <= F.col("_last_block"))
-    w = Window.partitionBy("pool").orderBy("product_id")
-    return (
-        head.withColumn("pos", F.row_number().over(w))
-        .filter(F.col("pos") <= k)
-        .drop("_block", "_last_block")
+    blocks = (
+        pools.groupBy("pool", "_block")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select("pool", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     )
+    if first is not None:
+        blocks = blocks.filter(F.col("_before") < first)
+    rank = F.row_number().over(Window.partitionBy("pool", "_block").orderBy("product_id"))
+    placed = pools.join(blocks, ["pool", "_block"]).withColumn("pos", F.col("_before") + rank)
+    if first is not None:
+        placed = placed.filter(F.col("pos") <= first)
+    return placed.select("pool", *columns, "pos")
+
+
+def pool_heads(catalogue: DataFrame, t: Thresholds, k: int, columns: list[str] | None = None) -> DataFrame:
+    """The k lowest product ids of each pool with their position ``pos`` 1..k."""
+    return pool_positions(catalogue, t, columns, first=k)
+
+
+def rank_by_nutriscore(catalogue: DataFrame, t: Thresholds) -> DataFrame:
+    """Each pool's products ranked 1..n from healthiest (lowest score) on, ties by product_id.
+
+    All pools are numbered together, pool after pool, without a task per pool;
+    a pool's first number (one row per pool) turns that into its own ranks.
+    """
+    columns = ["product_id", "product_name", "nutriscore_score"]
+    order = [F.col(c).asc() for c in ["pool", "nutriscore_score", "product_id"]]
+    numbered = number_rows(diet_pools(catalogue, t, columns), order, "_number", id_type="bigint")
+    firsts = numbered.groupBy("pool").agg(F.min("_number").alias("_first"))
+    rank = (F.col("_number") - F.col("_first") + 1).cast("int").alias("rank")
+    return numbered.join(F.broadcast(firsts), "pool").select("pool", rank, *columns)
 
 
 def rules_audit(rules: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from pantry.operators.catalogue import PRODUCT_CATALOGUE_SQL
 from pantry.operators.diets import POOLS_WITH_SQL, STORED_PRODUCTS_SQL
 from pantry.operators.numbering import number_rows
 from pantry.operators.users import POOL_SQL, parsed_users, pool_of
-from pantry.schemas import WEEKDAYS
+from pantry.schemas import ALL_POOL, POOLS, WEEKDAYS
 
 MENU_COLUMNS = ["menu_id", "user_id", "day_of_week", "product_ids"]
 NUTRIENTS = {
@@ -87,14 +87,16 @@ def menu_nutrition(history: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
+def cited_menu_ids(weeks: DataFrame) -> DataFrame:
+    """One row per distinct week and readable menu id on its list."""
+    ids = F.array_distinct(F.transform(split_ids(F.col("menu_ids")), piece_as_bigint))
+    return weeks.select("user_id", "menu_ids", F.explode(ids).alias("menu_id")).filter("menu_id is not null")
+
+
 def weekly_nutrition(weekly: DataFrame, history: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Nutrient totals of each distinct stored week over the distinct daily menus it cites."""
     weeks = weekly.select("user_id", "menu_ids").distinct()
-    cited = weeks.select(
-        "user_id",
-        "menu_ids",
-        F.explode(F.array_distinct(F.transform(split_ids(F.col("menu_ids")), piece_as_bigint))).alias("menu_id"),
-    ).filter(F.col("menu_id").isNotNull())
+    cited = cited_menu_ids(weeks)
     per_menu = menu_nutrition(history, catalogue).select("menu_id", "user_id", "items", *NUTRIENTS)
     totals = (
         cited.join(per_menu, ["menu_id", "user_id"])
@@ -114,6 +116,50 @@ def weekly_nutrition(weekly: DataFrame, history: DataFrame, catalogue: DataFrame
     )
 
 
+def weekly_nutrition_targets(nutrition: DataFrame, users: DataFrame, targets: DataFrame, margin: float) -> DataFrame:
+    """Stored weeks' nutrient totals as shares of the daily targets of each pool that the user's rows reach.
+
+    ``nutrition`` is the result of ``weekly_nutrition``. Days whose menus were
+    never stored don't count. A week is far off when a share differs from 1 by
+    more than ``margin``; that is null when the week has no share at all.
+    """
+    user_pools = parsed_users(users).select(F.col("uid").alias("user_id"), pool_of(F.col("diet_type")).alias("pool"))
+    # One line per pool, the first that names it.
+    lines = (
+        targets.filter(F.col("DietType").isin(POOLS))
+        .groupBy(F.col("DietType").alias("pool"))
+        .agg(F.min_by(F.struct(*NUTRIENTS), "line_no").alias("target"))
+    )
+    weeks = nutrition.join(user_pools.distinct(), "user_id", "left").join(F.broadcast(lines), "pool", "left")
+
+    def share(nutrient: str) -> F.Column:
+        target = F.col(f"target.{nutrient}").cast("double")
+        usable = (target > 0) & (target < float("inf")) & (F.col("menus_found") > 0)
+        return F.when(usable, F.col(nutrient) / (F.col("menus_found") * target)).alias(f"{nutrient}_ratio")
+
+    ratios = [f"{n}_ratio" for n in NUTRIENTS]
+    # NaN counts as larger than any number.
+    far = F.exists(F.filter(F.array(*ratios), lambda r: r.isNotNull()), lambda r: F.abs(r - 1) > margin)
+    return weeks.select("user_id", "menu_ids", "pool", "menus_found", *[share(n) for n in NUTRIENTS]).withColumn(
+        "far_off", F.when(F.coalesce(*ratios).isNotNull(), far)
+    )
+
+
+def weekly_shopping_list(weekly: DataFrame, history: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Portions of every product on the daily menus of each distinct stored week, with catalogue names."""
+    cited = cited_menu_ids(weekly.select("user_id", "menu_ids").distinct())
+    portions = (
+        cited.join(distinct_menus(history), ["menu_id", "user_id"])
+        .select("user_id", "menu_ids", F.explode(split_ids(F.col("product_ids"))).alias("piece"))
+        .groupBy("user_id", "menu_ids", piece_as_int(F.col("piece")).alias("product_id"))
+        .agg(F.count(F.lit(1)).alias("portions"))
+        .filter("product_id is not null")
+    )
+    return portions.join(catalogue.select("product_id", "product_name"), "product_id", "left").select(
+        "user_id", "menu_ids", "product_id", "product_name", "portions"
+    )
+
+
 def product_pick_frequency(history: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Per cited product id: citations, distinct citing users, and whether the catalogue has it."""
     freq = citations(history).groupBy("product_id").agg(
@@ -152,15 +198,31 @@ def dangling_product_refs(history: DataFrame, catalogue: DataFrame, stored_ids:
     )
 
 
+def sound_list(menu_ids: F.Column) -> F.Column:
+    """Whether a week's list is seven distinct decimal integers joined by commas."""
+    distinct = F.array_distinct(F.transform(F.split(menu_ids, ",", -1), piece_as_number_text))
+    return F.coalesce(menu_ids.rlike(r"\A[0-9]+(,[0-9]+){6}\z") & (F.size(distinct) == 7), F.lit(False))
+
+
+def missing_menu_slots(weekly: DataFrame, history: DataFrame, routed: DataFrame) -> DataFrame:
+    """Daily menus that sound stored weeks cite but nobody has: menu_id, user_id, day_of_week and the user's pool."""
+    weeks = weekly.select("user_id", "menu_ids").filter(sound_list(F.col("menu_ids"))).distinct()
+    days = F.array(*[F.lit(d) for d in WEEKDAYS])
+    cited = weeks.select("user_id", F.posexplode(F.split("menu_ids", ",")).alias("day", "piece")).select(
+        piece_as_bigint(F.col("piece")).alias("menu_id"), "user_id", days[F.col("day")].alias("day_of_week")
+    )
+    missing = cited.filter("menu_id is not null").distinct().join(history.select("menu_id"), "menu_id", "left_anti")
+    pools = routed.groupBy("user_id").agg(F.min_by("pool", "user_seq").alias("pool"))
+    return missing.join(pools, "user_id", "left").fillna(ALL_POOL, subset=["pool"])
+
+
 def weekly_integrity(weekly: DataFrame, history: DataFrame) -> DataFrame:
     """Distinct stored weeks that do not match the stored daily menus, with the first problem."""
     weeks = weekly.select("user_id", "menu_ids").distinct()
-    ids = F.transform(F.split(F.col("menu_ids"), ",", -1), piece_as_bigint)
-    sound_list = (
-        F.col("menu_ids").rlike(r"\A[0-9]+(,[0-9]+){6}\z")
-        & (F.size(F.array_distinct(F.filter(ids, lambda x: x.isNotNull()))) == 7)
-    )
-    flagged = weeks.withColumn("_ok_list", sound_list)
+    # Ids are compared as digits, so that one of any length is an id.
+    ids = F.transform(F.split(F.col("menu_ids"), ",", -1), piece_as_number_text)
+    flagged = weeks.withColumn("_ok_list", sound_list(F.col("menu_ids")))
+    history = history.withColumn("menu_id", F.col("menu_id").cast("string"))
     listed = flagged.filter("_ok_list").select(
         "user_id", "menu_ids", F.explode(F.array_distinct(ids)).alias("menu_id")
     )
@@ -332,29 +394,6 @@ def menu_diet_compliance(history: DataFrame, users: DataFrame, pools: DataFrame)
         F.coalesce("outside_pool", F.lit(0)).cast("int").alias("outside_pool"),
     )
 
-__all__ = [
-    "distinct_menus",
-    "stored_menu_items",
-    "citations",
-    "menu_nutrition",
-    "weekly_nutrition",
-    "product_pick_frequency",
-    "top_picked_products",
-    "menu_size_distribution",
-    "dangling_product_refs",
-    "weekly_integrity",
-    "duplicate_menu_ids",
-    "users_without_menus",
-    "menus_of_unknown_users",
-    "menu_summary",
-    "user_menu_summary",
-    "clean_menu_history",
-    "weekly_menu_days",
-    "menu_id_gaps",
-    "approx_distinct_picked_products",
-    "menu_diet_compliance",
-]
-
 
 # --- DuckDB check SQL (tables registered as views under their names) ---------------
 
@@ -412,10 +451,10 @@ DANGLING_PRODUCT_REFS_SQL = (
 WEEKLY_INTEGRITY_SQL = (
     "WITH weeks AS (SELECT DISTINCT user_id, menu_ids FROM weekly_history), "
     "checked AS (SELECT user_id, menu_ids, regexp_full_match(menu_ids, '[0-9]+(,[0-9]+){6}') "
-    f"AND len(list_distinct(list_filter(list_transform(string_split(menu_ids, ','), lambda x: {id_piece_sql('x', 'BIGINT')}), "
+    f"AND len(list_distinct(list_filter(list_transform(string_split(menu_ids, ','), lambda x: {id_piece_sql('x', 'HUGEINT')}), "
     "lambda x: x IS NOT NULL))) = 7 AS ok FROM weeks), "
     "ids AS (SELECT DISTINCT user_id, menu_ids, "
-    f"{id_piece_sql('piece', 'BIGINT')} AS menu_id FROM (SELECT user_id, menu_ids, unnest(string_split(menu_ids, ',')) "
+    f"{id_piece_sql('piece', 'HUGEINT')} AS menu_id FROM (SELECT user_id, menu_ids, unnest(string_split(menu_ids, ',')) "
     "AS piece FROM checked WHERE ok)), "
     "counts AS (SELECT i.user_id, i.menu_ids, "
     "COUNT(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM menu_history h WHERE h.menu_id = i.menu_id)) AS missing, "

@@ -9,9 +9,10 @@ pool once per menu, the gaps between kept products are drawn directly: they are
 geometric, so five uniform draws give the five pool positions. A draw is a hash
 of (seed, menu_id, slot), so picks repeat for a seed whatever the partitioning.
 Positions never exceed ``menu_size * max_gap(p)``, so only that many products at
-the head of each pool can be picked; those heads are a bounded table (three rows
-of at most that many ids) joined to the menus on ``pool`` by broadcast. The
-menus are never shuffled.
+the head of each pool are read. The heads are stored once and joined to the menus
+by pool and position, one join per pick. Spark knows the stored heads' size: it
+broadcasts small ones, so that the menus are never shuffled, and shuffles both
+sides when a very small p makes the heads large.
 """
 
 from __future__ import annotations
@@ -21,30 +22,23 @@ from pyspark.sql import functions as F
 
 from pantry.functions.parsing import join_ids
 from pantry.functions.random import geometric_gap, max_gap, uniform
-from pantry.operators.diets import Thresholds, diet_pools, pool_heads
-from pantry.operators.numbering import number_rows
+from pantry.operators.diets import Thresholds, diet_pools, pool_heads, pool_positions
+from pantry.operators.numbering import stored
 from pantry.operators.users import ROUTE_USERS_SQL
 from pantry.schemas import (
     CATALOGUE_COLUMNS,
     DEFAULT_FRACTION,
     DEFAULT_MENU_SIZE,
     INT32_MAX,
-    POOLS,
     WEEKDAYS,
 )
 
-# Largest pool head the default pick may need, in products per pool; keeps the broadcast small.
-MAX_HEAD = 2_000_000
-
-
 class MenuIdOverflow(Exception):
     """The run would hand out menu ids beyond 32 bits."""
 
 
 def next_menu_id(stored_daily: DataFrame | None) -> DataFrame:
-    """One row: 1 + the largest stored menu_id, or 1 for an empty or absent table."""
-    if stored_daily is None:
-        raise ValueError("pass the stored daily menus, or use first_menu_id for an absent table")
+    """One row: 1 + the largest stored menu_id, or 1 for an empty table."""
     nxt = F.coalesce(F.max(F.col("menu_id").cast("bigint")), F.lit(0)) + F.lit(1)
     checked = F.when(
         nxt > F.lit(INT32_MAX), F.raise_error(F.lit("next menu id exceeds 2147483647"))
@@ -97,35 +91,26 @@ def head_size(fraction: float, menu_size: int) -> int:
     return menu_size * max_gap(fraction)
 
 
-def pool_head_arrays(catalogue: DataFrame, t: Thresholds, k: int) -> DataFrame:
-    """Three rows at most: each pool with its k lowest product ids as an ascending array."""
-    heads = pool_heads(catalogue, t, k)
-    return heads.groupBy("pool").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("pos", "product_id"))), lambda s: s["product_id"]).alias(
-            "head"
-        )
-    )
-
-
-def picks_from_heads(slots: DataFrame, heads: DataFrame, seed: int, fraction: float, menu_size: int) -> DataFrame:
-    """Resolve each slot's drawn pool positions against its pool head (a broadcast join on pool)."""
-    with_head = slots.join(F.broadcast(heads), "pool", "left")
-    positions = pick_positions(seed, fraction, menu_size)
-    ids = F.filter(
-        F.transform(positions, lambda p: F.try_element_at(F.col("head"), p.cast("int"))), lambda x: x.isNotNull()
-    )
-    return with_head.withColumn("picks", F.coalesce(ids, F.array().cast("array<int>"))).drop("head")
-
-
-def _check_pick(fraction: float, menu_size: int) -> int:
+def stored_heads(
+    catalogue: DataFrame, t: Thresholds, fraction: float, menu_size: int, columns: list[str] | None = None
+) -> DataFrame:
+    """The part of each pool that the default pick can reach, written once: pool, pos, product_id and ``columns``."""
     if not 0.0 < fraction <= 1.0:
         raise ValueError("fraction must lie in (0, 1]")
     if menu_size < 0:
         raise ValueError("menu_size must not be negative")
-    k = head_size(fraction, menu_size)
-    if k > MAX_HEAD:
-        raise ValueError(f"fraction {fraction} needs pool heads of {k} products; use a larger fraction")
-    return max(k, 1)
+    return stored(pool_heads(catalogue, t, head_size(fraction, menu_size), columns), "pool-heads")
+
+
+def picks_from_heads(slots: DataFrame, heads: DataFrame, seed: int, fraction: float, menu_size: int) -> DataFrame:
+    """Menu slots with ``picks``: the products at each slot's drawn pool positions, ascending and distinct."""
+    picked = slots.withColumn("_positions", pick_positions(seed, fraction, menu_size))
+    names = [f"_pick{k}" for k in range(menu_size)]
+    for k, name in enumerate(names):
+        at = heads.select("pool", F.col("pos").alias("_at"), F.col("product_id").alias(name))
+        picked = picked.withColumn("_at", F.col("_positions")[k]).join(at, ["pool", "_at"], "left").drop("_at")
+    picks = F.filter(F.array(*names).cast("array<int>"), lambda product: product.isNotNull())
+    return picked.withColumn("picks", picks).drop("_positions", *names)
 
 
 def picked_slots(
@@ -138,14 +123,13 @@ def picked_slots(
     menu_size: int = DEFAULT_MENU_SIZE,
 ) -> DataFrame:
     """Menu slots with ``picks``: the menu's product ids, ascending and distinct."""
-    k = _check_pick(fraction, menu_size)
-    return picks_from_heads(slots, pool_head_arrays(catalogue, t, k), seed, fraction, menu_size)
+    return picks_from_heads(slots, stored_heads(catalogue, t, fraction, menu_size), seed, fraction, menu_size)
 
 
 def daily_menus_from_picks(picked: DataFrame) -> DataFrame:
     """The daily_menus rows: menu_id, user_id, day_of_week and the comma-joined picks."""
     return picked.select(
-        F.col("menu_id").cast("int").alias("menu_id"),
+        "menu_id",
         F.col("user_id").cast("int").alias("user_id"),
         "day_of_week",
         join_ids(F.col("picks")).alias("product_ids"),
@@ -190,19 +174,15 @@ def menu_items(
 ) -> DataFrame:
     """One row per daily menu and picked product, with the product's full catalogue row.
 
-    Picks come from the pool heads only, so the catalogue side of the join is the
-    heads' rows (bounded by three times the head size), broadcast to the menus.
+    Picks come from the pool heads only, so the heads, stored once with all
+    columns, serve both the pick and the catalogue side of the join.
     """
-    k = _check_pick(fraction, menu_size)
-    slots = menu_slots(routed, first_id)
-    picked = picks_from_heads(slots, pool_head_arrays(catalogue, t, k), seed, fraction, menu_size)
-    heads_full = (
-        pool_heads(catalogue, t, k, CATALOGUE_COLUMNS)
-        .groupBy("product_id")
-        .agg(*[F.first(c).alias(c) for c in CATALOGUE_COLUMNS if c != "product_id"])
-    )
-    items = picked.select("menu_id", "user_id", "day_of_week", F.explode("picks").alias("product_id"))
-    return items.join(F.broadcast(heads_full), "product_id").select(
+    heads = stored_heads(catalogue, t, fraction, menu_size, CATALOGUE_COLUMNS)
+    picked = picks_from_heads(menu_slots(routed, first_id), heads, seed, fraction, menu_size)
+    # A product has one row per pool it heads; a menu needs the row of its own pool.
+    products = heads.drop("pos")
+    items = picked.select("pool", "menu_id", "user_id", "day_of_week", F.explode("picks").alias("product_id"))
+    return items.join(products, ["pool", "product_id"]).select(
         F.col("menu_id").cast("int").alias("menu_id"),
         F.col("user_id").cast("int").alias("user_id"),
         "day_of_week",
@@ -210,22 +190,6 @@ def menu_items(
     )
 
 
-def pool_positions(catalogue: DataFrame, t: Thresholds) -> DataFrame:
-    """Every pool product with its gap-free position ``pos`` 1..n by product_id, and the pool size ``n``.
-
-    Numbered with the distributed numbering over (pool, product_id), then shifted
-    per pool by a three-row offset table.
-    """
-    pools = diet_pools(catalogue, t)
-    order = F.array_position(F.array(*[F.lit(p) for p in POOLS]), F.col("pool"))
-    numbered = number_rows(pools.withColumn("_po", order), [F.col("_po").asc(), F.col("product_id").asc()], "_g",
-                           id_type="bigint")
-    firsts = numbered.groupBy("pool").agg(F.min("_g").alias("_first"), F.count(F.lit(1)).alias("n"))
-    return numbered.join(F.broadcast(firsts), "pool").select(
-        "pool", "product_id", (F.col("_g") - F.col("_first") + 1).alias("pos"), "n"
-    )
-
-
 def uniform_positions(seed: int, menu_size: int) -> F.Column:
     """``min(menu_size, n)`` distinct positions in 1..n, every set equally likely (Floyd's method).
 
@@ -263,7 +227,8 @@ def uniform_daily_menus(
     (at most five rows per menu, so each group is small).
     """
     positions = pool_positions(catalogue, t)
-    sizes = positions.groupBy("pool").agg(F.max("n").alias("n"))
+    sizes = diet_pools(catalogue, t).groupBy("pool").agg(F.count(F.lit(1)).alias("n"))
+    # At most one row per pool.
     slots = menu_slots(routed, first_id).join(F.broadcast(sizes), "pool", "left").fillna(0, subset=["n"])
     drawn = slots.withColumn("_pos", uniform_positions(seed, menu_size))
     # explode_outer keeps a row (with no position) for menus of an empty pool.
@@ -286,26 +251,6 @@ def menu_pick_rows(picked: DataFrame) -> DataFrame:
     ).drop("slot0")
 
 
-__all__ = [
-    "MenuIdOverflow",
-    "next_menu_id",
-    "first_menu_id",
-    "check_id_range",
-    "menu_slots",
-    "picked_slots",
-    "picks_from_heads",
-    "head_size",
-    "pool_head_arrays",
-    "daily_menus",
-    "daily_menus_from_picks",
-    "weekly_menus",
-    "menu_items",
-    "pool_positions",
-    "uniform_daily_menus",
-    "menu_pick_rows",
-]
-
-
 # --- DuckDB check SQL (tables registered as views under their names) ---------------
 
 NEXT_MENU_ID_SQL = "SELECT CAST(COALESCE(MAX(menu_id), 0) + 1 AS INTEGER) AS next_menu_id FROM menu_history"

@@ -4,8 +4,9 @@ A plain ``row_number().over(Window.orderBy(...))`` moves the whole table into a
 single partition. Here rows are range-partitioned on the sort keys (plus a
 per-row salt, so that even one huge group of equal keys is split across
 partitions), sorted inside each partition and given a local index. The
-partitioned table is materialised with a reliable checkpoint so that the counts
-and the rows see the same buckets; the per-bucket counts (one per
+partitioned table is stored as Parquet in the checkpoint folder, so that the counts
+and the rows see the same buckets and later steps read only the columns they
+use; the per-bucket counts (one per
 partition, so bounded by the partition count, not the data) are read once and
 enter the plan as a literal array of offsets.
 """
@@ -16,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pantry.session import checkpoint_root
+from pantry.session import checkpoint_root, fresh_folder
 
 _PID = "_bucket"
 _LOCAL = "_local_index"
@@ -29,6 +30,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write a table as Parquet under the checkpoint folder and read it back: cut lineage, prunable columns."""
+    folder = fresh_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def _num_buckets(spark: SparkSession, buckets: int | None) -> int:
     if buckets:
         return buckets
@@ -47,7 +55,7 @@ def number_rows(
     """Append ``id_col`` = start..start+N-1 following ``order``.
 
     Rows tied on every key take consecutive ids in any order. The result is
-    checkpointed, so the ids stay fixed across later actions and task retries.
+    stored, so the ids stay fixed across later actions and task retries.
     """
     spark = df.sparkSession
     n = _num_buckets(spark, buckets)
@@ -61,7 +69,7 @@ def number_rows(
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33))
     )
-    local = materialize(local)
+    local = stored(local, "numbered")
     salted.unpersist()
     # One count per bucket: a result bounded by the partition count, read once.
     counts = dict(local.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n")).collect())

@@ -151,7 +151,7 @@ def pool_sizes(catalogue: DataFrame, t: Thresholds, routed_pools: DataFrame) ->
     """
     spark = catalogue.sparkSession
     names = spark.createDataFrame([(p,) for p in POOLS], "pool string")
-    products = diet_pools(catalogue, t).groupBy("pool").agg(F.count(F.lit(1)).alias("products"))
+    products = diet_pools(catalogue, t, ["fat_100g"]).groupBy("pool").agg(F.count(F.lit(1)).alias("products"))
     users = routed_pools.groupBy("pool").agg(F.count(F.lit(1)).alias("user_rows"))
     joined = names.join(F.broadcast(products), "pool", "left").join(F.broadcast(users), "pool", "left")
     n = F.coalesce("products", F.lit(0)).cast("bigint")

@@ -17,12 +17,22 @@ from pantry.functions.random import uniform
 from pantry.operators import catalogue as cat_ops
 from pantry.operators import diets, history, menus, profiling, users, versions
 from pantry.plans import run as run_plan
-from pantry.schemas import DEFAULT_FRACTION, DEFAULT_MENU_SIZE, POOLS
+from pantry.schemas import (
+    DAILY_TABLE,
+    DEFAULT_FRACTION,
+    DEFAULT_MENU_SIZE,
+    POOLS,
+    PRODUCTS_TABLE,
+    USERS_TABLE,
+    WEEKLY_TABLE,
+)
 from pantry.session import fresh_folder
 from pantry.sources import tables
 from pantry.sources.store import FolderStore
 
 SEED = 42
+# Export rows modified before this time count as the first load.
+CUTOFF = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _catalogue(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,19 +44,37 @@ def _thresholds(spark: SparkSession, folder: str) -> diets.Thresholds:
 
 
 def _run_store(spark: SparkSession, folder: str, label: str) -> FolderStore:
-    return FolderStore(spark, fresh_folder(spark, label), base={"daily_menus": tables.menu_history(spark, folder)})
+    return FolderStore(spark, fresh_folder(spark, label), base={DAILY_TABLE: tables.stored_menus(spark, folder)})
 
 
-def _menu_inputs(spark: SparkSession, folder: str):
-    t = _thresholds(spark, folder)
+def _routed(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
+    """This run's user rows with their pools, and its first menu id."""
     user_rows = tables.user_prefs(spark, folder)
     users.check_user_ids(user_rows)
-    first_id = menus.first_menu_id(tables.menu_history(spark, folder))
+    first_id = menus.first_menu_id(tables.stored_menus(spark, folder))
     routed = users.route_users(user_rows)
     menus.check_id_range(first_id, routed.count())
+    return routed, first_id
+
+
+def _menu_inputs(spark: SparkSession, folder: str):
+    t = _thresholds(spark, folder)
+    routed, first_id = _routed(spark, folder)
     return _catalogue(spark, folder), t, routed, first_id
 
 
+def _cleaned(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue's rows without ids, for reports that need none."""
+    return cat_ops.clean_export(tables.product_export(spark, folder))
+
+
+def _appended(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Append rows to a table of a fresh store and read them back."""
+    store = FolderStore(spark, fresh_folder(spark, name))
+    store.append(name, df)
+    return store.read(name)
+
+
 # --- catalogue and export ---------------------------------------------------
 
 
@@ -71,10 +99,10 @@ def export_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_required_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The required columns; when one is absent the job fails, the rows being on the exception."""
     export = tables.product_export(spark, folder)
-    report = cat_ops.required_columns(export)
     cat_ops.check_required_columns(export)
-    return report
+    return cat_ops.required_columns(export)
 
 
 def cast_nutrients(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,13 +125,14 @@ def latest_product_versions(spark: SparkSession, folder: str) -> DataFrame:
     return versions.latest_versions(tables.product_export(spark, folder))
 
 
-def catalogue_upsert_by_code(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the code-keyed table from rows before 2025-01-01, merge the rest, store and read back."""
-    cutoff = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+def export_version_diff(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.version_diff(tables.product_export(spark, folder))
+
+
+def catalogue_upsert_by_code(spark: SparkSession, folder: str, cutoff: dt.datetime = CUTOFF) -> DataFrame:
+    """Build the code-keyed table from rows before the cutoff, merge the rest, store and read back."""
     merged = versions.catalogue_upsert_by_code(tables.product_export(spark, folder), cutoff)
-    store = FolderStore(spark, fresh_folder(spark, "products-by-code"))
-    store.append("products_by_code", merged)
-    return store.read("products_by_code")
+    return _appended(spark, "products_by_code", merged)
 
 
 def export_updates_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +140,7 @@ def export_updates_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_nutrient_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.approx_nutrient_quantiles(_catalogue(spark, folder))
+    return profiling.approx_nutrient_quantiles(_cleaned(spark, folder))
 
 
 def nutrient_range_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,7 +169,9 @@ def store_catalogue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def diet_thresholds(spark: SparkSession, folder: str) -> DataFrame:
-    return diets.diet_thresholds(tables.diet_rules(spark, folder))
+    rules = tables.diet_rules(spark, folder)
+    diets.read_thresholds(rules)
+    return diets.diet_thresholds(rules)
 
 
 def diet_pools(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,7 +187,12 @@ def lowcarb_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_products(spark: SparkSession, folder: str) -> DataFrame:
-    return diets.stored_products(_catalogue(spark, folder), _thresholds(spark, folder))
+    t = _thresholds(spark, folder)
+    return _appended(spark, PRODUCTS_TABLE, diets.stored_products(_catalogue(spark, folder), t))
+
+
+def catalogue_rank_by_nutriscore(spark: SparkSession, folder: str) -> DataFrame:
+    return diets.rank_by_nutriscore(_catalogue(spark, folder), _thresholds(spark, folder))
 
 
 def double_stored_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,21 +213,21 @@ def on_threshold_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keto_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    return diets.threshold_sweep(_catalogue(spark, folder))
+    return diets.threshold_sweep(_cleaned(spark, folder))
 
 
 def nutrient_profile_by_pool(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.nutrient_profile_by_pool(_catalogue(spark, folder), _thresholds(spark, folder))
+    return profiling.nutrient_profile_by_pool(_cleaned(spark, folder), _thresholds(spark, folder))
 
 
 def approx_distinct_product_names(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.approx_distinct_product_names(_catalogue(spark, folder), _thresholds(spark, folder))
+    return profiling.approx_distinct_product_names(_cleaned(spark, folder), _thresholds(spark, folder))
 
 
 def pool_sizes(spark: SparkSession, folder: str) -> DataFrame:
     user_rows = tables.user_prefs(spark, folder)
     routed = user_rows.select(users.pool_of(F.col("diet_type")).alias("pool"))
-    return profiling.pool_sizes(_catalogue(spark, folder), _thresholds(spark, folder), routed)
+    return profiling.pool_sizes(_cleaned(spark, folder), _thresholds(spark, folder), routed)
 
 
 # --- users --------------------------------------------------------------------
@@ -208,7 +244,7 @@ def validate_user_ids(spark: SparkSession, folder: str) -> DataFrame:
 def store_users(spark: SparkSession, folder: str) -> DataFrame:
     user_rows = tables.user_prefs(spark, folder)
     users.check_user_ids(user_rows)
-    return user_rows
+    return _appended(spark, USERS_TABLE, user_rows)
 
 
 def diet_type_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,26 +259,26 @@ def canonical_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def next_menu_id(spark: SparkSession, folder: str) -> DataFrame:
-    return menus.next_menu_id(tables.menu_history(spark, folder))
+    return menus.next_menu_id(tables.stored_menus(spark, folder))
 
 
 def menu_slots(spark: SparkSession, folder: str) -> DataFrame:
-    _, _, routed, first_id = _menu_inputs(spark, folder)
+    routed, first_id = _routed(spark, folder)
     return menus.menu_slots(routed, first_id)
 
 
 def daily_menus(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     catalogue, t, routed, first_id = _menu_inputs(spark, folder)
-    return menus.daily_menus(routed, catalogue, t, first_id, seed=seed)
+    return _appended(spark, DAILY_TABLE, menus.daily_menus(routed, catalogue, t, first_id, seed=seed))
 
 
-def weekly_menus(spark: SparkSession, folder: str) -> DataFrame:
-    user_rows = tables.user_prefs(spark, folder)
-    users.check_user_ids(user_rows)
-    first_id = menus.first_menu_id(tables.menu_history(spark, folder))
-    routed = users.route_users(user_rows)
-    menus.check_id_range(first_id, routed.count())
-    return menus.weekly_menus(routed, first_id)
+def weekly_menus(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
+    """This run's weekly rows, appended only once the daily menus they cite are stored."""
+    catalogue, t, routed, first_id = _menu_inputs(spark, folder)
+    store = FolderStore(spark, fresh_folder(spark, WEEKLY_TABLE))
+    daily = menus.daily_menus(routed, catalogue, t, first_id, seed=seed)
+    run_plan.append_with_report(store, [(DAILY_TABLE, daily), (WEEKLY_TABLE, menus.weekly_menus(routed, first_id))])
+    return store.read(WEEKLY_TABLE)
 
 
 def menu_items(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
@@ -288,9 +324,9 @@ def pick_positions(spark: SparkSession, folder: str, seed: int = SEED, min_pool:
     sizes = diets.diet_pools(catalogue, t).groupBy("pool").agg(F.count(F.lit(1)).alias("n"))
     big = sizes.filter(F.col("n") >= min_pool).select("pool")
     slots = menus.menu_slots(routed, first_id).join(F.broadcast(big), "pool", "left_semi")
-    picked = menus.picked_slots(slots, catalogue, t, seed=seed)
-    heads = diets.pool_heads(catalogue, t, menus.head_size(DEFAULT_FRACTION, DEFAULT_MENU_SIZE))
-    rows = menus.menu_pick_rows(picked).join(F.broadcast(heads.select("pool", "product_id", "pos")), ["pool", "product_id"])
+    heads = menus.stored_heads(catalogue, t, DEFAULT_FRACTION, DEFAULT_MENU_SIZE)
+    picked = menus.picks_from_heads(slots, heads, seed, DEFAULT_FRACTION, DEFAULT_MENU_SIZE)
+    rows = menus.menu_pick_rows(picked).join(heads, ["pool", "product_id"])
     return rows.groupBy("slot").agg(
         F.count(F.lit(1)).alias("menus"),
         F.avg(F.col("pos").cast("double")).alias("mean_position"),
@@ -305,7 +341,8 @@ def pick_positions(spark: SparkSession, folder: str, seed: int = SEED, min_pool:
 # --- whole runs ---------------------------------------------------------------
 
 
-def weekly_menu_run(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
+def weekly_menu_run(spark: SparkSession, folder: str, seed: int = SEED, keep_going: bool = True) -> DataFrame:
+    """One row per target table; unless told otherwise, a failed append is reported and the next table tried."""
     store = _run_store(spark, folder, "menu-run")
     return run_plan.weekly_menu_run(
         spark,
@@ -314,6 +351,7 @@ def weekly_menu_run(spark: SparkSession, folder: str, seed: int = SEED) -> DataF
         tables.user_prefs(spark, folder),
         store,
         seed=seed,
+        keep_going=keep_going,
     )
 
 
@@ -379,6 +417,19 @@ def top_picked_products(spark: SparkSession, folder: str) -> DataFrame:
     return history.top_picked_products(_hist(spark, folder), _catalogue(spark, folder))
 
 
+def weekly_shopping_list(spark: SparkSession, folder: str) -> DataFrame:
+    return history.weekly_shopping_list(tables.weekly_history(spark, folder), _hist(spark, folder), _catalogue(spark, folder))
+
+
+def weekly_nutrition_targets(spark: SparkSession, folder: str, margin: float = 0.5) -> DataFrame:
+    return history.weekly_nutrition_targets(
+        weekly_nutrition(spark, folder),
+        tables.user_prefs(spark, folder),
+        tables.read_table(spark, folder, "diet_targets"),
+        margin,
+    )
+
+
 def menu_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return history.menu_size_distribution(_hist(spark, folder))
 
@@ -393,6 +444,19 @@ def weekly_integrity(spark: SparkSession, folder: str) -> DataFrame:
     return history.weekly_integrity(tables.weekly_history(spark, folder), _hist(spark, folder))
 
 
+def missing_menu_repair(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
+    """Daily menus that stored weeks cite but that were never stored, drawn anew and appended to the stored ones."""
+    store = _run_store(spark, folder, "menu-repair")
+    return run_plan.repair_missing_menus(
+        store,
+        tables.weekly_history(spark, folder),
+        users.route_users(tables.user_prefs(spark, folder)),
+        _catalogue(spark, folder),
+        _thresholds(spark, folder),
+        seed=seed,
+    )
+
+
 def duplicate_menu_ids(spark: SparkSession, folder: str) -> DataFrame:
     return history.duplicate_menu_ids(_hist(spark, folder))
 

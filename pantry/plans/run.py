@@ -1,7 +1,7 @@
 """The weekly menu run: export, rules and users in; four tables appended.
 
 One run, whatever the number of users, costs a fixed number of passes: the
-catalogue and the user order are each computed once (and checkpointed), the
+catalogue and the user order are each computed once (and stored), the
 next menu id is read once before any write, and each output table is appended
 by a single distributed write. Everything that can make the run fail (missing
 columns, a missing diet rule, a bad user id, a menu id past 32 bits) is checked
@@ -15,20 +15,21 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pantry.operators import catalogue as cat_ops
-from pantry.operators import diets, menus, users
+from pantry.operators import diets, history, menus, users
 from pantry.schemas import (
     DAILY_TABLE,
     DEFAULT_FRACTION,
     DEFAULT_MENU_SIZE,
     PRODUCTS_TABLE,
-    USER_COLUMNS,
     USERS_TABLE,
     WEEKLY_TABLE,
 )
+from pantry.operators.numbering import stored
+from pantry.sources import text
 from pantry.sources.store import TableMissing
 
 REPORT_SCHEMA = "table_name string, status string, rows bigint, error string"
@@ -44,9 +45,9 @@ class AppendFailed(Exception):
 
 @dataclass
 class RunOutputs:
-    """The four tables one run appends, with their row counts and the run's id range."""
+    """The four tables one run appends, and the run's id range."""
 
-    tables: list[tuple[str, DataFrame, int]]
+    tables: list[tuple[str, DataFrame]]
     first_menu_id: int
     last_menu_id: int
     catalogue: DataFrame
@@ -81,36 +82,36 @@ def prepare_run(
     routed = users.route_users(user_rows)
     u = routed.count()
     menus.check_id_range(first_id, u)
-    products = diets.stored_products(catalogue, t)
-    n_products = products.count()
-    store_users = user_rows.select(*[F.col(c) for c in USER_COLUMNS if c in user_rows.columns])
     daily = menus.daily_menus(routed, catalogue, t, first_id, seed=seed, fraction=fraction, menu_size=menu_size)
     weekly = menus.weekly_menus(routed, first_id)
     tables = [
-        (PRODUCTS_TABLE, products, n_products),
-        (USERS_TABLE, store_users, u),
-        (DAILY_TABLE, daily, 7 * u),
-        (WEEKLY_TABLE, weekly, u),
+        (PRODUCTS_TABLE, diets.stored_products(catalogue, t)),
+        (USERS_TABLE, user_rows),
+        (DAILY_TABLE, daily),
+        (WEEKLY_TABLE, weekly),
     ]
     return RunOutputs(tables, first_id, first_id + 7 * u - 1, catalogue, routed, t)
 
 
-def append_with_report(store, tables: list[tuple[str, DataFrame, int]], *, keep_going: bool = False) -> list[tuple]:
+def append_with_report(store, tables: list[tuple[str, DataFrame]], *, keep_going: bool = False) -> list[tuple]:
     """Append each table as one write, in order, and report (table, status, rows, error).
 
+    Rows are counted while they are written.
+
     With ``keep_going`` false the first failure raises AppendFailed after the
     report is complete up to it. With true the remaining tables are still tried,
     except that weekly_menus is skipped when daily_menus failed.
     """
     report: list[tuple] = []
     daily_failed = False
-    for name, df, rows in tables:
+    for name, df in tables:
         if name == WEEKLY_TABLE and daily_failed:
             report.append((name, "skipped", 0, "daily_menus append failed"))
             continue
         try:
-            store.append(name, df)
-            report.append((name, "ok", int(rows), None))
+            written = Observation()
+            store.append(name, df.observe(written, F.count(F.lit(1)).alias("rows")))
+            report.append((name, "ok", written.get["rows"], None))
         except Exception as exc:
             message = f"{type(exc).__name__}: {exc}".strip() or "append failed"
             report.append((name, "failed", 0, message[:2000]))
@@ -148,6 +149,20 @@ def weekly_menu_run(
     )
 
 
+def weekly_run_from_files(
+    spark: SparkSession, export_path: str, rules_path: str, users_path: str, store, *, seed: int
+) -> DataFrame:
+    """Run once from the three delivered text files: the report of ``weekly_menu_run``.
+
+    Each file is read once and kept as Parquet. The rule file's lines count in file order.
+    """
+    export = stored(text.read_export_text(spark, export_path, infer_types=False, multi_line=True), "export")
+    rules = text.read_delimited_strings(spark, rules_path, multi_line=True)
+    rules = stored(rules.withColumn("line_no", F.monotonically_increasing_id() + 1), "rules")
+    user_rows = stored(text.read_delimited_strings(spark, users_path, multi_line=True), "users")
+    return weekly_menu_run(spark, export, rules, user_rows, store, seed=seed)
+
+
 def rerun_weeks(
     spark: SparkSession,
     export: DataFrame,
@@ -182,10 +197,21 @@ def rerun_weeks(
     ).filter(F.col("run").isNotNull())
 
 
+def repair_missing_menus(
+    store, weekly: DataFrame, routed: DataFrame, catalogue: DataFrame, t: diets.Thresholds, *, seed: int
+) -> DataFrame:
+    """Draw the menus that stored weeks cite but the store lacks, append them and return them.
+
+    The stored rows stay as they are, and a second repair finds nothing to add.
+    """
+    slots = history.missing_menu_slots(weekly, store.read(DAILY_TABLE), routed)
+    made = stored(menus.daily_menus_from_picks(menus.picked_slots(slots, catalogue, t, seed=seed)), "repaired-menus")
+    store.append(DAILY_TABLE, made)
+    return made
+
+
 def menu_readback(store, k: int = 20) -> DataFrame:
     """The k stored daily menus with the lowest ids (then user, day, list), ranked 1..k."""
-    from pyspark.sql import Window
-
     daily = store.read(DAILY_TABLE)
     order = [F.col("menu_id").asc(), F.col("user_id").asc(), F.col("day_of_week").asc(), F.col("product_ids").asc()]
     top = daily.orderBy(*order).limit(k)

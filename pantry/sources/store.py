@@ -17,6 +17,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pantry.session import path_exists
+
 
 class TableMissing(Exception):
     """The table has never been written."""
@@ -39,10 +41,7 @@ class FolderStore:
         self._written.add(name)
 
     def _read_written(self, name: str) -> DataFrame | None:
-        jvm = self.spark._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not fs.exists(hpath):
+        if not path_exists(self.spark, self.path(name)):
             return None
         return self.spark.read.parquet(self.path(name))
 

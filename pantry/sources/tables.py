@@ -8,34 +8,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pantry.session import path_exists
+
 PRODUCT_EXPORT = "product_export"
 DIET_RULES = "diet_rules"
 USER_PREFS = "user_prefs"
 MENU_HISTORY = "menu_history"
 WEEKLY_HISTORY = "weekly_history"
 
+MENU_SCHEMA = "menu_id bigint, user_id int, day_of_week string, product_ids string"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Hash the rows over the cluster when the scan yields fewer partitions than it has cores.
-
-    A file written as one row group is read by one task; the export's per-row
-    parsing is then worth a shuffle to use every core. Hashing on ``keys``
-    (unlike round-robin) needs no sort to be repeatable on task retry. A large
-    export already scans into many partitions and is returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
-
-
 def product_export(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, PRODUCT_EXPORT), ["code", "last_modified_t"])
+    return read_table(spark, folder, PRODUCT_EXPORT)
 
 
 def diet_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,5 +40,12 @@ def menu_history(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, MENU_HISTORY)
 
 
+def stored_menus(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored daily menus, or an empty table when none were ever stored."""
+    if path_exists(spark, f"{folder.rstrip('/')}/{MENU_HISTORY}.parquet"):
+        return menu_history(spark, folder)
+    return spark.createDataFrame([], MENU_SCHEMA)
+
+
 def weekly_history(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, WEEKLY_HISTORY)

@@ -1,30 +1,41 @@
 """Readers for the delimited text files the planner receives.
 
 The product export arrives as tab-separated UTF-8 text with a header; the diet
-rule file and the user file as comma-separated text with a header. Spark's CSV
-reader splits large files across tasks, so these scale with the cluster.
+rule file and the user file as comma-separated text with a header. Values may
+be quoted, a quote inside a quoted value being doubled. A value can hold line
+breaks only when ``multi_line`` is set: each file is then read by one task, so
+a large delivery should come as several files. Otherwise Spark splits files.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Export headers as delivered, with the names that the planner's tables use.
+DELIVERED_NAMES = {"energy-kcal_100g": "energy_kcal_100g", "saturated-fat_100g": "saturated_fat_100g"}
 
-def read_export_text(spark: SparkSession, path: str, *, infer_types: bool = True) -> DataFrame:
+_FORMAT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
+# Spaces around values are part of them.
+_KEEP_SPACE = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def read_export_text(
+    spark: SparkSession, path: str, *, infer_types: bool = True, multi_line: bool = False
+) -> DataFrame:
     """Read a tab-separated export with a header, optionally inferring column types.
 
-    Inference costs one extra pass over the file; the catalogue job casts every
-    measure itself, so it can read all columns as text instead.
+    Inference costs one extra pass over the file; the catalogue reads every
+    measure itself, so it can take all columns as text instead.
     """
-    return spark.read.csv(path, sep="\t", header=True, inferSchema=infer_types, encoding="UTF-8")
+    export = spark.read.csv(path, sep="\t", inferSchema=infer_types, multiLine=multi_line, **_FORMAT, **_KEEP_SPACE)
+    return export.withColumnsRenamed(DELIVERED_NAMES)
 
 
-def read_delimited_strings(spark: SparkSession, path: str, *, sep: str = ",") -> DataFrame:
+def read_delimited_strings(spark: SparkSession, path: str, *, sep: str = ",", multi_line: bool = False) -> DataFrame:
     """Read a delimited file with a header, keeping every column as text."""
-    return spark.read.csv(path, sep=sep, header=True, inferSchema=False, encoding="UTF-8")
+    return spark.read.csv(path, sep=sep, inferSchema=False, multiLine=multi_line, **_FORMAT, **_KEEP_SPACE)
 
 
 def write_delimited(df: DataFrame, path: str, *, sep: str = ",") -> None:
-    """Write a frame as delimited UTF-8 text with a header, one file per partition; spaces around values stay."""
-    keep = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    df.write.csv(path, sep=sep, header=True, encoding="UTF-8", mode="errorifexists", **keep)
+    """Write a frame as quoted UTF-8 text with a header, one file per partition; values stay as they are."""
+    df.write.csv(path, sep=sep, mode="errorifexists", quoteAll=True, **_FORMAT, **_KEEP_SPACE)

@@ -7,8 +7,8 @@ neither repeats nor skips input. Per-key state lives in Spark's state store,
 partitioned by key across the cluster like any shuffle.
 
 - ``start_export_versions``: the current version of every barcode, late rows
-  included (no watermark: an old version must still lose to a newer one
-  whenever it arrives).
+  included. Each batch keeps its own newest rows and the newest of all is chosen
+  when the table is read, so the stream holds no state.
 - ``start_menu_summary``: per-user counts and id ranges of stored daily menus,
   a repeated row counted once even when its copies arrive in different batches.
 - ``start_catalogue_ingest``: cleaned export rows kept as they arrive; the
@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pantry.operators import catalogue as cat_ops
 from pantry.operators import menus, users
-from pantry.operators.versions import EXPORT_COLUMNS
+from pantry.operators.versions import latest_versions
 from pantry.schemas import CATALOGUE_VALUE_COLUMNS, DEFAULT_FRACTION, DEFAULT_MENU_SIZE
 from pantry.streaming.batches import committed_attempts_of, latest_per_key, read_batches, write_batch
 
@@ -74,21 +74,17 @@ def _start(df: DataFrame, out: str, mode: str, handler, trigger: dict | None, na
 def start_export_versions(
     spark: SparkSession, landing: str, out: str, *, files_per_batch: int | None = None, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep the newest row per code; each batch writes the codes whose newest row changed."""
-    rows = _source(spark, landing, files_per_batch)
-    row = F.struct(*[F.col(c) for c in EXPORT_COLUMNS])
-    newest = rows.groupBy("code").agg(F.max_by(row, F.col("last_modified_t")).alias("_r")).select("_r.*")
+    """Keep the newest row per code of each batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(*EXPORT_COLUMNS), f"{out}/versions", batch_id)
+        write_batch(latest_versions(batch, with_counts=False), f"{out}/versions", batch_id)
 
-    return _start(newest, out, "update", handle, trigger, "export_versions")
+    return _start(_source(spark, landing, files_per_batch), out, "append", handle, trigger, "export_versions")
 
 
 def current_versions(spark: SparkSession, out: str) -> DataFrame:
-    """One row per code: the newest version written so far."""
-    changes = read_batches(spark, f"{out}/versions", VERSION_SCHEMA)
-    return latest_per_key(changes, ["code"], EXPORT_COLUMNS)
+    """One row per code: the newest version read so far, in whatever order versions arrived."""
+    return latest_versions(read_batches(spark, f"{out}/versions", VERSION_SCHEMA), with_counts=False)
 
 
 # --- per-user summary of stored daily menus -------------------------------------
@@ -160,27 +156,37 @@ class MenuSetup:
 
 def menu_setup(catalogue: DataFrame, thresholds, stored_daily: DataFrame | None, *, seed: int,
                fraction: float = DEFAULT_FRACTION, menu_size: int = DEFAULT_MENU_SIZE) -> MenuSetup:
-    """Build the pool heads once (three rows of bounded arrays, kept on the driver) and read the next id."""
-    spark = catalogue.sparkSession
-    k = menus.head_size(fraction, menu_size)
-    heads_rows = menus.pool_head_arrays(catalogue, thresholds, k).collect()
-    heads = spark.createDataFrame(heads_rows, "pool string, head array<int>")
+    """Store the pool heads once and read the next id."""
+    heads = menus.stored_heads(catalogue, thresholds, fraction, menu_size)
     return MenuSetup(heads, menus.first_menu_id(stored_daily), seed, fraction, menu_size)
 
 
-def _next_id(spark: SparkSession, out: str, setup: MenuSetup, batch_id: int) -> int:
-    """One past the last id handed out by earlier batches, or the run's first id.
+def _first_id(spark: SparkSession, out: str, setup: MenuSetup, batch_id: int, user_rows: int) -> int:
+    """The batch's first menu id, its range being recorded before any menu is written.
 
-    Every batch records its id range, so normally only the previous batch's range
-    is read; all earlier ranges are scanned only when that one is absent.
+    A replayed batch finds its range and reuses it, even if the setup has changed
+    since. A new batch continues after the previous one; all earlier ranges are
+    scanned only when that one is absent.
     """
     table = f"{out}/ranges"
-    prev = committed_attempts_of(spark, table, batch_id - 1) if batch_id > 0 else None
-    if prev is not None:
-        last = spark.read.schema(RANGE_SCHEMA).parquet(prev).agg(F.max("last_menu_id")).collect()[0][0]
+
+    def recorded(batch: int) -> tuple[int, int] | None:
+        path = committed_attempts_of(spark, table, batch)
+        return tuple(spark.read.schema(RANGE_SCHEMA).parquet(path).first()) if path else None
+
+    own = recorded(batch_id)
+    if own is not None:
+        return own[0]
+    previous = recorded(batch_id - 1)
+    if previous is not None:
+        last = previous[1]
     else:
-        last = read_batches(spark, table, RANGE_SCHEMA, before=batch_id).agg(F.max("last_menu_id")).collect()[0][0]
-    return setup.first_id if last is None else max(setup.first_id, int(last) + 1)
+        last = read_batches(spark, table, RANGE_SCHEMA, before=batch_id).agg(F.max("last_menu_id")).first()[0]
+    first_id = setup.first_id if last is None else max(setup.first_id, last + 1)
+    menus.check_id_range(first_id, user_rows)
+    # An empty batch records an empty range, which still says where the next batch starts.
+    write_batch(spark.createDataFrame([(first_id, first_id + 7 * user_rows - 1)], RANGE_SCHEMA), table, batch_id)
+    return first_id
 
 
 def start_new_user_menus(
@@ -195,27 +201,20 @@ def start_new_user_menus(
     """Route each batch of user rows and append its daily and weekly menus.
 
     A batch with a bad user id fails before anything of it is written. Menu ids
-    of batch b follow the ranges committed by batches before b, so a replayed
-    batch gets the same ids and, the picks being seeded by menu id, the same rows.
+    of a batch follow those of the batches before it. Its range is recorded first,
+    so a replayed batch gets the same ids and, the picks being seeded by menu id,
+    the same rows.
     """
     rows = _source(spark, landing, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         users.check_user_ids(batch)
         routed = users.route_users(batch)
-        u = routed.count()
-        first_id = _next_id(spark, out, setup, batch_id)
-        if u == 0:
-            # An empty range still records where the next batch starts.
-            write_batch(spark.createDataFrame([(first_id, first_id - 1)], RANGE_SCHEMA), f"{out}/ranges", batch_id)
-            return
-        menus.check_id_range(first_id, u)
+        first_id = _first_id(spark, out, setup, batch_id, routed.count())
         slots = menus.menu_slots(routed, first_id)
         picked = menus.picks_from_heads(slots, setup.heads, setup.seed, setup.fraction, setup.menu_size)
         write_batch(menus.daily_menus_from_picks(picked), f"{out}/daily_menus", batch_id)
         write_batch(menus.weekly_menus(routed, first_id), f"{out}/weekly_menus", batch_id)
-        rng = spark.createDataFrame([(first_id, first_id + 7 * u - 1)], RANGE_SCHEMA)
-        write_batch(rng, f"{out}/ranges", batch_id)
 
     return _start(rows, out, "append", handle, trigger, "new_user_menus")
 
