@@ -41,6 +41,7 @@ def users(n: int) -> list[tuple]:
 
 
 def write_tables(spark, *, export, rules=DEFAULT_RULES, user_rows=(), history=(), weekly=()) -> str:
+    """A folder with the planner's tables; a table given as None is left out."""
     folder = tempfile.mkdtemp(prefix="pantry-input-")
     for name, rows, schema in [
         ("product_export", export, EXPORT_SCHEMA),
@@ -49,5 +50,7 @@ def write_tables(spark, *, export, rules=DEFAULT_RULES, user_rows=(), history=()
         ("menu_history", history, HISTORY_SCHEMA),
         ("weekly_history", weekly, WEEKLY_SCHEMA),
     ]:
+        if rows is None:
+            continue
         spark.createDataFrame(list(rows), schema).write.parquet(os.path.join(folder, f"{name}.parquet"))
     return folder

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import pytest
 
+from pantry.operators import menus
+from pantry.operators.diets import Thresholds
 from pantry.plans import jobs
 from pantry.schemas import WEEKDAYS
 from tests.builders import products, users, write_tables
@@ -98,3 +101,23 @@ def test_uniform_menus_draw_distinct_products_from_the_pool(spark, planner_input
         picks = [int(x) for x in r["product_ids"].split(",")]
         assert len(picks) == min(5, len(pools[routed[r["user_id"]]])) == len(set(picks))
         assert set(picks) <= pools[routed[r["user_id"]]]
+
+
+def test_rare_picks_reach_far_into_the_pool(spark):
+    # With a keep probability of 1 in 100,000 most menus of a 3,000-product pool are empty: 3 % have a product.
+    catalogue = spark.range(1, 3001).selectExpr(
+        "cast(id as int) product_id", "cast(50 as float) carbohydrates_100g", "cast(1 as float) fat_100g"
+    )
+    routed = spark.range(1, 2001).selectExpr("cast(id as int) user_seq", "cast(id as int) user_id", "'All' pool")
+    t = Thresholds(keto_max_carbs=10.0, lowcarb_max_carbs=25.0, keto_line=1, lowcarb_line=2)
+    rows = menus.daily_menus(routed, catalogue, t, 1, seed=3, fraction=0.00001).collect()
+    picked = [int(r["product_ids"]) for r in rows if r["product_ids"] and "," not in r["product_ids"]]
+    assert len(rows) == 14000 and 330 < len(picked) < 510
+    assert min(picked) < 300 and max(picked) > 2700
+
+
+def test_uniform_menus_favour_no_product(spark):
+    folder = write_tables(spark, export=products(20), user_rows=[(str(i), "u", None, None, None, None) for i in range(600)])
+    counts = Counter(x for r in jobs.uniform_daily_menus(spark, folder).collect() for x in r["product_ids"].split(","))
+    # 4,200 menus of 5 from 20 products: 1,050 each, standard deviation 28.
+    assert len(counts) == 20 and all(abs(n - 1050) < 140 for n in counts.values())

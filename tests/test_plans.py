@@ -10,6 +10,8 @@ import tempfile
 
 import pytest
 
+from pantry.operators import catalogue as cat_ops
+from pantry.operators import diets, menus
 from pantry.plans import jobs
 from pantry.plans import run as run_plan
 from pantry.sources import tables
@@ -24,7 +26,25 @@ def _plan_text(df) -> str:
     return buf.getvalue()
 
 
-@pytest.mark.parametrize("name", ["product_catalogue", "daily_menus", "menu_items", "route_users", "diet_pools"])
+def test_daily_menus_never_shuffle_the_menus(spark, small):
+    catalogue = jobs.product_catalogue(spark, small)
+    t = diets.read_thresholds(tables.diet_rules(spark, small))
+    plan = _plan_text(menus.daily_menus(jobs.route_users(spark, small), catalogue, t, 1, seed=1))
+    assert "EvalPython" not in plan
+    assert "hashpartitioning" not in plan and "SinglePartition" not in plan
+
+
+def test_pools_read_the_catalogue_once_and_only_what_they_need(spark, small):
+    plan = _plan_text(jobs.diet_pools(spark, small))
+    assert plan.count("ReadSchema") == 1
+    assert "ingredients_text" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_cleaning_does_not_shuffle_the_export(spark, small):
+    assert "Exchange" not in _plan_text(cat_ops.clean_export(tables.product_export(spark, small)))
+
+
+@pytest.mark.parametrize("name", ["product_catalogue", "menu_items", "route_users", "diet_pools"])
 def test_no_python_udf_and_no_single_partition(spark, small, name):
     plan = _plan_text(getattr(jobs, name)(spark, small))
     assert "EvalPython" not in plan

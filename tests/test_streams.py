@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import dataclasses
 import os
 import tempfile
 
+import pytest
+
 from pantry.operators import catalogue as cat_ops
 from pantry.operators import diets, history, versions
 from pantry.sources import tables
 from pantry.streaming import streams
-from tests.builders import products, write_tables
+from tests.builders import USERS_SCHEMA, products, users, write_tables
 from tests.compare import assert_same_rows, spark_rows
 
 
@@ -94,8 +97,6 @@ def test_new_user_menus_have_gap_free_ids_after_restart(spark):
     catalogue = cat_ops.product_catalogue(tables.product_export(spark, folder))
     t = diets.read_thresholds(tables.diet_rules(spark, folder))
     setup = streams.menu_setup(catalogue, t, tables.menu_history(spark, folder), seed=1)
-    from tests.builders import USERS_SCHEMA, users
-
     work = tempfile.mkdtemp(prefix="stream-")
     landing, out = os.path.join(work, "landing"), os.path.join(work, "out")
     rows = users(30)
@@ -107,3 +108,29 @@ def test_new_user_menus_have_gap_free_ids_after_restart(spark):
     assert sorted(r["menu_id"] for r in daily) == list(range(100, 100 + 7 * 30))
     weekly = streams.streamed_weekly_menus(spark, out).collect()
     assert sorted(r["user_id"] for r in weekly) == list(range(1, 31))
+
+
+def test_batch_stopped_between_daily_and_weekly_menus_keeps_its_ids(spark, monkeypatch):
+    folder = write_tables(spark, export=products(100), history=[(99, 1, "Monday", "")])
+    catalogue = cat_ops.product_catalogue(tables.product_export(spark, folder))
+    t = diets.read_thresholds(tables.diet_rules(spark, folder))
+    setup = streams.menu_setup(catalogue, t, tables.menu_history(spark, folder), seed=1)
+    work = tempfile.mkdtemp(prefix="stream-")
+    landing, out = os.path.join(work, "landing"), os.path.join(work, "out")
+    spark.createDataFrame(users(5), USERS_SCHEMA).write.parquet(landing)
+    write = streams.write_batch
+
+    def stop_before_weekly(df, table, batch_id):
+        if table.endswith("weekly_menus"):
+            raise OSError("stopped")
+        return write(df, table, batch_id)
+
+    monkeypatch.setattr(streams, "write_batch", stop_before_weekly)
+    with pytest.raises(Exception, match="stopped"):
+        streams.start_new_user_menus(spark, landing, out, setup).awaitTermination()
+    monkeypatch.setattr(streams, "write_batch", write)
+    moved = dataclasses.replace(setup, first_id=5000)
+    streams.start_new_user_menus(spark, landing, out, moved).awaitTermination()
+    daily = sorted(r["menu_id"] for r in streams.streamed_daily_menus(spark, out).collect())
+    cited = sorted(int(m) for r in streams.streamed_weekly_menus(spark, out).collect() for m in r["menu_ids"].split(","))
+    assert daily == cited == list(range(100, 135))
