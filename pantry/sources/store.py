@@ -6,7 +6,7 @@ share one small interface:
 - ``FolderStore`` keeps each table as Parquet under one root folder (shared
   storage on a cluster). An append is one Spark write job.
 - ``JdbcStore`` appends over JDBC, as a relational database receives the
-  tables. Large reads are split across tasks by ``menu_id``.
+  tables. It reads the daily menus back, split across tasks by ``menu_id``.
 
 A store can be given base tables: rows already stored before this store was
 opened (for example the daily menus of earlier runs). Reading a table returns
@@ -15,6 +15,8 @@ its base rows followed by everything appended since.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pantry.session import path_exists
@@ -98,48 +100,32 @@ class JdbcStore:
         return self.spark.read.format("jdbc").options(**self.options).option("url", self.url)
 
     def read(self, name: str) -> DataFrame:
-        try:
-            bounds = (
-                self._reader()
-                .option("query", f'SELECT MIN("menu_id") AS lo, MAX("menu_id") AS hi FROM {name}')
-                .load()
-                .collect()
-            )
-        except Exception as exc:
-            if _looks_missing(exc):
-                raise TableMissing(name) from exc
-            bounds = None
         reader = self._reader().option("dbtable", name)
-        if bounds and bounds[0]["lo"] is not None and bounds[0]["hi"] is not None:
-            reader = (
-                reader.option("partitionColumn", "menu_id")
-                .option("lowerBound", str(bounds[0]["lo"]))
-                .option("upperBound", str(int(bounds[0]["hi"]) + 1))
-                .option("numPartitions", str(self.read_partitions))
-            )
         try:
+            low, high = self._reader().option("query", id_range_sql(name)).load().first()
+            if low is not None:
+                reader = (
+                    reader.option("partitionColumn", "menu_id")
+                    .option("lowerBound", str(low))
+                    .option("upperBound", str(int(high) + 1))
+                    .option("numPartitions", str(self.read_partitions))
+                )
             return reader.load()
         except Exception as exc:
-            if _looks_missing(exc):
+            if is_missing_table(str(exc)):
                 raise TableMissing(name) from exc
             raise
 
-    def max_value(self, name: str, column: str):
-        """The table's largest value in ``column``, computed by the database."""
-        try:
-            row = (
-                self._reader()
-                .option("query", f'SELECT MAX("{column}") AS hi FROM {name}')
-                .load()
-                .collect()[0]
-            )
-        except Exception as exc:
-            if _looks_missing(exc):
-                raise TableMissing(name) from exc
-            raise
-        return row["hi"]
+
+def id_range_sql(table: str) -> str:
+    """SQL for the lowest and highest stored menu id; the plain name needs no quotes, which databases write differently."""
+    return f"SELECT MIN(menu_id) AS low, MAX(menu_id) AS high FROM {table}"
+
+
+# How MySQL, PostgreSQL and SQLite say that a table does not exist.
+_MISSING_TABLE = re.compile(r"Table '[^']+' doesn't exist|relation \"[^\"]+\" does not exist|no such table: ")
 
 
-def _looks_missing(exc: Exception) -> bool:
-    text = str(exc).lower()
-    return any(s in text for s in ("does not exist", "doesn't exist", "not found", "no such table", "unknown table"))
+def is_missing_table(message: str) -> bool:
+    """Whether a database's error says that the table was never made; any other failure must not restart the ids."""
+    return _MISSING_TABLE.search(message) is not None
