@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
@@ -31,12 +30,14 @@ DOCUMENT_CUT, SENTENCE_CUT, BROKEN_CUT = 0, 4, 32
 LONG_SENTENCE, BROKEN_STEP = 256, 32
 _STRETCH = 64
 _KNOWN_WORDS = 600_000
+#: New words are encoded this many at a time, with a control character as a word between them.
+_JOINED, _BETWEEN = 2000, "\x01"
 #: Characters of text that are encoded together: more find more words alike, fewer take less memory.
 _PORTION = 2_000_000
 
 
 class WordTokenizer:
-    """Token ids of texts under a tokenizer that never joins text across white space.
+    """Token ids of texts under a byte-level tokenizer that never joins text across white space.
 
     Every distinct word is encoded once and remembered. When the memory is full, further words
     are encoded anew in each batch; by then the frequent ones are known.
@@ -50,7 +51,22 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[i for token, i in vocabulary.items() if token.removesuffix("</w>")[-1:] in {".", "!", "?"}]] = True
-        self.known: dict[str, bytes] = {}
+        (self.mark,) = self.tokenizer.encode(_BETWEEN, add_special_tokens=False).ids
+        self.words = pa.array([], pa.large_string())
+        self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in one row, and how many each has."""
+        if not len(words):
+            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        if pc.any(pc.match_substring(words, _BETWEEN)).as_py():
+            alone = [e.ids for e in self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
+            return np.concatenate(alone).astype(np.uint32), np.fromiter(map(len, alone), np.int64, len(alone))
+        # One text of all words takes far less time than many texts of one word.
+        texts = [f" {_BETWEEN} ".join(words[k : k + _JOINED].to_pylist()) + f" {_BETWEEN}" for k in range(0, len(words), _JOINED)]
+        ids = np.concatenate([np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+        marks = np.flatnonzero(ids == self.mark)
+        return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
 
     def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text its ids with the end mark, and the places after its sentences."""
@@ -58,16 +74,16 @@ class WordTokenizer:
         # Lower case makes more words alike; the names of special tokens keep theirs.
         words = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(whole, "<|"), whole, pc.ascii_lower(whole)))
         coded = words.flatten().dictionary_encode()
-        codes, distinct = coded.indices.to_numpy(), coded.dictionary.to_pylist()
-        fresh = [word for word in distinct if word not in self.known]
-        encoded = self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
-        self.known.update((word, array("I", e.ids).tobytes()) for word, e in zip(fresh, encoded, strict=True))
-        parts = [self.known[word] for word in distinct]
-        if len(self.known) > _KNOWN_WORDS:
-            for word in fresh:
-                del self.known[word]
+        found = pc.index_in(coded.dictionary, self.words)
+        fresh = coded.dictionary.filter(found.is_null())
+        place = found.fill_null(-1).to_numpy().astype(np.int64)
+        place[place < 0] = len(self.words) + np.arange(len(fresh))
+        fresh_ids, fresh_sizes = self._encode_words(fresh)
         # The ids of all words stand in one row, from which those of each word are copied in text order.
-        pool, sizes = np.frombuffer(b"".join(parts), np.uint32), np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+        pool, sizes = np.append(self.ids, fresh_ids), np.append(self.sizes, fresh_sizes)
+        if len(self.words) + len(fresh) <= _KNOWN_WORDS:
+            self.words, self.ids, self.sizes = pa.concat_arrays([self.words, fresh]), pool, sizes
+        codes = place[coded.indices.to_numpy()]
         upto = np.append(0, np.cumsum(sizes[codes]))
         ids = pool[np.repeat((np.cumsum(sizes) - sizes)[codes] - upto[:-1], sizes[codes]) + np.arange(upto[-1])]
         bounds = upto[words.offsets.to_numpy()]
