@@ -30,8 +30,12 @@ DOCUMENT_CUT, SENTENCE_CUT, BROKEN_CUT = 0, 4, 32
 LONG_SENTENCE, BROKEN_STEP = 256, 32
 _STRETCH = 64
 _KNOWN_WORDS = 600_000
-#: New words are encoded this many at a time, with a control character as a word between them.
+#: New words are encoded this many at a time, with a control character between them where words may have inner breaks.
 _JOINED, _BETWEEN = 2000, "\x01"
+#: The tokenizer never joins a letter to a mark after it, so a space between them changes nothing.
+#: Apostrophes (as in "it's") stay, and so do letters that Unicode might still take apart.
+_LETTERS = "a-zà-öø-ÿ"
+_LETTER_AND_MARK = rf"([{_LETTERS}])([!-&(-/:-@\[-`{{-~])"
 #: Characters of text that are encoded together: more find more words alike, fewer take less memory.
 _PORTION = 2_000_000
 
@@ -51,38 +55,50 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[i for token, i in vocabulary.items() if token.removesuffix("</w>")[-1:] in {".", "!", "?"}]] = True
+        self.ends_word = np.zeros(len(self.closes), bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         (self.mark,) = self.tokenizer.encode(_BETWEEN, add_special_tokens=False).ids
         self.words = pa.array([], pa.large_string())
         self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
+    def _encode_letters(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words of letters alone in one row, and how many each has: only their last token ends a word."""
+        ids = self._encode_joined(words, " ")
+        return ids, np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
+
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words in one row, and how many each has."""
-        if not len(words):
-            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        """The same for any words."""
         if pc.any(pc.match_substring(words, _BETWEEN)).as_py():
             alone = [e.ids for e in self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
             return np.concatenate(alone).astype(np.uint32), np.fromiter(map(len, alone), np.int64, len(alone))
-        # One text of all words takes far less time than many texts of one word.
-        texts = [f" {_BETWEEN} ".join(words[k : k + _JOINED].to_pylist()) + f" {_BETWEEN}" for k in range(0, len(words), _JOINED)]
-        ids = np.concatenate([np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+        ids = self._encode_joined(words, f" {_BETWEEN} ")
         marks = np.flatnonzero(ids == self.mark)
         return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
 
+    def _encode_joined(self, words: pa.Array, between: str) -> np.ndarray:
+        """One text of many words takes far less time than many texts of one word."""
+        texts = [between.join(words[k : k + _JOINED].to_pylist()) + between for k in range(0, len(words), _JOINED)]
+        return np.concatenate([np.zeros(0, np.uint32), *(np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))])
+
     def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text its ids with the end mark, and the places after its sentences."""
         whole = pa.array(texts, pa.large_string())
         # Lower case makes more words alike; the names of special tokens keep theirs.
-        words = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(whole, "<|"), whole, pc.ascii_lower(whole)))
+        apart = pc.replace_substring_regex(pc.ascii_lower(whole), _LETTER_AND_MARK, r"\1 \2")
+        words = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(whole, "<|"), whole, apart))
         coded = words.flatten().dictionary_encode()
         found = pc.index_in(coded.dictionary, self.words)
         fresh = coded.dictionary.filter(found.is_null())
+        letters = pc.match_substring_regex(fresh, f"^[{_LETTERS}]+$")
+        order = np.argsort(~letters.to_numpy(zero_copy_only=False), kind="stable")
         place = found.fill_null(-1).to_numpy().astype(np.int64)
-        place[place < 0] = len(self.words) + np.arange(len(fresh))
-        fresh_ids, fresh_sizes = self._encode_words(fresh)
+        place[place < 0] = len(self.words) + np.argsort(order)
+        coded_fresh = self._encode_letters(fresh.filter(letters)), self._encode_words(fresh.filter(pc.invert(letters)))
+        fresh_ids, fresh_sizes = map(np.concatenate, zip(*coded_fresh, strict=True))
         # The ids of all words stand in one row, from which those of each word are copied in text order.
         pool, sizes = np.append(self.ids, fresh_ids), np.append(self.sizes, fresh_sizes)
         if len(self.words) + len(fresh) <= _KNOWN_WORDS:
-            self.words, self.ids, self.sizes = pa.concat_arrays([self.words, fresh]), pool, sizes
+            self.words, self.ids, self.sizes = pa.concat_arrays([self.words, fresh.take(pa.array(order))]), pool, sizes
         codes = place[coded.indices.to_numpy()]
         upto = np.append(0, np.cumsum(sizes[codes]))
         ids = pool[np.repeat((np.cumsum(sizes) - sizes)[codes] - upto[:-1], sizes[codes]) + np.arange(upto[-1])]
