@@ -26,8 +26,7 @@ FILTER_BITS, FILTER_FEATURES, FEATURE_BITS = 2048, 160, 5
 #: Steps into which the entropy of a window, 0 to 6 bits, is cut.
 LEVELS = 240
 
-_STEP = np.zeros(WINDOW + 1)
-_STEP[1:] = np.diff([n * np.log2(n) if n else 0.0 for n in range(WINDOW + 1)])
+_LOG = np.log2(np.maximum(np.arange(WINDOW + 1), 1))
 _ODD = np.array([0x9E3779B97F4A7C15 * k * 2 + 1 & 0xFFFFFFFFFFFFFFFF for k in range(3, 11)], np.uint64)
 
 
@@ -48,8 +47,8 @@ class Windows(NamedTuple):
 def _measured(values: np.ndarray, starts: np.ndarray) -> Windows:
     hashes, levels = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     windows = np.lib.stride_tricks.sliding_window_view(values, WINDOW)
-    for k in range(0, len(starts), 4096):
-        part = windows[starts[k : k + 4096]]
+    for k in range(0, len(starts), 512):
+        part = windows[starts[k : k + 512]]
         hashes.append(_mix((_mix(part.view("<u8")) * _ODD).sum(axis=1, dtype=np.uint64)))
         levels.append(_entropy_level(part))
     return Windows(starts, np.concatenate(hashes), np.concatenate(levels))
@@ -88,18 +87,10 @@ def _chosen_of_joined(data: bytes, cut: int, first: Windows, second: Windows) ->
 
 
 def _entropy_level(windows: np.ndarray) -> np.ndarray:
-    """Shannon entropy of each row, in steps: sorted, a byte's n-th occurrence adds n log n - (n-1) log (n-1)."""
-    ordered = np.sort(windows, axis=1).ravel()
-    begins = np.empty(len(ordered), bool)
-    begins[0], begins[1:] = True, ordered[1:] != ordered[:-1]
-    begins[::WINDOW] = True
-    places = np.flatnonzero(begins)
-    lengths = np.diff(np.append(places, len(ordered)))
-    repeated = np.bincount(places // WINDOW, _TOTAL[lengths], len(windows))
-    return np.round((np.log2(WINDOW) - repeated / WINDOW) * LEVELS / np.log2(WINDOW)).astype(np.int64)
-
-
-_TOTAL = np.cumsum(_STEP)
+    """Shannon entropy of each row, in steps: a byte that fills n of the N places there carries log N - log n."""
+    places = windows + (np.arange(len(windows)) << 8)[:, None]
+    repeats = np.bincount(places.ravel(), minlength=len(windows) << 8)[places]
+    return np.round((np.log2(WINDOW) - _LOG[repeats].mean(axis=1)) * LEVELS / np.log2(WINDOW)).astype(np.int64)
 
 
 def digest(data: bytes, chosen: Windows, rarity: np.ndarray) -> bytes:
@@ -108,8 +99,10 @@ def digest(data: bytes, chosen: Windows, rarity: np.ndarray) -> bytes:
     if not len(hashes):
         return b""
     rank = rarity[levels] + (hashes >> np.uint64(11)) * 2.0**-53
-    padded = np.pad(rank, REACH, constant_values=np.inf)
-    least = np.lib.stride_tricks.sliding_window_view(padded, 2 * REACH + 1).min(axis=1)
+    least = rank.copy()
+    for k in range(1, REACH + 1):
+        np.minimum(least[k:], rank[:-k], out=least[k:])
+        np.minimum(least[:-k], rank[k:], out=least[:-k])
     chosen = hashes[rank == least]
     _, first = np.unique(chosen, return_index=True)
     chosen = chosen[np.sort(first)]
