@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pantry.functions.random import uniform
 from pantry.operators import catalogue as cat_ops
-from pantry.operators import diets, history, menus, profiling, users, versions
+from pantry.operators import diets, estimates, history, menus, numbering, profiling, register, swaps, users, versions
 from pantry.plans import run as run_plan
 from pantry.schemas import (
     DAILY_TABLE,
@@ -135,6 +135,20 @@ def catalogue_upsert_by_code(spark: SparkSession, folder: str, cutoff: dt.dateti
     return _appended(spark, "products_by_code", merged)
 
 
+def stable_product_ids(spark: SparkSession, folder: str, cutoff: dt.datetime = CUTOFF) -> DataFrame:
+    """Load the rows before the cutoff, then all others; each load reads the register that the one before stored."""
+    export = tables.product_export(spark, folder)
+    before, _ = versions.split_at_cutoff(export, cutoff)
+    ids = spark.createDataFrame([], register.REGISTER_SCHEMA)
+    for load, delivered in enumerate([before, export], 1):
+        ids = numbering.stored(register.updated_register(ids, delivered, load), "product-register")
+    return ids
+
+
+def missing_nutriscore_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.missing_nutriscore_estimates(tables.product_export(spark, folder))
+
+
 def export_updates_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return versions.export_updates_by_month(tables.product_export(spark, folder))
 
@@ -178,6 +192,10 @@ def diet_pools(spark: SparkSession, folder: str) -> DataFrame:
     return diets.diet_pools(_catalogue(spark, folder), _thresholds(spark, folder))
 
 
+def diet_swaps(spark: SparkSession, folder: str) -> DataFrame:
+    return swaps.diet_swaps(_catalogue(spark, folder), _thresholds(spark, folder))
+
+
 def keto_products(spark: SparkSession, folder: str) -> DataFrame:
     return diets.keto_products(_catalogue(spark, folder), _thresholds(spark, folder))
 
