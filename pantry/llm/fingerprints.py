@@ -18,15 +18,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 64
-#: One window start in this many is looked at; which ones depends on the bytes there alone.
-STRIDE = 16
-#: Candidates on either side that a feature has to beat.
-REACH = 2
+#: Window starts on either side that a feature has to beat.
+REACH = 32
 FILTER_BITS, FILTER_FEATURES, FEATURE_BITS = 2048, 160, 5
 #: Steps into which the entropy of a window, 0 to 6 bits, is cut.
 LEVELS = 240
+#: Window starts measured at once, so that what they need stays in the processor's cache.
+_BLOCK = 4096
 
-_LOG = np.log2(np.maximum(np.arange(WINDOW + 1), 1))
+# A byte that fills n places of a window takes n log n from its entropy; in whole numbers, so that running sums are exact.
+_PLACES = np.arange(WINDOW + 1)
+_WEIGHT = np.round(_PLACES * np.log2(np.maximum(_PLACES, 1)) * 2**20).astype(np.int64)
+_GAIN = np.diff(_WEIGHT)
 _ODD = np.array([0x9E3779B97F4A7C15 * k * 2 + 1 & 0xFFFFFFFFFFFFFFFF for k in range(3, 11)], np.uint64)
 
 
@@ -37,73 +40,86 @@ def _mix(values: np.ndarray) -> np.ndarray:
 
 
 class Windows(NamedTuple):
-    """Where the windows of a text that are looked at start, their hashes and entropy levels."""
+    """The hashes and entropy levels of a text's windows, one for each place where a window can start."""
 
-    start: np.ndarray
     hash: np.ndarray
     level: np.ndarray
 
 
-def _measured(values: np.ndarray, starts: np.ndarray) -> Windows:
-    hashes, levels = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    windows = np.lib.stride_tricks.sliding_window_view(values, WINDOW)
-    for k in range(0, len(starts), 512):
-        part = windows[starts[k : k + 512]]
-        hashes.append(_mix((_mix(part.view("<u8")) * _ODD).sum(axis=1, dtype=np.uint64)))
-        levels.append(_entropy_level(part))
-    return Windows(starts, np.concatenate(hashes), np.concatenate(levels))
+def _hashes(values: np.ndarray) -> np.ndarray:
+    words = _mix(np.ndarray(len(values) - 7, "<u8", values, strides=(1,)).copy())
+    count = len(values) - WINDOW + 1
+    total = words[:count] * _ODD[0]
+    for k in range(1, WINDOW // 8):
+        total += words[8 * k : 8 * k + count] * _ODD[k]
+    return _mix(total)
 
 
-def _chosen(data: bytes) -> Windows:
-    """The windows that their first four bytes choose, in text order."""
-    values = np.frombuffer(data.ljust(WINDOW, b"\0"), np.uint8)
-    count = len(values) - WINDOW + 1 if len(data) >= WINDOW else 0
-    grams = np.empty(len(values), np.uint32)
-    for k in range(4):
-        four = np.frombuffer(values, "<u4", (len(values) - k) // 4, k)
-        grams[k : k + 4 * len(four) : 4] = four
-    starts = np.flatnonzero((grams[:count] * np.uint32(2654435761)) >> np.uint32(16) & np.uint32(STRIDE - 1) == 0)
-    return _measured(values, starts)
+def _levels(values: np.ndarray) -> np.ndarray:
+    """Shannon entropy of each window, in steps.
+
+    From one start to the next a byte leaves the window and another one enters it, so only how
+    often these two occur in the places between has to be counted.
+    """
+    moves = len(values) - WINDOW
+    weight = np.empty(moves + 1, np.int64)
+    weight[0] = _WEIGHT[np.bincount(values[:WINDOW])].sum()
+    if moves:
+        between = np.lib.stride_tricks.sliding_window_view(values[1:-1], moves)
+        left, entered = ((between == edge).view(np.uint8).sum(axis=0, dtype=np.uint8) for edge in (values[:moves], values[WINDOW:]))
+        weight[1:] = _GAIN[entered] - _GAIN[left]
+    return np.round((np.log2(WINDOW) - np.cumsum(weight) / (WINDOW << 20)) * LEVELS / np.log2(WINDOW)).astype(np.uint8)
+
+
+def _blocks(data: bytes) -> Iterator[np.ndarray]:
+    """The bytes of up to ``_BLOCK`` windows at a time; none if the text is shorter than a window."""
+    values = np.frombuffer(data, np.uint8)
+    for k in range(0, len(values) - WINDOW + 1, _BLOCK):
+        yield values[k : k + _BLOCK + WINDOW - 1]
+
+
+def _windows(data: bytes) -> Windows:
+    """All windows within a text, in text order."""
+    hashes, levels = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint8)]
+    for values in _blocks(data):
+        hashes.append(_hashes(values))
+        levels.append(_levels(values))
+    return Windows(np.concatenate(hashes), np.concatenate(levels))
 
 
-def _candidates(data: bytes, chosen: Windows) -> Windows:
-    """The chosen windows, or evenly spaced ones if a text that isn't empty has none."""
-    if len(chosen.start) or not data:
-        return chosen
-    values = np.frombuffer(data.ljust(WINDOW, b"\0"), np.uint8)
-    return _measured(values, np.arange(0, len(values) - WINDOW + 1, STRIDE))
+def _filled(data: bytes) -> bytes:
+    """The text, filled up to one window if it is shorter but not empty."""
+    return data and data.ljust(WINDOW, b"\0")
 
 
-def _chosen_of_joined(data: bytes, cut: int, first: Windows, second: Windows) -> Windows:
-    """The same as ``_chosen(data)``, where ``data`` is ``cut`` bytes of one text and then the beginning of another.
+def _windows_of_joined(data: bytes, cut: int, first: Windows, second: Windows) -> Windows:
+    """The same as ``_windows(data)``, where ``data`` is ``cut`` bytes of one text and then the beginning of another.
 
     Windows within either part are known from these texts, so only those across the cut are measured.
     """
-    begin = max(0, cut - WINDOW + 1)
-    across = _chosen(data[begin : cut + WINDOW - 1])
-    own, other = np.searchsorted(first.start, cut - WINDOW, "right"), np.searchsorted(second.start, len(data) - cut - WINDOW, "right")
-    starts = np.concatenate([first.start[:own], across.start + begin, second.start[:other] + cut])
-    return Windows(starts, *(np.concatenate([a[:own], b, c[:other]]) for a, b, c in zip(first[1:], across[1:], second[1:], strict=True)))
+    across = _windows(data[max(0, cut - WINDOW + 1) : cut + WINDOW - 1])
+    own, other = max(0, cut - WINDOW + 1), max(0, len(data) - cut - WINDOW + 1)
+    return Windows(*(np.concatenate([a[:own], b, c[:other]]) for a, b, c in zip(first, across, second, strict=True)))
 
 
-def _entropy_level(windows: np.ndarray) -> np.ndarray:
-    """Shannon entropy of each row, in steps: a byte that fills n of the N places there carries log N - log n."""
-    places = windows + (np.arange(len(windows)) << 8)[:, None]
-    repeats = np.bincount(places.ravel(), minlength=len(windows) << 8)[places]
-    return np.round((np.log2(WINDOW) - _LOG[repeats].mean(axis=1)) * LEVELS / np.log2(WINDOW)).astype(np.int64)
+def _least_around(rank: np.ndarray) -> np.ndarray:
+    """The least rank within ``REACH`` places of each one."""
+    least = np.pad(rank, REACH, constant_values=np.inf)
+    width = 1
+    while width < 2 * REACH + 1:
+        step = min(width, 2 * REACH + 1 - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    return least
 
 
-def digest(data: bytes, chosen: Windows, rarity: np.ndarray) -> bytes:
+def digest(data: bytes, windows: Windows, rarity: np.ndarray) -> bytes:
     """The chain of filters of a text, 256 bytes each; empty for an empty text."""
-    _, hashes, levels = _candidates(data, chosen)
-    if not len(hashes):
+    if not data:
         return b""
+    hashes, levels = windows if len(data) >= WINDOW else _windows(_filled(data))
     rank = rarity[levels] + (hashes >> np.uint64(11)) * 2.0**-53
-    least = rank.copy()
-    for k in range(1, REACH + 1):
-        np.minimum(least[k:], rank[:-k], out=least[k:])
-        np.minimum(least[:-k], rank[k:], out=least[:-k])
-    chosen = hashes[rank == least]
+    chosen = hashes[rank == _least_around(rank)]
     _, first = np.unique(chosen, return_index=True)
     chosen = chosen[np.sort(first)]
     bits = np.zeros((-(-len(chosen) // FILTER_FEATURES), FILTER_BITS), np.uint8)
@@ -138,8 +154,8 @@ def entropy_rarity(docs: DataFrame, text: str = "text") -> np.ndarray:
         totals = np.zeros(LEVELS + 1, np.int64)
         for batch in batches:
             for value in batch["text"]:
-                data = (value or "").encode()
-                totals += np.bincount(_candidates(data, _chosen(data)).level, minlength=LEVELS + 1)
+                for values in _blocks(_filled((value or "").encode())):
+                    totals += np.bincount(_levels(values), minlength=LEVELS + 1)
         yield pd.DataFrame({"level": np.arange(LEVELS + 1), "windows": totals})
 
     counted = docs.select(F.col(text).alias("text")).mapInPandas(count, "level int, windows long").groupBy("level").agg(F.sum("windows").alias("windows"))
@@ -197,11 +213,11 @@ def fingerprint_neighbours(docs: DataFrame, key: str = "doc_id", text: str = "te
                 if after and (held is None or held[0] != part):
                     continue  # this range's successor has been seen
                 data = value.encode()
-                windows = _chosen(data)
+                windows = _windows(data)
                 mark = digest(data, windows, rarity)
                 if held is not None and held[0] == part:
                     edited, cut = half_replaced(held[2], value)
-                    other = digest(edited, _chosen_of_joined(edited, cut, held[4], windows), rarity)
+                    other = digest(edited, _windows_of_joined(edited, cut, held[4], windows), rarity)
                     out.append((held[1], len(held[2]), hashlib.sha256(edited).hexdigest(), held[3].hex(), other.hex(), likeness(held[3], other), likeness(held[3], mark)))
                 held = None if after else (part, doc_id, value, mark, windows)
             if out:

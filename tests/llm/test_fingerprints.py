@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
+from collections import Counter
 
 from pantry.llm import fingerprints
 
@@ -52,9 +54,28 @@ def test_odd_rows(spark):
 def test_windows_of_joined_texts_are_reused_rightly():
     draw = random.Random(8)
     texts = ["", "a", "b" * 63, "c" * 64, "é" * 200, *(some_text(draw, n) for n in (3, 10, 12, 40, 300))]
-    chosen = [fingerprints._chosen(t.encode()) for t in texts]
-    for text, own in zip(texts, chosen, strict=True):
-        for following, other in zip(texts, chosen, strict=True):
+    windows = [fingerprints._windows(t.encode()) for t in texts]
+    for text, own in zip(texts, windows, strict=True):
+        for following, other in zip(texts, windows, strict=True):
             data, cut = fingerprints.half_replaced(text, following)
-            joined = fingerprints._chosen_of_joined(data, cut, own, other)
-            assert [part.tolist() for part in joined] == [part.tolist() for part in fingerprints._chosen(data)]
+            joined = fingerprints._windows_of_joined(data, cut, own, other)
+            assert [part.tolist() for part in joined] == [part.tolist() for part in fingerprints._windows(data)]
+
+
+def test_every_window_is_measured():
+    draw = random.Random(9)
+    for data in (b"a" * 64, bytes(range(256)), some_text(draw, 900).encode()):
+        found = fingerprints._windows(data)
+        parts = [data[k : k + 64] for k in range(len(data) - 63)]
+        entropy = [sum(-n / 64 * math.log2(n / 64) for n in Counter(part).values()) for part in parts]
+        assert len(found.hash) == len(found.level) == len(parts)
+        assert max(abs(level / 40 - e) for level, e in zip(found.level.tolist(), entropy, strict=True)) < 0.0126
+        assert len(set(found.hash.tolist())) == len(set(parts))
+
+
+def test_short_texts_show_what_they_share(spark):
+    draw = random.Random(10)
+    texts = [some_text(draw, 100)[:300] for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    unseen = sum(r["near_edited"] == 0 for r in fingerprints.fingerprint_neighbours(docs).collect())
+    assert unseen <= 10
