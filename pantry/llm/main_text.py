@@ -1,7 +1,8 @@
 """The main text of web pages by the distribution of text over lines.
 
 Markup is stripped so that every block of text becomes a line, and parts that never hold an
-article (menus, scripts, forms, adverts and the like) become empty lines. Text lengths are summed over a
+article (menus, scripts, forms, adverts and the like) become empty lines. A form or a marked element
+around the article itself is no such part; only what is marked inside it goes. Text lengths are summed over a
 sliding window of lines: the sum surges where a stretch of text begins and dives to nothing where
 it ends. What lies between is kept if its highest sum comes near that of the densest stretch.
 """
@@ -10,7 +11,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -31,43 +34,102 @@ _MARKS = set(
     "disqus footer gdpr menu modal nav navbar navigation newsletter notice notices popup promo promotion related search share sharing "
     "sidebar social sponsor sponsored subscribe".split()
 )
+# Readers' comments can be longer than the article, so a part marked as such is the article only if it has nearly all text.
+_REPLIES = {"comment", "comments", "disqus"}
+_MOST, _NEARLY_ALL = 0.5, 0.9
 _TAG = re.compile(r"<(?:!--|(/?)([A-Za-z][^\s/>]*+)|[!?/])")
 _ATTRIBUTES = re.compile(r"""(?:[^"'>]|"[^"]*"|'[^']*')*+(?=>)""")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 
-def _marked(attributes: str) -> bool:
+class _Part:
+    """An element that may have to be stripped: a menu, a form, an advert and the like."""
+
+    def __init__(self, name: str, around: _Part | None, share: float | None, article: int) -> None:
+        self.name, self.around = name, around
+        self.share = share  # of the page's text, beyond which the part is the article; None if it never is
+        self.article = article  # open article elements where the part begins
+        self.depth = 1
+        self.size = 0
+        self.kept = False
+        self.never: bool = share is None or (around is not None and around.never)
+        self.level: int = around.level + 1 if around else 1
+
+
+class _Line(NamedTuple):
+    """A block of text, or an empty text where a part begins."""
+
+    text: str
+    inside: bool
+    part: _Part | None
+
+
+def _marks(attributes: str) -> set[str]:
     named = " ".join(" ".join(found) for found in _NAMES.findall(attributes)).lower() if attributes else ""
-    return not _MARKS.isdisjoint(re.split(r"[^a-z0-9]+", named))
+    return _MARKS.intersection(re.split(r"[^a-z0-9]+", named))
+
+
+def _keep_wrappers(lines: list[_Line], parts: list[_Part]) -> None:
+    """Mark the parts as kept that stand around the page's article, or hold most of its text."""
+    total = 0
+    for line in lines:
+        if line.part is None:
+            total += len(line.text)
+        else:
+            line.part.size += len(line.text)
+    for part in reversed(parts):
+        if not part.never:
+            if part.around:
+                part.around.size += part.size
+            else:
+                total += part.size
+    # The page's article is the one within the fewest parts; others are teasers and the like.
+    articles = [line.part for line in lines if line.text and line.inside and not (line.part and line.part.never)]
+    least = min((part.level if part else 0 for part in articles), default=0)
+    for part in articles:
+        while part and part.level <= least and not part.kept:
+            part.kept = True
+            part = part.around
+    for part in parts:
+        if not part.never and (part.around is None or part.around.kept) and part.size > part.share * total:
+            part.kept = True
 
 
 def page_lines(page: str) -> list[str]:
     """The page's text, a line for each block, with ``WINDOW`` empty lines for each part that was stripped."""
-    lines: list[tuple[str, bool]] = []
+    lines: list[_Line] = []
+    parts: list[_Part] = []
+    inner: _Part | None = None
+    unclosed: dict[str, list[_Part]] = defaultdict(list)
     words: list[str] = []
     lower = page.lower()
     if len(lower) != len(page):  # a few letters grow in lower case, which would shift the places
         lower = re.sub("[A-Z]+", lambda m: m[0].lower(), page)
-    at = article = depth = 0
-    skipped = ""
+    at = article = 0
     quotes_pair = True
-    missing: set[str] = set()  # what was sought and doesn't follow any more, so that odd pages take no longer
+    nearest: dict[str, int] = {}  # where what was sought comes next, -1 if nowhere, so that odd pages take no longer
 
     def find(what: str, start: int) -> int:
-        place = -1 if what in missing else lower.find(what, start)
-        if place < 0:
-            missing.add(what)
-        return place
+        if 0 <= nearest.get(what, 0) < start or what not in nearest:
+            nearest[what] = lower.find(what, start)
+        return nearest[what]
 
     def end_line() -> None:
         text = " ".join("".join(words).split())
         words.clear()
         if text:
-            lines.append((text, article > 0))
+            lines.append(_Line(text, article > 0, inner))
+
+    def end_part(part: _Part) -> None:
+        nonlocal inner, article
+        end_line()
+        while inner is not part.around:
+            unclosed[inner.name].pop()
+            inner = inner.around
+        article = part.article
 
     while tag := _TAG.search(page, at):
-        if not skipped:
-            words.append(html.unescape(page[at : tag.start()]))
+        words.append(html.unescape(page[at : tag.start()]))
         at = tag.end()
         if tag[0] == "<!--":
             at = max(at, find("-->", at) + 3)
@@ -83,17 +145,18 @@ def page_lines(page: str) -> list[str]:
             attributes = whole[0] if whole else attributes
         at += len(attributes) + 1
         name, closing = (tag[2] or "").lower(), tag[1] == "/"
-        if skipped:
-            paragraph_over = skipped == "p" and name not in _INLINE and name not in _VOID
-            if not paragraph_over:
-                depth += (name == skipped) * (-1 if closing else 1)
-                if depth == 0:
-                    skipped = ""
-                continue
-            skipped = ""
         if name not in _INLINE:
             end_line()
-        if name in ("article", "main") and (closing or not _marked(attributes)):
+            if unclosed["p"] and name not in _VOID:
+                end_part(unclosed["p"][0])
+        if unclosed[name]:
+            part = unclosed[name][-1]
+            part.depth += -1 if closing else 1
+            if part.depth == 0:
+                end_part(part)
+                continue
+        marks = set() if closing else _marks(attributes)
+        if name in ("article", "main") and not marks:
             article = max(0, article + (-1 if closing else 1))
             continue
         if closing or not name or name in _VOID:
@@ -101,18 +164,24 @@ def page_lines(page: str) -> list[str]:
         if name in _RAW:
             end = find(f"</{name}", at)
             at = end if end >= 0 else at
-        elif name in _AROUND or (name == "header" and not article) or (name not in ("html", "body") and _marked(attributes)):
+        elif name in _AROUND or (name == "header" and not article) or (name not in ("html", "body") and marks):
             if name == "p" or find(f"</{name}", at) >= 0:
                 end_line()
-                skipped, depth = name, 1
-                if not article:
-                    lines += [("", False)] * WINDOW
-    if not skipped:
-        words.append(html.unescape(page[at:]))
+                share = None if name == "header" or name in _AROUND - {"form"} else _MOST if marks.isdisjoint(_REPLIES) else _NEARLY_ALL
+                if unclosed[name]:
+                    unclosed[name][-1].depth -= 1  # its end is counted for the new part
+                inner = _Part(name, inner, share, article)
+                parts.append(inner)
+                unclosed[name].append(inner)
+                lines.append(_Line("", article > 0, inner))
+                article += name == "main"
+    words.append(html.unescape(page[at:]))
     end_line()
-    if any(inside for _, inside in lines):  # the page says where its article is
-        return [line for text, inside in lines for line in ([text] if inside else [""] * WINDOW)]
-    return [text for text, _ in lines]
+    _keep_wrappers(lines, parts)
+    found = [line for line in lines if line.part is None or line.part.kept or (not line.text and (line.part.around is None or line.part.around.kept))]
+    if any(line.inside and line.text for line in found):  # the page says where its article is
+        return [text for line in found if line.text or not line.inside for text in ([line.text] if line.inside else [""] * WINDOW)]
+    return [text for line in found for text in ([line.text] if line.text else [] if line.part.kept else [""] * WINDOW)]
 
 
 def main_text(page: str | None) -> str:

@@ -36,9 +36,27 @@ def test_odd_pages(page, text):
     assert main_text.main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    "around",
+    [
+        '<div class="content-sidebar-wrap"><main>{}</main><div class="related"><article>Another story</article></div></div>',
+        '<div class="site-content no-sidebar"><article>{}</article></div>',
+        '<main class="no-sidebar">{}</main>',
+        '<form action="/"><div id="page">{}</div></form>',
+        '<form><div class="has-banner"><nav>Home</nav>{}<div class="ad">Buy now!</div></div></form>',
+        '<div>{}</div><div class="comments"><p>' + "A reader has much to say about this. " * 5 + "</p></div>",
+    ],
+)
+def test_wrappers_of_the_article_stay(around):
+    inside = '<h1>Bread</h1><p>A paragraph that is long enough to be text.</p><div class="share"><div>Share</div> this</div><p>It ends here, after a few more words.</p>'
+    page = f"<body><nav>Home</nav>{around.format(inside)}<footer>Imprint</footer></body>"
+    assert main_text.main_text(page) == "Bread A paragraph that is long enough to be text. It ends here, after a few more words."
+
+
 def test_broken_markup_takes_no_longer():
     for part in ("<", "<a ", "<!--", "<div class='ad'>", "<script>", "<p \"'"):
         main_text.main_text(part * 50_000)
+    main_text.main_text("<div class='ad'>" * 50_000 + "<article>text" + "</div>" * 50_000)
 
 
 def test_rows_and_columns_stay(spark):
