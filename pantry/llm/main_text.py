@@ -4,7 +4,9 @@ Markup is stripped so that every block of text becomes a line, and parts that ne
 article (menus, scripts, forms, adverts and the like) become empty lines. A form or a marked element
 around the article itself is no such part; only what is marked inside it goes. Text lengths are summed over a
 sliding window of lines: the sum surges where a stretch of text begins and dives to nothing where
-it ends. What lies between is kept if its highest sum comes near that of the densest stretch.
+it ends. What lies between is kept if its highest sum comes near that of the densest stretch, and so is
+all that stands between two such stretches. An advert among the paragraphs of one container ends no
+stretch, and text in an article element is always kept.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ _RAW = {"script", "style", "title", "textarea", "noscript", "template", "svg", "
 # Elements around the article: menus, sidebars, forms and page ends.
 _AROUND = {"nav", "aside", "footer", "form", "button", "dialog", "menu"}
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+# Elements that hold the blocks of a page together.
+_CONTAINERS = {"div", "section", "td"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Words in class, id or role that mark adverts, notices, menus, reader comments and the like.
 _MARKS = set(
@@ -45,10 +49,10 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 class _Part:
     """An element that may have to be stripped: a menu, a form, an advert and the like."""
 
-    def __init__(self, name: str, around: _Part | None, share: float | None, article: int) -> None:
+    def __init__(self, name: str, around: _Part | None, share: float | None, article: int, open_containers: int) -> None:
         self.name, self.around = name, around
         self.share = share  # of the page's text, beyond which the part is the article; None if it never is
-        self.article = article  # open article elements where the part begins
+        self.article, self.open_containers = article, open_containers  # how many are open where the part begins
         self.depth = 1
         self.size = 0
         self.kept = False
@@ -62,6 +66,7 @@ class _Line(NamedTuple):
     text: str
     inside: bool
     part: _Part | None
+    container: int
 
 
 def _marks(attributes: str) -> set[str]:
@@ -95,8 +100,37 @@ def _keep_wrappers(lines: list[_Line], parts: list[_Part]) -> None:
             part.kept = True
 
 
+def _with_gaps(lines: list[_Line], outer: list[int]) -> list[str]:
+    """The texts, with ``WINDOW`` empty lines for each stripped part that doesn't stand among blocks of its own container."""
+    held = [0] * len(outer)
+    for line in lines:
+        held[line.container] += line.text != ""
+    for k in range(len(outer) - 1, 0, -1):
+        held[outer[k]] += held[k]
+
+    def home(line: _Line) -> int:
+        place = line.container
+        while place and held[place] == 1:  # a container with a single block is a paragraph of the one around it
+            place = outer[place]
+        return place
+
+    found: list[str] = []
+    before = -1
+    gaps: list[int] = []
+    for line in lines:
+        if line.text:
+            here = home(line)
+            found += [""] * (WINDOW * sum(not before == gap == here for gap in gaps))
+            found.append(line.text)
+            before = here
+            gaps.clear()
+        elif not line.part.kept:
+            gaps.append(line.container)
+    return found
+
+
 def page_lines(page: str) -> list[str]:
-    """The page's text, a line for each block, with ``WINDOW`` empty lines for each part that was stripped."""
+    """The page's text, a line for each block, with ``WINDOW`` empty lines where a stripped part divides it."""
     lines: list[_Line] = []
     parts: list[_Part] = []
     inner: _Part | None = None
@@ -105,6 +139,7 @@ def page_lines(page: str) -> list[str]:
     lower = page.lower()
     if len(lower) != len(page):  # a few letters grow in lower case, which would shift the places
         lower = re.sub("[A-Z]+", lambda m: m[0].lower(), page)
+    outer, containers = [0], [0]  # the container around each one, and those that are open
     at = article = 0
     quotes_pair = True
     nearest: dict[str, int] = {}  # where what was sought comes next, -1 if nowhere, so that odd pages take no longer
@@ -118,7 +153,7 @@ def page_lines(page: str) -> list[str]:
         text = " ".join("".join(words).split())
         words.clear()
         if text:
-            lines.append(_Line(text, article > 0, inner))
+            lines.append(_Line(text, article > 0, inner, containers[-1]))
 
     def end_part(part: _Part) -> None:
         nonlocal inner, article
@@ -127,6 +162,7 @@ def page_lines(page: str) -> list[str]:
             unclosed[inner.name].pop()
             inner = inner.around
         article = part.article
+        del containers[part.open_containers :]
 
     while tag := _TAG.search(page, at):
         words.append(html.unescape(page[at : tag.start()]))
@@ -156,6 +192,8 @@ def page_lines(page: str) -> list[str]:
                 end_part(part)
                 continue
         marks = set() if closing else _marks(attributes)
+        if name in _CONTAINERS and closing and len(containers) > 1:
+            containers.pop()
         if name in ("article", "main") and not marks:
             article = max(0, article + (-1 if closing else 1))
             continue
@@ -170,18 +208,20 @@ def page_lines(page: str) -> list[str]:
                 share = None if name == "header" or name in _AROUND - {"form"} else _MOST if marks.isdisjoint(_REPLIES) else _NEARLY_ALL
                 if unclosed[name]:
                     unclosed[name][-1].depth -= 1  # its end is counted for the new part
-                inner = _Part(name, inner, share, article)
+                inner = _Part(name, inner, share, article, len(containers))
                 parts.append(inner)
                 unclosed[name].append(inner)
-                lines.append(_Line("", article > 0, inner))
+                lines.append(_Line("", article > 0, inner, containers[-1]))
                 article += name == "main"
+        if name in _CONTAINERS:
+            outer.append(containers[-1])
+            containers.append(len(outer) - 1)
     words.append(html.unescape(page[at:]))
     end_line()
     _keep_wrappers(lines, parts)
     found = [line for line in lines if line.part is None or line.part.kept or (not line.text and (line.part.around is None or line.part.around.kept))]
-    if any(line.inside and line.text for line in found):  # the page says where its article is
-        return [text for line in found if line.text or not line.inside for text in ([line.text] if line.inside else [""] * WINDOW)]
-    return [text for line in found for text in ([line.text] if line.text else [] if line.part.kept else [""] * WINDOW)]
+    article_lines = [line.text for line in found if line.text and line.inside]
+    return article_lines or _with_gaps(found, outer)  # many pages say where their article is
 
 
 def main_text(page: str | None) -> str:
@@ -202,7 +242,8 @@ def main_text(page: str | None) -> str:
             text.append(line)
         before = now
     least = DENSITY * max((peak for peak, _ in stretches), default=0)
-    return " ".join(line for peak, text in stretches if peak >= least for line in text if line)
+    dense = [k for k, (peak, _) in enumerate(stretches) if peak >= least]
+    return " ".join(line for _, text in stretches[dense[0] : dense[-1] + 1] for line in text if line) if dense else ""
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", out: str = "text") -> DataFrame:

@@ -53,6 +53,24 @@ def test_wrappers_of_the_article_stay(around):
     assert main_text.main_text(page) == "Bread A paragraph that is long enough to be text. It ends here, after a few more words."
 
 
+LONG = "A paragraph of the article that goes on for quite some time. " * 4
+AD = '<div class="ad"><div>Buy now!</div></div>'
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        (f"<div><p>{LONG}</p>{AD}<p>Notes</p>{AD}<p>The end.</p></div>", f"{LONG}Notes The end."),
+        (f"<div><div>{LONG}</div>{AD}<div>The end.</div></div>", f"{LONG}The end."),
+        (f"<div><p>{LONG}</p></div><nav>Home</nav><h2>Part two</h2><nav>Home</nav><div><p>{LONG}</p></div>", f"{LONG}Part two {LONG}".strip()),
+        (f"<article><p>{LONG}</p></article><p>Site news</p><article>Correction.</article>", f"{LONG}Correction."),
+        (f"<div><p>{LONG}</p><p>The end.</p></div>{AD}<div>All rights reserved</div>", f"{LONG}The end."),
+    ],
+)
+def test_short_blocks_of_the_article_stay(page, text):
+    assert main_text.main_text(f"<body>{page}</body>") == text
+
+
 def test_broken_markup_takes_no_longer():
     for part in ("<", "<a ", "<!--", "<div class='ad'>", "<script>", "<p \"'"):
         main_text.main_text(part * 50_000)
