@@ -18,11 +18,13 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pantry.operators.numbering import materialize
+from pantry.operators.numbering import materialize, stored
 from pantry.session import fresh_folder
 
 MIN_WORDS = 50
 _WORD = r"[^ \t-\r]+"
+#: Rows that repeat a key number their lines this far apart, so that no run goes from one to the next.
+_APART = 1 << 32
 
 
 def _numbered_lines(text: Column) -> Column:
@@ -39,14 +41,29 @@ def _ranked(pairs: DataFrame) -> DataFrame:
     return ordered.withColumn("rank", F.monotonically_increasing_id())
 
 
-def repeated_runs(docs: DataFrame, key: str, text: str, min_words: int = MIN_WORDS) -> DataFrame:
+def _told_apart(docs: DataFrame, key: str, text: str, nth: str) -> DataFrame:
+    """``docs`` with a column ``nth``: the place of each row among those with the same key, from 0."""
+    filled = docs.where(F.col(key).isNotNull())
+    if filled.groupBy(F.col(key).alias("doc")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").isEmpty():
+        return docs.withColumn(nth, F.lit(0).cast("long"))
+    rows = materialize(docs.withColumn(nth, F.monotonically_increasing_id()))
+    same = rows.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.xxhash64(text).alias("hash"), F.col(nth).alias("row"))
+    place = F.row_number().over(Window.partitionBy("doc").orderBy("hash", "row")) - 1
+    later = stored(same.select("row", place.cast("long").alias("place")).where("place > 0"), "places")
+    joined = rows.join(later, rows[nth] == later["row"], "left")
+    return joined.select(*[rows[c] for c in docs.columns], F.coalesce(later["place"], F.lit(0)).alias(nth))
+
+
+def repeated_runs(docs: DataFrame, key: str, text: str, min_words: int = MIN_WORDS, *, nth: str) -> DataFrame:
     """Runs of lines with at least ``min_words`` words that occur earlier: key, seq (first line), size (lines).
 
-    ``seq`` counts a document's lines that hold words, from 0. Earlier means a smaller key, or the
+    ``seq`` counts a document's lines that hold words, from ``_APART`` times ``nth``, the place of the row
+    among those with the same key. Earlier means a smaller key, an earlier row with that key, or the
     same document further up.
     """
     spark = docs.sparkSession
-    lines = docs.select(F.col(key).alias("doc"), F.posexplode(_numbered_lines(F.col(text))).alias("seq", "x"))
+    lines = docs.select(F.col(key).alias("doc"), F.col(nth).alias("nth"), F.posexplode(_numbered_lines(F.col(text))).alias("at", "x"))
+    lines = lines.withColumn("seq", F.col("nth") * _APART + F.col("at"))
     line = F.col("x.line")
     words = F.least(F.regexp_count(line, F.lit(_WORD)), F.lit(min_words)).cast("int")
     # Two hashes make 128 bits, enough to tell any number of lines apart.
@@ -105,13 +122,19 @@ def remove_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text
     A passage is a run of whole lines; blank lines neither count nor break it. The copy in the
     document with the smallest key stays, within a document the first. All rows and columns are kept,
     so a text can become empty; ``removed`` names a column for the number of lines taken away. Null
-    texts and rows with a null key stay as they are. Rows that repeat a key are treated as one document.
+    texts and rows with a null key stay as they are. Rows that repeat a key are documents of their own,
+    one after the other.
     """
+    columns, nth = docs.columns, "_nth"
+    while nth in map(str.lower, columns):
+        nth += "_"
+    docs = _told_apart(docs, key, text, nth)
     named = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull())
-    single = named.select(F.col(key).alias("_doc"), F.col(text).alias("_text"))
-    runs = repeated_runs(single, "_doc", "_text", min_words)
-    gone = runs.select("_doc", F.explode(F.sequence("seq", F.col("seq") + F.col("size") - 1)).alias("seq")).groupBy("_doc").agg(F.collect_set("seq").alias("_gone"))
-    joined = docs.join(gone, docs[key] == gone["_doc"], "left")
+    single = named.select(F.col(key).alias("_doc"), F.col(text).alias("_text"), F.col(nth).alias("_row"))
+    runs = repeated_runs(single, "_doc", "_text", min_words, nth="_row")
+    gone = runs.select("_doc", F.explode(F.sequence("seq", F.col("seq") + F.col("size") - 1)).alias("seq"))
+    gone = gone.groupBy("_doc", F.shiftright("seq", 32).alias("_row")).agg(F.collect_set((F.col("seq") % _APART).cast("int")).alias("_gone"))
+    joined = docs.join(gone, (docs[key] == gone["_doc"]) & (docs[nth] == gone["_row"]), "left")
     own = gone["_gone"]
     lines = F.split(F.col(text), "\n")
     places = F.transform(_numbered_lines(F.col(text)), lambda x: x["place"])
@@ -119,5 +142,5 @@ def remove_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), lost)
     kept = F.array_join(F.transform(left, lambda place: F.get(lines, place)), "\n")
     count = F.when(own.isNull(), 0).otherwise(F.size(own)).cast("long")
-    columns = [F.when(own.isNull(), F.col(text)).otherwise(kept).alias(c) if c == text else docs[c] for c in docs.columns]
-    return joined.select(*columns, *([count.alias(removed)] if removed else []))
+    found = [F.when(own.isNull(), F.col(text)).otherwise(kept).alias(c) if c == text else docs[c] for c in columns]
+    return joined.select(*found, *([count.alias(removed)] if removed else []))

@@ -46,3 +46,13 @@ def test_odd_rows_and_columns(spark):
     spaces = "\n".join([" "] * 7)
     assert found == {3: ("end", 8), 1: (rows[1][1], 0), None: (passage, 0), 4: (None, 0), 5: ("", 0), 6: (spaces, 8)}
     assert line_runs.remove_repeated_runs(docs.limit(0)).count() == 0
+
+
+def test_rows_that_repeat_a_key_are_documents_of_their_own(spark):
+    passage, other = ("\n".join(f"{word} {k}" for k in range(30)) for word in ("shared", "unique"))
+    rows = [(1, passage), (2, passage + "\nend"), (2, passage + "\nend"), (3, other), (3, passage), (3, "short"), (3, "short"), (None, passage), (None, passage)]
+    docs = spark.createDataFrame([(*r, k) for k, r in enumerate(rows)], "doc_id long, text string, _nth int").repartition(3)
+    got = line_runs.remove_repeated_runs(docs, removed="lost")
+    assert got.columns == [*docs.columns, "lost"]
+    found = sorted(((r["doc_id"] or 0, r["text"], r["lost"]) for r in got.collect()))
+    assert found == [(0, passage, 0), (0, passage, 0), (1, passage, 0), (2, "", 31), (2, "end", 30), (3, "", 30), (3, "short", 0), (3, "short", 0), (3, other, 0)]
