@@ -1,9 +1,9 @@
 """Personal data in texts: fixed formats, and identifiers learnt from the company they keep.
 
 E-mail addresses, IP addresses, card numbers and phone numbers have fixed formats. They are also
-the seeds of a bootstrap: the words around them become patterns, every token with digits is an
-instance, and both are scored on the graph that links them. A pattern is as good as the share of
-known identifiers among its instances, and an instance is as good as its patterns together. Tokens
+the seeds of a bootstrap: the words around them become patterns, tokens with three digits or more and
+numbers written in groups are instances, and both are scored on the graph that links them. A pattern is as good as the share of
+known identifiers among its instances, and an instance is as good as its patterns together. Those
 that only good patterns surround are reported as kind ``other``, and count as known from then on.
 """
 
@@ -13,7 +13,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pantry.operators.numbering import materialize
@@ -78,22 +78,40 @@ def _patterns(text: str, start: int, end: int) -> list[str]:
     return found + ([f"{left[-1]} * {right[0]}"] if left and right else [])
 
 
+def _candidates(text: str) -> Iterator[tuple[int, int]]:
+    """Tokens and groups of them, such as 030 123 45 67, that have 6 to 64 characters and 3 digits or more."""
+
+    def long_enough(group: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+        whole = [(group[0][0], group[-1][1])] if len(group) > 1 else []
+        for a, b in whole + group:
+            if 6 <= b - a <= 64 and len(_DIGIT.findall(text, a, b)) >= 3:
+                yield a, b
+
+    group: list[tuple[int, int]] = []
+    for match in _TOKEN.finditer(text):
+        if not _DIGIT.search(match[0]):
+            continue
+        start = match.start()
+        if group and text[group[-1][1] : start] != " ":
+            yield from long_enough(group)
+            group = []
+        group.append((start, start + len(match[0].rstrip(".#$%&*"))))
+    if group:
+        yield from long_enough(group)
+
+
 def _instances(text: str, spans: list[tuple[str, int, int]]) -> list[tuple]:
-    """Seeds, and all other tokens that could be identifiers: 6 to 64 characters with 3 digits or more."""
+    """Seeds, and all else that could be an identifier."""
     if not _DIGIT.search(text):
         return [(a, b, text[a:b], True, _patterns(text, a, b)) for _, a, b in spans]
     taken = sorted((a, b) for _, a, b in spans)
     found = [(a, b, text[a:b], True, _patterns(text, a, b)) for a, b in taken]
     at = 0
-    for match in _TOKEN.finditer(text):
-        token = match[0].rstrip(".#$%&*")
-        if not 6 <= len(token) <= 64 or len(_DIGIT.findall(token)) < 3:
-            continue
-        start, end = match.start(), match.start() + len(token)
+    for start, end in _candidates(text):
         while at < len(taken) and taken[at][1] <= start:
             at += 1
         if all(b <= start or a >= end for a, b in taken[at : at + 4]):
-            found.append((start, end, token, False, _patterns(text, start, end)))
+            found.append((start, end, text[start:end], False, _patterns(text, start, end)))
     return found
 
 
@@ -131,7 +149,10 @@ def find_personal_data(
     found = materialize(rows.mapInPandas(search, _ROW.format(id=rows.schema["doc_id"].dataType.simpleString())))
     seen = found.select("row", F.explode("seen").alias("s")).select("row", "s.*")
     learnt = _learn(seen, rounds, min_support, min_confidence)
-    extra = seen.where("not seed").join(learnt, "item").select("row", F.struct("start", "end").alias("span"))
+    extra = seen.where("not seed").join(learnt, "item")
+    so_far = Window.partitionBy("row").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    extra = extra.withColumn("upto", F.max("end").over(so_far)).where("upto is null or upto < end")  # not the parts of a learnt group
+    extra = extra.select("row", F.struct("start", "end").alias("span"))
     extra = extra.groupBy("row").agg(F.sort_array(F.collect_list("span")).alias("extra"))
     write = F.transform("extra", lambda s: F.concat_ws(":", F.lit("other"), s["start"], s["end"]))
     counts = [F.col("counts")[i].cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS)]

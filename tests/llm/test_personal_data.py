@@ -57,3 +57,11 @@ def test_identifiers_are_learnt_from_their_context(spark):
     assert [spans[k] for k in (101, 102, 103)] == ["", "", ""] and spans[None] == "email:8:23"
     assert {r["doc_id"]: r["n_phone"] for r in found}[5] == 1
     assert personal_data.find_personal_data(frame.limit(0)).count() == 0
+
+
+def test_identifiers_in_groups_are_learnt_whole(spark):
+    docs = [(k, f"Please call me at +49 30 55500{k:03d} tomorrow morning.") for k in range(40)]
+    groups = ["030 123 45 67", "0171 2345678", "DE00 3704 0044 0532 0130 00"]
+    docs += [(100 + k, f"Please call me at {group} tomorrow morning.") for k, group in enumerate(groups)]
+    found = personal_data.find_personal_data(spark.createDataFrame(docs, "doc_id long, text string")).where("doc_id >= 100").collect()
+    assert {r["doc_id"]: r["spans"] for r in found} == {100 + k: f"other:18:{18 + len(group)}" for k, group in enumerate(groups)}
