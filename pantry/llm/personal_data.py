@@ -120,7 +120,6 @@ def find_personal_data(
     key: str = "doc_id",
     text: str = "text",
     *,
-    rounds: int = 3,
     min_support: float = 3.0,
     min_confidence: float = 0.8,
 ) -> DataFrame:
@@ -148,7 +147,7 @@ def find_personal_data(
 
     found = materialize(rows.mapInPandas(search, _ROW.format(id=rows.schema["doc_id"].dataType.simpleString())))
     seen = found.select("row", F.explode("seen").alias("s")).select("row", "s.*")
-    learnt = _learn(seen, rounds, min_support, min_confidence)
+    learnt = _learn(seen, min_support, min_confidence)
     extra = seen.where("not seed").join(learnt, "item")
     so_far = Window.partitionBy("row").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
     extra = extra.withColumn("upto", F.max("end").over(so_far)).where("upto is null or upto < end")  # not the parts of a learnt group
@@ -163,12 +162,12 @@ def _joined(first: str, second: Column) -> Column:
     return F.array_join(F.filter(F.array(F.col(first), second), lambda s: s != ""), ",")
 
 
-def _learn(seen: DataFrame, rounds: int, min_support: float, min_confidence: float) -> DataFrame:
-    """Items that aren't seeds but score at least ``min_confidence`` after the last round."""
+def _learn(seen: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
+    """Items that aren't seeds but score at least ``min_confidence`` once no round adds any."""
     edges = seen.select("item", F.explode("patterns").alias("pattern"), "seed").groupBy("pattern", "item").agg(F.max("seed").alias("seed"))
     edges = materialize(edges)
-    known = None
-    for _ in range(rounds):
+    known, size, before = None, 0, -1
+    while size > before:
         scored = edges.withColumn("score", F.lit(0.0)) if known is None else edges.join(known, "item", "left")
         scored = scored.withColumn("score", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("score", F.lit(0.0))))
         patterns = scored.groupBy("pattern").agg(F.sum("score").alias("good"), F.count(F.lit(1)).alias("all"))
@@ -177,5 +176,6 @@ def _learn(seen: DataFrame, rounds: int, min_support: float, min_confidence: flo
         patterns = patterns.where((F.col("good") >= min_support) & (F.col("good") >= min_confidence * F.col("all"))).select("pattern", "confidence")
         doubt = F.exp(F.sum(F.log(1 - F.col("confidence"))))
         known = edges.where("not seed").join(patterns, "pattern").groupBy("item").agg((1 - doubt).alias("score"))
-        known = known.where(F.col("score") >= min_confidence)
+        known = materialize(known.where(F.col("score") >= min_confidence))
+        before, size = size, known.count()
     return known.select("item")

@@ -65,3 +65,11 @@ def test_identifiers_in_groups_are_learnt_whole(spark):
     docs += [(100 + k, f"Please call me at {group} tomorrow morning.") for k, group in enumerate(groups)]
     found = personal_data.find_personal_data(spark.createDataFrame(docs, "doc_id long, text string")).where("doc_id >= 100").collect()
     assert {r["doc_id"]: r["spans"] for r in found} == {100 + k: f"other:18:{18 + len(group)}" for k, group in enumerate(groups)}
+
+
+def test_learning_goes_on_until_nothing_is_added(spark):
+    around = ["call me at {} tomorrow morning", "the badge of {} opens doors", "write down {} before lunch", "member number {} has paid"]
+    groups = [[f"+49 30 55500{k:03d}" for k in range(480)]] + [[f"AB{level}-{k:04d}" for k in range(size)] for level, size in enumerate((110, 24, 5, 1))]
+    texts = [form.format(item) for form, known, new in zip(around, groups[:-1], groups[1:], strict=True) for item in known + new]
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r["doc_id"] for r in found if not r["spans"]] == []
