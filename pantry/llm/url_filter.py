@@ -19,6 +19,8 @@ from pantry.operators.numbering import materialize
 
 HASHES = 5
 BITS_PER_KEY = 8
+#: Share of other keys that a filter lets through by mistake.
+MISTAKEN = (1 - math.exp(-HASHES / BITS_PER_KEY)) ** HASHES
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -97,6 +99,11 @@ def build_cascade(listed: DataFrame, others: DataFrame) -> Column:
     return member
 
 
+def slices_needed(listed: int, others: int, keys_per_filter: int) -> int:
+    """Cascades among which the keys are dealt, so that neither the first filter nor the second outgrows the limit."""
+    return max(1, math.ceil(max(listed, others * MISTAKEN if listed else 0) / keys_per_filter))
+
+
 def judge_urls(
     pages: DataFrame,
     blocked: DataFrame,
@@ -111,15 +118,16 @@ def judge_urls(
     The longest rule that fits decides. Where none does, ``rule`` is null and the page is blocked if
     its host and path are in ``blocked``, a table with one column ``key`` such as
     ``example.net/shop``. A null URL or one without :// has an empty host and path. Repeated rows are
-    judged each time; other columns are ignored. A long list is split by hash into cascades of at most
-    about ``keys_per_filter`` keys, 20 MB, so that no filter outgrows a task.
+    judged each time; other columns are ignored. A long list, or a large corpus, is split by hash into
+    cascades whose filters hold at most about ``keys_per_filter`` keys, 20 MB, so that none outgrows a task.
     """
     parts = pages.select(F.col(key).alias("page_id"), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
     judged = parts.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules)).withColumn("key", F.concat("host", "path"))
     universe = materialize(judged.where("found is null").select("key").distinct())
     named = blocked.select("key").where("key is not null").distinct().withColumn("listed", F.lit(True))
     universe = materialize(universe.join(named, "key", "left").withColumn("listed", F.col("listed").isNotNull()))
-    slices = max(1, math.ceil(universe.where("listed").count() / keys_per_filter))
+    listed, others = universe.agg(F.count_if("listed"), F.count_if(~F.col("listed"))).first()
+    slices = slices_needed(listed, others, keys_per_filter)
     own = F.pmod(F.xxhash64(F.lit("slice"), "key"), F.lit(slices))
     answers = []
     for k in range(slices):

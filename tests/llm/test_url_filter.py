@@ -42,3 +42,14 @@ def test_empty_tables(spark):
     keys = spark.createDataFrame([("a.net/x",)], "key string")
     assert url_filter.judge_urls(pages, keys.limit(0)).first()["verdict"] == "allow"
     assert url_filter.judge_urls(pages.limit(0), keys).count() == 0
+
+
+def test_no_filter_outgrows_its_limit_beside_a_short_list(spark, monkeypatch):
+    sizes = []
+    bloom = url_filter._bloom
+    monkeypatch.setattr(url_filter, "_bloom", lambda keys, level, bits: sizes.append(bits // url_filter.BITS_PER_KEY) or bloom(keys, level, bits))
+    pages = spark.range(20_000).selectExpr("id as page_id", "concat('http://a.net/', id) as url")
+    listed = spark.range(100).selectExpr("concat('a.net/', id) as key")
+    got = url_filter.judge_urls(pages, listed, keys_per_filter=150)
+    assert {r["page_id"] for r in got.where("verdict = 'block'").collect()} == set(range(100))
+    assert max(sizes) < 1.5 * 150
