@@ -1,7 +1,7 @@
 """Ready-to-run jobs that prepare language-model training data, one per step.
 
-Each takes the session and a folder with the tables ``documents``, ``labels``, ``pages`` and
-``embeddings`` as Parquet.
+Each takes the session and a folder with the tables ``documents``, ``labels``, ``pages``,
+``embeddings`` and ``benchmark`` as Parquet.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pantry.llm import fingerprints, line_runs, main_text, mixing, packing, personal_data, quality, simhash, vectors
+from pantry.llm import fingerprints, lexical_search, line_runs, main_text, mixing, packing, periodic_runs, personal_data, quality, quality_rules, simhash, vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,3 +82,33 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     laid, pieces = mixing.mix(sizes)
     taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"))
     return laid.join(taken, "row", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+
+
+def ruled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What the quality rules measure in each document, and whether it passes them."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = quality_rules.judge(_table(spark, folder, "documents"), report=counts)
+    failed = quality_rules.basic_rules(judged)
+    return judged.select("doc_id", *counts, (failed["few words"] | failed["repeated words"]).alias("base_failed"), "kept")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that are most like each benchmark item, best first."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs: their number, the strongest one, and checksums of all runs and of the collapsed text."""
+    found = periodic_runs.with_runs(docs)
+    best = periodic_runs.strongest(F.col("runs"))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select("doc_id", "runs", "collapsed", best.alias("best")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
