@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pantry.operators.numbering import materialize
 
 _WINDOW = 8
+_SAMPLE_CHARS = 10_000
 
 
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -123,15 +124,20 @@ def judge(docs: DataFrame, key: str = "doc_id", text: str = "text", *, report: t
 
     A null or empty text has no words and is rejected. Repeated rows are judged each time, null keys are
     kept, other columns are ignored, and an empty table gives an empty one. The rules' order is
-    estimated on up to ``sample_rows`` rows. Measures that aren't reported are only computed for texts
-    that reach a rule on them.
+    estimated on the beginnings, ``_SAMPLE_CHARS`` long, of up to ``sample_rows`` texts. Measures that aren't
+    reported are only computed for texts that reach a rule on them.
     """
-    split = docs.select(F.col(key).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"), words_of(F.col(text)).alias("words"))
     by_name = measures(F.col("text"), F.col("words"))
-    measured = split.select("doc_id", "text", "words", *[by_name[name].alias(name) for name in report])
     conditions = rules(by_name | {name: F.col(name) for name in report})
-    rates = rejections_per_second(materialize(measured.limit(sample_rows)), conditions)
-    return measured.select("doc_id", *report, cascade(conditions, rates).alias("kept"))
+
+    def measured(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("words", words_of(F.col("text"))).select("*", *[by_name[name].alias(name) for name in report])
+
+    # A few rows by way of the driver: a limit within a larger plan would take as many from every partition.
+    few = docs.select(F.coalesce(F.left(text, F.lit(_SAMPLE_CHARS)), F.lit("")).alias("text")).limit(sample_rows).collect()
+    rates = rejections_per_second(materialize(measured(docs.sparkSession.createDataFrame(few, "text string"))), conditions)
+    texts = docs.select(F.col(key).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    return measured(texts).select("doc_id", *report, cascade(conditions, rates).alias("kept"))
 
 
 def good_documents(docs: DataFrame, text: str = "text", *, sample_rows: int = 1000) -> DataFrame:
