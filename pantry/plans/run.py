@@ -154,11 +154,10 @@ def weekly_run_from_files(
 ) -> DataFrame:
     """Run once from the three delivered text files: the report of ``weekly_menu_run``.
 
-    Each file is read once and kept as Parquet. The rule file's lines count in file order.
+    Each file, or folder of files, is kept as Parquet. The rule lines count in the order of file names and lines.
     """
     export = stored(text.read_export_text(spark, export_path, infer_types=False, multi_line=True), "export")
-    rules = text.read_delimited_strings(spark, rules_path, multi_line=True)
-    rules = stored(rules.withColumn("line_no", F.monotonically_increasing_id() + 1), "rules")
+    rules = text.read_numbered_lines(spark, rules_path, "line_no")
     user_rows = stored(text.read_delimited_strings(spark, users_path, multi_line=True), "users")
     return weekly_menu_run(spark, export, rules, user_rows, store, seed=seed)
 
