@@ -16,6 +16,8 @@ def test_swaps_match_brute_force(spark):
     draw = random.Random(3)
     names = ["Snacks", "snacks", "Café", "Thé  vert", "Soupes", "Œufs"]
     lists = [draw.choice([", ", ",", " ,\t"]).join(draw.choices(names, k=draw.choice([1, 2, 3, 5]))) for _ in range(150)]
+    many = [*names, *(f"category {k}" for k in range(220))]
+    lists += [",".join(draw.sample(many, n)) for n in (8, 9, 20, 20, 64, 65, 200, 200) for _ in range(3)]
     lists += [" , ,", ",", "alone", " Snacks ", "Snacks"] + ["Snacks"] * 20
     rows = [(k, c, float(draw.randrange(4)), float(draw.randrange(40)), float(draw.randrange(10, 20))) for k, c in enumerate(lists, 1)]
     catalogue = spark.createDataFrame(rows, "product_id int, categories string, nutriscore_score float, carbohydrates_100g float, fat_100g float")

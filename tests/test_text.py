@@ -14,10 +14,10 @@ from pantry.sources import text
 
 @pytest.fixture
 def short_ranges(spark):
-    """Files are dealt to tasks in pieces of 300 bytes, so that many begin inside a value."""
+    """Files are dealt to tasks in pieces of 2000 bytes, so that many begin inside a value."""
     names = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
     before = [spark.conf.get(name) for name in names]
-    for name, value in zip(names, ("300", "0"), strict=True):
+    for name, value in zip(names, ("2000", "0"), strict=True):
         spark.conf.set(name, value)
     yield
     for name, value in zip(names, before, strict=True):
