@@ -330,6 +330,18 @@ def weekly_menu_days(weekly: DataFrame) -> DataFrame:
     )
 
 
+def repeated_menu_picks(weekly: DataFrame, history: DataFrame, min_days: int = 3) -> DataFrame:
+    """Products that a stored week lists on ``min_days`` different weekdays or more.
+
+    Repeated weeks and menus count once, and so does a product that a day lists twice.
+    """
+    cited = weekly_menu_days(weekly.distinct()).select("user_id", "menu_ids", "menu_id").where("menu_id is not null")
+    listed = stored_menu_items(history).select(F.col("menu_id").cast("bigint").alias("menu_id"), "user_id", "day_of_week", "product_id")
+    items = cited.join(listed.where("product_id is not null"), ["user_id", "menu_id"])
+    days = items.groupBy("user_id", "menu_ids", "product_id").agg(F.count_distinct("day_of_week").cast("int").alias("days"))
+    return days.where(F.col("days") >= min_days)
+
+
 def menu_id_gaps(history: DataFrame) -> DataFrame:
     """Maximal runs of ids missing strictly between the lowest and highest stored menu id.
 
@@ -503,6 +515,12 @@ WEEKLY_MENU_DAYS_SQL = (
     f"unnest({split_ids_sql('menu_ids')}) AS piece, generate_subscripts({split_ids_sql('menu_ids')}, 1) AS position "
     "FROM weekly_history)"
 )
+REPEATED_MENU_PICKS_SQL = (
+    f"WITH items AS ({STORED_MENU_ITEMS_SQL}), cited AS (SELECT DISTINCT user_id, menu_ids, menu_id FROM ({WEEKLY_MENU_DAYS_SQL})) "
+    "SELECT user_id, menu_ids, product_id, CAST(count(DISTINCT day_of_week) AS INTEGER) AS days "
+    "FROM cited JOIN items USING (user_id, menu_id) WHERE product_id IS NOT NULL "
+    "GROUP BY user_id, menu_ids, product_id HAVING count(DISTINCT day_of_week) >= 3"
+)
 MENU_ID_GAPS_SQL = (
     "WITH ids AS (SELECT DISTINCT CAST(menu_id AS BIGINT) AS id FROM menu_history), "
     "nexts AS (SELECT id, lead(id) OVER (ORDER BY id) AS nxt FROM ids) "

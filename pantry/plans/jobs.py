@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pantry.functions.random import uniform
 from pantry.operators import catalogue as cat_ops
 from pantry.operators import diets, estimates, history, menus, numbering, profiling, register, swaps, users, versions
+from pantry.plans import journal
 from pantry.plans import run as run_plan
 from pantry.schemas import (
     DAILY_TABLE,
@@ -373,6 +374,18 @@ def weekly_menu_run(spark: SparkSession, folder: str, seed: int = SEED, keep_goi
     )
 
 
+def restartable_run(spark: SparkSession, folder: str, stop_after: int = 2, seed: int = SEED) -> DataFrame:
+    """Break a named run off after some tables, start it again, and then once more: the rows that readers find after each start."""
+    store = journal.RunJournal(spark, fresh_folder(spark, "journal"), base={DAILY_TABLE: tables.stored_menus(spark, folder)})
+    inputs = [read(spark, folder) for read in (tables.product_export, tables.diet_rules, tables.user_prefs)]
+    found = []
+    for stop in (stop_after, None, None):
+        journal.named_run(store, "week", *inputs, seed=seed, stop_after=stop)
+        found.append(journal.visible_rows(store, "week"))
+    rows = [(table, *(rows[table] for rows in found)) for table in run_plan.TABLES]
+    return spark.createDataFrame(rows, "table_name string, after_stop long, after_restart long, after_repeat long")
+
+
 def append_with_report(spark: SparkSession, folder: str, seed: int = SEED, keep_going: bool = False) -> DataFrame:
     store = _run_store(spark, folder, "menu-append")
     run = run_plan.prepare_run(
@@ -508,6 +521,11 @@ def weekly_menu_days(spark: SparkSession, folder: str) -> DataFrame:
     return history.weekly_menu_days(tables.weekly_history(spark, folder))
 
 
+def repeated_menu_picks(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that a stored week serves on three or more days."""
+    return history.repeated_menu_picks(tables.weekly_history(spark, folder), _hist(spark, folder))
+
+
 def menu_id_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return history.menu_id_gaps(_hist(spark, folder))
 

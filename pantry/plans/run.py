@@ -13,6 +13,7 @@ again, its menu ids following the first run's. One writer at a time is assumed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -32,6 +33,8 @@ from pantry.operators.numbering import stored
 from pantry.sources import text
 from pantry.sources.store import TableMissing
 
+#: The tables of a run in the order in which it appends them.
+TABLES = (PRODUCTS_TABLE, USERS_TABLE, DAILY_TABLE, WEEKLY_TABLE)
 REPORT_SCHEMA = "table_name string, status string, rows bigint, error string"
 
 
@@ -72,8 +75,12 @@ def prepare_run(
     seed: int,
     fraction: float = DEFAULT_FRACTION,
     menu_size: int = DEFAULT_MENU_SIZE,
+    reserve_ids: Callable[[int, int], int] = lambda first, count: first,
 ) -> RunOutputs:
-    """Validate the inputs and build (lazily) the four tables of one run."""
+    """Validate the inputs and build (lazily) the four tables of one run.
+
+    ``reserve_ids`` is given the id after the highest stored one and the number of menus, and returns the first id to use.
+    """
     cat_ops.check_required_columns(export)
     t = diets.read_thresholds(rules)
     users.check_user_ids(user_rows)
@@ -81,6 +88,7 @@ def prepare_run(
     catalogue = cat_ops.product_catalogue(export)
     routed = users.route_users(user_rows)
     u = routed.count()
+    first_id = reserve_ids(first_id, 7 * u)
     menus.check_id_range(first_id, u)
     daily = menus.daily_menus(routed, catalogue, t, first_id, seed=seed, fraction=fraction, menu_size=menu_size)
     weekly = menus.weekly_menus(routed, first_id)
