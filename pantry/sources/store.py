@@ -19,7 +19,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pantry.session import path_exists
+from pantry.session import fresh_name, path_exists
 
 
 class TableMissing(Exception):
@@ -63,8 +63,9 @@ class JdbcStore:
     """Tables in a relational database reached over JDBC.
 
     ``options`` holds the connection settings (user, password, driver and so on).
-    Appends go out in batches of ``batchsize`` rows from ``write_partitions``
-    parallel connections.
+    An append goes to a side table first, in batches of ``batchsize`` rows from
+    ``write_partitions`` parallel connections, and from there into the table by one
+    statement. So a failed append leaves no row in the table.
     """
 
     def __init__(
@@ -84,7 +85,7 @@ class JdbcStore:
         self.write_partitions = write_partitions
         self.batchsize = batchsize
 
-    def append(self, name: str, df: DataFrame) -> None:
+    def _write(self, name: str, df: DataFrame) -> None:
         (
             df.write.format("jdbc")
             .options(**self.options)
@@ -96,30 +97,66 @@ class JdbcStore:
             .save()
         )
 
-    def _reader(self):
-        return self.spark.read.format("jdbc").options(**self.options).option("url", self.url)
+    def _execute(self, statement: str) -> None:
+        """Run one statement over a connection of its own, which commits it in full or not at all."""
+        jvm = self.spark._jvm
+        settings = jvm.java.util.Properties()
+        for key, value in self.options.items():
+            settings.setProperty(key, value)
+        if driver := self.options.get("driver"):
+            connection = jvm.java.lang.Thread.currentThread().getContextClassLoader().loadClass(driver).newInstance().connect(self.url, settings)
+        else:
+            connection = jvm.java.sql.DriverManager.getConnection(self.url, settings)
+        try:
+            connection.createStatement().executeUpdate(statement)
+        finally:
+            connection.close()
+
+    def append(self, name: str, df: DataFrame) -> None:
+        self._write(name, df.limit(0))  # makes the table if it is new
+        side = fresh_name(f"{name}_new").replace("-", "_")
+        try:
+            self._write(side, df)
+            self._execute(move_rows_sql(side, name, df.columns))
+        finally:
+            self._execute(f"DROP TABLE IF EXISTS {side}")
+
+    def _query(self, sql: str) -> list:
+        return self.spark.read.format("jdbc").options(**self.options).option("url", self.url).option("query", sql).load().collect()
 
     def read(self, name: str) -> DataFrame:
-        reader = self._reader().option("dbtable", name)
+        """The stored daily menus, read by tasks that get equally many rows each."""
         try:
-            low, high = self._reader().option("query", id_range_sql(name)).load().first()
-            if low is not None:
-                reader = (
-                    reader.option("partitionColumn", "menu_id")
-                    .option("lowerBound", str(low))
-                    .option("upperBound", str(int(high) + 1))
-                    .option("numPartitions", str(self.read_partitions))
-                )
-            return reader.load()
+            last_ids = [r[0] for r in self._query(last_ids_sql(name, self.read_partitions))]
+            return self.spark.read.jdbc(self.url, name, predicates=id_ranges(last_ids), properties=self.options)
         except Exception as exc:
             if is_missing_table(str(exc)):
                 raise TableMissing(name) from exc
             raise
 
 
-def id_range_sql(table: str) -> str:
-    """SQL for the lowest and highest stored menu id; the plain name needs no quotes, which databases write differently."""
-    return f"SELECT MIN(menu_id) AS low, MAX(menu_id) AS high FROM {table}"
+# Plain names in these statements need no quotes, which databases write differently.
+
+
+def move_rows_sql(source: str, target: str, columns: list[str]) -> str:
+    """SQL that appends all rows of one table to another."""
+    names = ", ".join(columns)
+    return f"INSERT INTO {target} ({names}) SELECT {names} FROM {source}"
+
+
+def last_ids_sql(table: str, parts: int) -> str:
+    """SQL for the last menu id of each of ``parts`` parts with equally many rows; ids have gaps, so equal steps would not do."""
+    dealt = f"SELECT menu_id, NTILE({parts}) OVER (ORDER BY menu_id) AS part FROM {table} WHERE menu_id IS NOT NULL"
+    return f"SELECT MAX(menu_id) AS last_id FROM ({dealt}) AS dealt GROUP BY part"
+
+
+def id_ranges(last_ids: list[int]) -> list[str]:
+    """Conditions that send each row to exactly one range; each but the last ends with one of ``last_ids``."""
+    ends = sorted({int(i) for i in last_ids})[:-1]
+    if not ends:
+        return ["1 = 1"]
+    between = [f"menu_id > {low} AND menu_id <= {high}" for low, high in zip(ends, ends[1:], strict=False)]
+    return [f"menu_id <= {ends[0]} OR menu_id IS NULL", *between, f"menu_id > {ends[-1]}"]
 
 
 # How MySQL, PostgreSQL and SQLite say that a table does not exist.
