@@ -1,12 +1,14 @@
 """The main text of web pages by the distribution of text over lines.
 
-Markup is stripped so that every block of text becomes a line, and parts that never hold an
-article (menus, scripts, forms, adverts and the like) become empty lines. A form or a marked element
-around the article itself is no such part; only what is marked inside it goes. Text lengths are summed over a
-sliding window of lines: the sum surges where a stretch of text begins and dives to nothing where
-it ends. What lies between is kept if its highest sum comes near that of the densest stretch, and so is
-all that stands between two such stretches. An advert among the paragraphs of one container ends no
-stretch, and text in an article element is always kept.
+Markup is stripped so that every block of text becomes a line, menus, adverts and page ends included. Where one
+container of blocks ends and another begins, empty lines stand between them. Text lengths are summed over a
+sliding window of lines: the sum surges where a stretch of text begins and dives to nothing where it ends.
+What lies between is kept if its highest sum comes near that of the densest stretch, and so is all that stands
+between two such stretches.
+
+Only then do names count: from what is left, parts that are marked as menus, forms, adverts, comments and the like are
+taken out, and so is all around the article element if the page has one. A form or a marked element around the
+article itself is no such part, and a short article element beside a long one is kept.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 3
-DENSITY = 0.2
+DENSITY = 0.25
 
 # Elements whose content is no text of the page.
 _RAW = {"script", "style", "title", "textarea", "noscript", "template", "svg", "iframe", "select", "object"}
@@ -30,7 +32,7 @@ _RAW = {"script", "style", "title", "textarea", "noscript", "template", "svg", "
 _AROUND = {"nav", "aside", "footer", "form", "button", "dialog", "menu"}
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements that hold the blocks of a page together.
-_CONTAINERS = {"div", "section", "td"}
+_CONTAINERS = {"div", "section", "td", "ul", "ol", "article", "main", "nav", "header", "footer", "aside", "form"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Words in class, id or role that mark adverts, notices, menus, reader comments and the like.
 _MARKS = set(
@@ -61,12 +63,15 @@ class _Part:
 
 
 class _Line(NamedTuple):
-    """A block of text, or an empty text where a part begins."""
+    """A block of text, or an empty line between two containers."""
 
     text: str
-    inside: bool
-    part: _Part | None
-    container: int
+    inside: bool = False  # an article element
+    part: _Part | None = None
+    container: int = 0
+
+    def marked(self) -> bool:
+        return self.part is not None and not self.part.kept
 
 
 def _marks(attributes: str) -> set[str]:
@@ -100,37 +105,28 @@ def _keep_wrappers(lines: list[_Line], parts: list[_Part]) -> None:
             part.kept = True
 
 
-def _with_gaps(lines: list[_Line], outer: list[int]) -> list[str]:
-    """The texts, with ``WINDOW`` empty lines for each stripped part that doesn't stand among blocks of its own container."""
+def _with_gaps(lines: list[_Line], outer: list[int]) -> list[_Line]:
+    """The lines, with ``WINDOW`` empty ones between blocks of different containers."""
     held = [0] * len(outer)
     for line in lines:
-        held[line.container] += line.text != ""
+        held[line.container] += 1
     for k in range(len(outer) - 1, 0, -1):
         held[outer[k]] += held[k]
-
-    def home(line: _Line) -> int:
-        place = line.container
-        while place and held[place] == 1:  # a container with a single block is a paragraph of the one around it
-            place = outer[place]
-        return place
-
-    found: list[str] = []
-    before = -1
-    gaps: list[int] = []
-    for line in lines:
-        if line.text:
-            here = home(line)
-            found += [""] * (WINDOW * sum(not before == gap == here for gap in gaps))
-            found.append(line.text)
-            before = here
-            gaps.clear()
-        elif not line.part.kept:
-            gaps.append(line.container)
+    # A container with a single block is a paragraph of the one around it.
+    home = [0] * len(outer)
+    for k in range(1, len(outer)):
+        home[k] = home[outer[k]] if held[k] <= 1 else k
+
+    found: list[_Line] = []
+    for before, line in zip([None, *lines], lines, strict=False):
+        if before and home[before.container] != home[line.container]:
+            found += [_Line("")] * WINDOW
+        found.append(line)
     return found
 
 
-def page_lines(page: str) -> list[str]:
-    """The page's text, a line for each block, with ``WINDOW`` empty lines where a stripped part divides it."""
+def page_lines(page: str) -> list[_Line]:
+    """The page's text, a line for each block, with ``WINDOW`` empty lines between containers."""
     lines: list[_Line] = []
     parts: list[_Part] = []
     inner: _Part | None = None
@@ -196,6 +192,9 @@ def page_lines(page: str) -> list[str]:
             containers.pop()
         if name in ("article", "main") and not marks:
             article = max(0, article + (-1 if closing else 1))
+            if not closing:
+                outer.append(containers[-1])
+                containers.append(len(outer) - 1)
             continue
         if closing or not name or name in _VOID:
             continue
@@ -211,7 +210,6 @@ def page_lines(page: str) -> list[str]:
                 inner = _Part(name, inner, share, article, len(containers))
                 parts.append(inner)
                 unclosed[name].append(inner)
-                lines.append(_Line("", article > 0, inner, containers[-1]))
                 article += name == "main"
         if name in _CONTAINERS:
             outer.append(containers[-1])
@@ -219,31 +217,35 @@ def page_lines(page: str) -> list[str]:
     words.append(html.unescape(page[at:]))
     end_line()
     _keep_wrappers(lines, parts)
-    found = [line for line in lines if line.part is None or line.part.kept or (not line.text and (line.part.around is None or line.part.around.kept))]
-    article_lines = [line.text for line in found if line.text and line.inside]
-    return article_lines or _with_gaps(found, outer)  # many pages say where their article is
+    return _with_gaps(lines, outer)
 
 
-def main_text(page: str | None) -> str:
-    """The text between surge and dive points, lines joined by one space."""
-    lines = page_lines(page or "")
-    sums, total = [], 0
+def dense_lines(lines: list[_Line]) -> list[_Line]:
+    """What lies between the first surge and the last dive of the text lengths, thin stretches at both ends left out."""
+    stretches: list[tuple[int, list[_Line]]] = []
+    total = before = 0
     for k, line in enumerate(lines):
-        total += len(line) - (len(lines[k - WINDOW]) if k >= WINDOW else 0)
-        sums.append(total)
-    stretches: list[tuple[int, list[str]]] = []
-    before = 0
-    for line, now in zip(lines, sums, strict=True):
-        if now and not before:
+        total += len(line.text) - (len(lines[k - WINDOW].text) if k >= WINDOW else 0)
+        if total and not before:
             stretches.append((0, []))
-        if now:
-            peak, text = stretches[-1]
-            stretches[-1] = (max(peak, now), text)
-            text.append(line)
-        before = now
-    least = DENSITY * max((peak for peak, _ in stretches), default=0)
-    dense = [k for k, (peak, _) in enumerate(stretches) if peak >= least]
-    return " ".join(line for _, text in stretches[dense[0] : dense[-1] + 1] for line in text if line) if dense else ""
+        if total:
+            peak, own = stretches[-1]
+            stretches[-1] = (max(peak, total), own)
+            own.append(line)
+        before = total
+    # Long comments or menus don't make the article look thin.
+    open_text = [any(line.text and not line.marked() for line in own) for _, own in stretches]
+    least = DENSITY * max((peak for (peak, _), is_open in zip(stretches, open_text, strict=True) if is_open), default=0)
+    named = [any(line.inside and not line.marked() for line in own) for _, own in stretches]
+    dense = [k for k, (peak, _) in enumerate(stretches) if open_text[k] and (peak >= least or named[k])]
+    return [line for _, own in stretches[dense[0] : dense[-1] + 1] for line in own if line.text] if dense else []
+
+
+def main_text(page: str | None) -> str:
+    """The text of the densest lines without marked parts, joined by one space."""
+    found = [line for line in dense_lines(page_lines(page or "")) if not line.marked()]
+    article = [line for line in found if line.inside]  # many pages say where their article is
+    return " ".join(line.text for line in article or found)
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", out: str = "text") -> DataFrame:

@@ -71,6 +71,26 @@ def test_short_blocks_of_the_article_stay(page, text):
     assert main_text.main_text(f"<body>{page}</body>") == text
 
 
+STORY = "".join(f"<p>{LONG}</p><p>A short one.</p>" for _ in range(3))
+NAMELESS = (
+    "<body><div><ul><li>Home</li><li>News</li><li>Sport</li></ul></div><div>Buy a new bicycle today!</div>"
+    f"<div><h1>Bread</h1>{STORY}</div><div>(c) 2020 Example Press, all rights reserved</div></body>"
+)
+
+
+def test_the_article_is_found_without_names():
+    assert main_text.main_text(NAMELESS) == "Bread " + " ".join([f"{LONG}A short one."] * 3)
+
+
+def test_dense_lines_lie_between_surge_and_dive():
+    lines = main_text.page_lines(NAMELESS)
+    assert [line.text for line in lines if line.text][:4] == ["Home", "News", "Sport", "Buy a new bicycle today!"]
+    assert [line.text for line in main_text.dense_lines(lines)] == ["Bread", *[LONG.strip(), "A short one."] * 3]
+    # Names decide nothing about lines that are as dense as the article.
+    even = [main_text._Line(text) for text in ("one", "two", "", "", "", "six")]
+    assert [line.text for line in main_text.dense_lines(even)] == ["one", "two", "six"]
+
+
 def test_broken_markup_takes_no_longer():
     for part in ("<", "<a ", "<!--", "<div class='ad'>", "<script>", "<p \"'"):
         main_text.main_text(part * 50_000)
