@@ -1,7 +1,8 @@
 """Personal data in texts: fixed formats, and identifiers learnt from the company they keep.
 
 E-mail addresses, IP addresses, card numbers and phone numbers have fixed formats. They are also
-the seeds of a bootstrap: the words around them become patterns, tokens with three digits or more and
+the seeds of a bootstrap, along with long values that look random, such as keys and tokens, which count
+for a little less: the words around them become patterns, tokens with three digits or more and
 numbers written in groups are instances, and both are scored on the graph that links them. A pattern is as good as the share of
 known identifiers among its instances, and an instance is as good as its patterns together. Those
 that only good patterns surround are reported as kind ``other``, and count as known from then on.
@@ -33,10 +34,15 @@ _PATTERNS = {kind: (re.compile(body), re.compile(f"(?<!{first}){body}")) for kin
 _PATTERNS["phone"] = (_PATTERNS["phone"][0],) * 2
 _DIGIT = re.compile(r"[0-9]")
 _TOKEN = re.compile(r"""[^\s"'`=:;,!?()<>|\[\]{}]+""")
+#: What a value that looks random counts as a seed; those in fixed formats count 1.
+RANDOM_SEED = 0.9
+_RANDOM_CHARS, _RANDOM_TURNS = 16, 5
+_TURN = re.compile(r"[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])")
+_LETTER = re.compile(r"[^\W\d_]")
 _UNIT = re.compile(r"\w+|[^\w\s]")
 _REACH = 60
 
-_ROW = "row long, doc_id {id}, counts array<int>, base string, seen array<struct<start:int,end:int,item:string,seed:boolean,patterns:array<string>>>"
+_ROW = "row long, doc_id {id}, counts array<int>, base string, seen array<struct<start:int,end:int,item:string,seed:double,patterns:array<string>>>"
 
 
 def _is_card(digits: str) -> bool:
@@ -68,14 +74,20 @@ def find_formats(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
+def looks_random(value: str) -> bool:
+    """Whether letters and digits take turns as in keys, tokens and checksums."""
+    return len(value) >= _RANDOM_CHARS and len(_TURN.findall(value)) >= _RANDOM_TURNS
+
+
 def _patterns(text: str, start: int, end: int) -> list[str]:
-    """The two units before a span, the two after it, and the nearest one on each side."""
+    """The two and the three units before a span, the two after it, and the nearest one on each side; one must be a word."""
     shape = lambda units: [_DIGIT.sub("0", u.lower()) for u in units]
-    left = shape(_UNIT.findall(text[max(0, start - _REACH) : start])[-2:])
+    left = shape(_UNIT.findall(text[max(0, start - _REACH) : start])[-3:])
     right = shape(_UNIT.findall(text[end : end + _REACH])[:2])
-    found = [f"{' '.join(left)} *"] if len(left) == 2 else []
+    found = [f"{' '.join(left[-size:])} *" for size in (2, 3) if len(left) >= size]
     found += [f"* {' '.join(right)}"] if len(right) == 2 else []
-    return found + ([f"{left[-1]} * {right[0]}"] if left and right else [])
+    found += [f"{left[-1]} * {right[0]}"] if left and right else []
+    return [pattern for pattern in found if _LETTER.search(pattern)]
 
 
 def _candidates(text: str) -> Iterator[tuple[int, int]]:
@@ -103,15 +115,15 @@ def _candidates(text: str) -> Iterator[tuple[int, int]]:
 def _instances(text: str, spans: list[tuple[str, int, int]]) -> list[tuple]:
     """Seeds, and all else that could be an identifier."""
     if not _DIGIT.search(text):
-        return [(a, b, text[a:b], True, _patterns(text, a, b)) for _, a, b in spans]
+        return [(a, b, text[a:b], 1.0, _patterns(text, a, b)) for _, a, b in spans]
     taken = sorted((a, b) for _, a, b in spans)
-    found = [(a, b, text[a:b], True, _patterns(text, a, b)) for a, b in taken]
+    found = [(a, b, text[a:b], 1.0, _patterns(text, a, b)) for a, b in taken]
     at = 0
     for start, end in _candidates(text):
         while at < len(taken) and taken[at][1] <= start:
             at += 1
         if all(b <= start or a >= end for a, b in taken[at : at + 4]):
-            found.append((start, end, text[start:end], False, _patterns(text, start, end)))
+            found.append((start, end, text[start:end], RANDOM_SEED * looks_random(text[start:end]), _patterns(text, start, end)))
     return found
 
 
@@ -148,7 +160,7 @@ def find_personal_data(
     found = materialize(rows.mapInPandas(search, _ROW.format(id=rows.schema["doc_id"].dataType.simpleString())))
     seen = found.select("row", F.explode("seen").alias("s")).select("row", "s.*")
     learnt = _learn(seen, min_support, min_confidence)
-    extra = seen.where("not seed").join(learnt, "item")
+    extra = seen.where("seed < 1").join(learnt, "item")
     so_far = Window.partitionBy("row").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
     extra = extra.withColumn("upto", F.max("end").over(so_far)).where("upto is null or upto < end")  # not the parts of a learnt group
     extra = extra.select("row", F.struct("start", "end").alias("span"))
@@ -163,19 +175,19 @@ def _joined(first: str, second: Column) -> Column:
 
 
 def _learn(seen: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
-    """Items that aren't seeds but score at least ``min_confidence`` once no round adds any."""
+    """Items in no fixed format that score at least ``min_confidence`` once no round adds any."""
     edges = seen.select("item", F.explode("patterns").alias("pattern"), "seed").groupBy("pattern", "item").agg(F.max("seed").alias("seed"))
     edges = materialize(edges)
     known, size, before = None, 0, -1
     while size > before:
         scored = edges.withColumn("score", F.lit(0.0)) if known is None else edges.join(known, "item", "left")
-        scored = scored.withColumn("score", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("score", F.lit(0.0))))
+        scored = scored.withColumn("score", F.greatest("seed", F.coalesce("score", F.lit(0.0))))
         patterns = scored.groupBy("pattern").agg(F.sum("score").alias("good"), F.count(F.lit(1)).alias("all"))
         # One doubtful instance is added to each, so that no pattern is ever certain.
         patterns = patterns.withColumn("confidence", F.col("good") / (F.col("all") + 1.0))
         patterns = patterns.where((F.col("good") >= min_support) & (F.col("good") >= min_confidence * F.col("all"))).select("pattern", "confidence")
         doubt = F.exp(F.sum(F.log(1 - F.col("confidence"))))
-        known = edges.where("not seed").join(patterns, "pattern").groupBy("item").agg((1 - doubt).alias("score"))
+        known = edges.where("seed < 1").join(patterns, "pattern").groupBy("item").agg((1 - doubt).alias("score"))
         known = materialize(known.where(F.col("score") >= min_confidence))
         before, size = size, known.count()
     return known.select("item")

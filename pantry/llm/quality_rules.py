@@ -9,6 +9,7 @@ changes only the order and so the time taken, never a verdict.
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Callable, Mapping
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pantry.operators.numbering import materialize
 
 _WINDOW = 8
-_SAMPLE_CHARS = 10_000
+_SAMPLE_CHARS = 5_000
 
 
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -119,7 +120,7 @@ def cascade(conditions: Mapping[str, Column], rates: Mapping[str, float]) -> Col
     return kept.otherwise(True)
 
 
-def judge(docs: DataFrame, key: str = "doc_id", text: str = "text", *, report: tuple[str, ...] = (), sample_rows: int = 1000) -> DataFrame:
+def judge(docs: DataFrame, key: str = "doc_id", text: str = "text", *, report: tuple[str, ...] = (), sample_rows: int = 500) -> DataFrame:
     """Per row of ``docs``: doc_id, the measures named in ``report``, and ``kept``, false if a rule rejects the text.
 
     A null or empty text has no words and is rejected. Repeated rows are judged each time, null keys are
@@ -135,12 +136,14 @@ def judge(docs: DataFrame, key: str = "doc_id", text: str = "text", *, report: t
 
     # A few rows by way of the driver: a limit within a larger plan would take as many from every partition.
     few = docs.select(F.coalesce(F.left(text, F.lit(_SAMPLE_CHARS)), F.lit("")).alias("text")).limit(sample_rows).collect()
-    rates = rejections_per_second(materialize(measured(docs.sparkSession.createDataFrame(few, "text string"))), conditions)
+    listed = F.from_json(F.lit(json.dumps([r["text"] for r in few])), "array<string>")
+    sample = docs.sparkSession.range(1).select(F.explode(listed).alias("text"))
+    rates = rejections_per_second(materialize(measured(sample)), conditions)
     texts = docs.select(F.col(key).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     return measured(texts).select("doc_id", *report, cascade(conditions, rates).alias("kept"))
 
 
-def good_documents(docs: DataFrame, text: str = "text", *, sample_rows: int = 1000) -> DataFrame:
+def good_documents(docs: DataFrame, text: str = "text", *, sample_rows: int = 500) -> DataFrame:
     """The rows of ``docs`` that no rule rejects, with all their columns; see ``judge``."""
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col(text).alias("text"))
     return judge(rows, "row", "text", sample_rows=sample_rows).where("kept").select("doc_id.*")

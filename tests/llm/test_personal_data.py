@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+from collections import defaultdict
+from math import prod
+
+import pytest
 
 from pantry.llm import personal_data
 
@@ -73,3 +77,42 @@ def test_learning_goes_on_until_nothing_is_added(spark):
     texts = [form.format(item) for form, known, new in zip(around, groups[:-1], groups[1:], strict=True) for item in known + new]
     found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert [r["doc_id"] for r in found if not r["spans"]] == []
+
+
+def test_random_looking_values_are_found_where_they_recur(spark):
+    draw = random.Random(7)
+    value = lambda: "".join(draw.choices("0123456789abcdef", k=40))  # no real keys
+    docs = [(k, f'word{k} token = "{value()}" other{k}') for k in range(30)]
+    docs += [(100, 'use token = "joe77788" here'), (101, f"built from {value()} last week"), (102, "in 2020 there were 123456 of them")]
+    found = {r["doc_id"]: r["spans"] for r in personal_data.find_personal_data(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert all(found[k] == f"other:{14 + len(str(k))}:{54 + len(str(k))}" for k in range(30))
+    assert [found[k] for k in (100, 101, 102)] == ["other:13:21", "", ""]
+
+
+def scored(edges: set[tuple[str, str, float]], support: float, confidence: float) -> set[str]:
+    """The bootstrap in plain Python: patterns by their items, items by their patterns, until nothing is new."""
+    learnt: dict[str, float] = {}
+    while True:
+        items = defaultdict(list)
+        for item, pattern, seed in edges:
+            items[pattern].append(max(seed, learnt.get(item, 0.0)))
+        trust = {p: sum(s) / (len(s) + 1) for p, s in items.items() if sum(s) >= support and sum(s) >= confidence * len(s)}
+        doubts = defaultdict(list)
+        for item, pattern, seed in edges:
+            if seed < 1 and pattern in trust:
+                doubts[item].append(1 - trust[pattern])
+        now = {item: 1 - prod(d) for item, d in doubts.items() if 1 - prod(d) >= confidence}
+        if len(now) <= len(learnt):
+            return set(now)
+        learnt = now
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_scores_match_plain_python(spark, seed):
+    draw = random.Random(seed)
+    kinds = {f"item{k}": draw.choices([1.0, 0.9, 0.0], [6, 2, 1])[0] for k in range(120)}
+    rows = [(item, kind, draw.sample([f"p{k}" for k in range(25)], draw.randrange(1, 4))) for item, kind in kinds.items()]
+    edges = {(item, pattern, kind) for item, kind, patterns in rows for pattern in patterns}
+    seen = spark.createDataFrame(rows, "item string, seed double, patterns array<string>")
+    want = scored(edges, 3.0, 0.8)
+    assert want and {r["item"] for r in personal_data._learn(seen, 3.0, 0.8).collect()} == want
