@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pantry.functions.random import uniform
 from pantry.operators import catalogue as cat_ops
-from pantry.operators import diets, estimates, history, menus, numbering, profiling, register, swaps, users, versions
+from pantry.operators import diets, estimates, history, menus, numbering, profiling, register, repairs, swaps, users, versions
 from pantry.plans import journal
 from pantry.plans import run as run_plan
 from pantry.schemas import (
@@ -526,6 +526,16 @@ def repeated_menu_picks(spark: SparkSession, folder: str) -> DataFrame:
     return history.repeated_menu_picks(tables.weekly_history(spark, folder), _hist(spark, folder))
 
 
+def separate_menu_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored menus with an id each, written to a fresh store beside the weeks that cite them."""
+    weekly = tables.weekly_history(spark, folder)
+    store = FolderStore(spark, fresh_folder(spark, "separated"))
+    store.append(DAILY_TABLE, repairs.separate_menu_ids(_hist(spark, folder), weekly))
+    separated = store.read(DAILY_TABLE)
+    store.append(WEEKLY_TABLE, repairs.recited_weeks(weekly, separated))
+    return separated
+
+
 def menu_id_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return history.menu_id_gaps(_hist(spark, folder))
 
