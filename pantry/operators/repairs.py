@@ -1,14 +1,15 @@
-"""Repair of stored menus whose ids were handed out twice."""
+"""Repairs of stored menus: menu ids that were handed out twice, and product ids of an earlier catalogue."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pantry.functions.parsing import piece_as_bigint, split_ids
+from pantry.functions.parsing import join_ids, piece_as_bigint, split_ids
+from pantry.operators.catalogue import catalogue_order, clean_values
 from pantry.operators.history import WEEKLY_MENU_DAYS_SQL, weekly_menu_days
-from pantry.operators.numbering import number_rows
-from pantry.schemas import WEEKDAYS
+from pantry.operators.numbering import number_rows, stored
+from pantry.schemas import CATALOGUE_VALUE_COLUMNS, WEEKDAYS
 
 _ORDER = ("user_id", "day_of_week", "product_ids")
 
@@ -47,6 +48,28 @@ def recited_weeks(weekly: DataFrame, separated: DataFrame) -> DataFrame:
     return lists.select("user_id", F.array_join("ids.id", ",").alias("menu_ids"))
 
 
+def lasting_ids(earlier: DataFrame, register: DataFrame) -> DataFrame:
+    """For each product id of the catalogue made from the export rows ``earlier``: the lasting id of its barcode.
+
+    Products that are equal in all catalogue columns can't be told apart by their old ids, so they share the lowest
+    lasting id of their barcodes. Products whose barcodes have none are left out.
+    """
+    numbered = number_rows(clean_values(earlier, ["code"]).filter("_complete"), catalogue_order(), "old_id")
+    content = [F.xxhash64(*CATALOGUE_VALUE_COLUMNS).alias("first"), F.xxhash64(F.lit(1), *CATALOGUE_VALUE_COLUMNS).alias("second")]
+    known = numbered.select("old_id", "code", *content).join(register.select("code", "product_id"), "code", "left")
+    lowest = known.groupBy("first", "second").agg(F.min("product_id").alias("new_id")).where("new_id is not null")
+    return known.join(lowest, ["first", "second"]).select(F.col("old_id").cast("bigint").alias("old_id"), "new_id")
+
+
+def renumbered_menus(history: DataFrame, ids: DataFrame) -> DataFrame:
+    """Each stored menu with ``new_product_ids``, its list in terms of ``ids``, and the number of entries ``lost``."""
+    rows = stored(history.withColumn("row", F.monotonically_increasing_id()), "menus")
+    entries = rows.select("row", F.explode(split_ids(F.col("product_ids"))).alias("piece")).select("row", piece_as_bigint(F.col("piece")).alias("old_id"))
+    found = entries.join(ids, "old_id", "left").groupBy("row").agg(F.collect_list("new_id").alias("new_ids"), F.count_if(F.col("new_id").isNull()).alias("lost"))
+    lists = F.coalesce(join_ids(F.col("new_ids")), F.lit("")).alias("new_product_ids")
+    return rows.join(found, "row", "left").select(*history.columns, lists, F.coalesce("lost", F.lit(0)).cast("int").alias("lost"))
+
+
 SEPARATE_MENU_IDS_SQL = (
     "WITH menus AS (SELECT DISTINCT * FROM menu_history), ranked AS (SELECT *, row_number() OVER "
     "(PARTITION BY menu_id ORDER BY user_id, day_of_week, product_ids) > 1 AS moves FROM menus), "

@@ -146,6 +146,13 @@ def stable_product_ids(spark: SparkSession, folder: str, cutoff: dt.datetime = C
     return ids
 
 
+def renumber_stored_menus(spark: SparkSession, folder: str, cutoff: dt.datetime = CUTOFF) -> DataFrame:
+    """Stored menus, which cite the catalogue of before the cutoff, rewritten to the lasting ids and stored anew."""
+    before, _ = versions.split_at_cutoff(tables.product_export(spark, folder), cutoff)
+    ids = repairs.lasting_ids(before, stable_product_ids(spark, folder, cutoff))
+    return _appended(spark, "renumbered_menus", repairs.renumbered_menus(_hist(spark, folder), ids))
+
+
 def missing_nutriscore_estimates(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.missing_nutriscore_estimates(tables.product_export(spark, folder))
 

@@ -1,9 +1,12 @@
-"""Menu ids that were handed out twice, on small made-up tables."""
+"""Repairs of stored menus, on small made-up tables."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pantry.operators import repairs
-from tests.builders import HISTORY_SCHEMA, WEEKLY_SCHEMA
+from pantry.plans import jobs
+from tests.builders import HISTORY_SCHEMA, WEEKLY_SCHEMA, export_row, write_tables
 
 
 def test_menus_get_their_own_ids_and_weeks_follow(spark):
@@ -20,3 +23,16 @@ def test_menus_get_their_own_ids_and_weeks_follow(spark):
     assert all(r["menu_id"] == r["old_menu_id"] for r in again.collect())
     kept = repairs.recited_weeks(recited, again)
     assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, recited.collect()))
+
+
+def test_menus_name_the_same_products_by_lasting_ids(spark):
+    old, new = dt.datetime(2020, 1, 1), dt.datetime(2026, 1, 1)
+    row = lambda code, name, when=old: export_row(code, name, "1", "20", when)
+    # By name the old catalogue is: 1 bread (c), 2 and 3 milk (a and b, equal), 4 tea (d), 5 tea 2 (d, a later version).
+    export = [row("c", "bread"), row("b", "milk"), row("a", "milk"), row("d", "tea"), row("d", "tea 2", dt.datetime(2021, 1, 1)), row("e", "apple", new)]
+    history = [(1, 1, "Monday", "1,2,3"), (1, 1, "Monday", "1,2,3"), (2, 1, "Tuesday", "4,5,6,x"), (3, 1, "Friday", "")]
+    folder = write_tables(spark, export=export, history=history)
+    ids = {r["code"]: r["product_id"] for r in jobs.stable_product_ids(spark, folder).collect()}
+    assert ids == {"c": 1, "a": 2, "b": 3, "d": 4, "e": 5}
+    got = sorted(tuple(r)[3:] for r in jobs.renumber_stored_menus(spark, folder).collect())
+    assert got == [("", "", 0), ("1,2,3", "1,2,2", 0), ("1,2,3", "1,2,2", 0), ("4,5,6,x", "4,4", 2)]
