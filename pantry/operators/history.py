@@ -116,6 +116,17 @@ def weekly_nutrition(weekly: DataFrame, history: DataFrame, catalogue: DataFrame
     )
 
 
+def user_pools(users: DataFrame) -> DataFrame:
+    """The distinct pools that each user's rows reach."""
+    return parsed_users(users).select(F.col("uid").alias("user_id"), pool_of(F.col("diet_type")).alias("pool")).distinct()
+
+
+def target_lines(targets: DataFrame) -> DataFrame:
+    """Each pool's daily ``target``: the first line that names the pool."""
+    named = targets.filter(F.col("DietType").isin(POOLS)).groupBy(F.col("DietType").alias("pool"))
+    return named.agg(F.min_by(F.struct(*NUTRIENTS), "line_no").alias("target"))
+
+
 def weekly_nutrition_targets(nutrition: DataFrame, users: DataFrame, targets: DataFrame, margin: float) -> DataFrame:
     """Stored weeks' nutrient totals as shares of the daily targets of each pool that the user's rows reach.
 
@@ -123,14 +134,7 @@ def weekly_nutrition_targets(nutrition: DataFrame, users: DataFrame, targets: Da
     never stored don't count. A week is far off when a share differs from 1 by
     more than ``margin``; that is null when the week has no share at all.
     """
-    user_pools = parsed_users(users).select(F.col("uid").alias("user_id"), pool_of(F.col("diet_type")).alias("pool"))
-    # One line per pool, the first that names it.
-    lines = (
-        targets.filter(F.col("DietType").isin(POOLS))
-        .groupBy(F.col("DietType").alias("pool"))
-        .agg(F.min_by(F.struct(*NUTRIENTS), "line_no").alias("target"))
-    )
-    weeks = nutrition.join(user_pools.distinct(), "user_id", "left").join(F.broadcast(lines), "pool", "left")
+    weeks = nutrition.join(user_pools(users), "user_id", "left").join(F.broadcast(target_lines(targets)), "pool", "left")
 
     def share(nutrient: str) -> F.Column:
         target = F.col(f"target.{nutrient}").cast("double")

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from pantry.functions.random import uniform
 from pantry.operators import catalogue as cat_ops
-from pantry.operators import diets, estimates, history, menus, numbering, profiling, register, repairs, swaps, users, versions
+from pantry.operators import bans as ban_ops
+from pantry.operators import diets, estimates, history, menus, numbering, portions, profiling, register, repairs, sameness, swaps, users, versions
 from pantry.plans import journal
 from pantry.plans import run as run_plan
 from pantry.schemas import (
@@ -126,6 +127,11 @@ def latest_product_versions(spark: SparkSession, folder: str) -> DataFrame:
     return versions.latest_versions(tables.product_export(spark, folder))
 
 
+def same_products(spark: SparkSession, folder: str, min_share: float = 0.9) -> DataFrame:
+    """Current products with the group of barcodes under which each is recorded."""
+    return sameness.same_products(versions.latest_versions(tables.product_export(spark, folder), with_counts=False), min_share)
+
+
 def export_version_diff(spark: SparkSession, folder: str) -> DataFrame:
     return versions.version_diff(tables.product_export(spark, folder))
 
@@ -298,6 +304,15 @@ def daily_menus(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame
     return _appended(spark, DAILY_TABLE, menus.daily_menus(routed, catalogue, t, first_id, seed=seed))
 
 
+def allergy_safe_menus(spark: SparkSession, folder: str, seed: int = SEED, bans: dict[str, list[str]] | None = None) -> DataFrame:
+    """Daily menus without the products that a user's notes rule out, appended like all daily menus."""
+    catalogue, t, routed, first_id = _menu_inputs(spark, folder)
+    safe = ban_ops.safe_menus(tables.user_prefs(spark, folder), routed, catalogue, t, first_id, seed=seed, bans=bans)
+    safe = numbering.stored(safe, "safe-menus")
+    _appended(spark, DAILY_TABLE, safe.drop("allowed"))
+    return safe
+
+
 def weekly_menus(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """This run's weekly rows, appended only once the daily menus they cite are stored."""
     catalogue, t, routed, first_id = _menu_inputs(spark, folder)
@@ -468,6 +483,12 @@ def weekly_nutrition_targets(spark: SparkSession, folder: str, margin: float = 0
     )
 
 
+def menu_portions(spark: SparkSession, folder: str, max_grams: float = 500.0) -> DataFrame:
+    """Grams of each product on the stored daily menus that come closest to the user's daily targets."""
+    targets = tables.read_table(spark, folder, "diet_targets")
+    return portions.menu_portions(_hist(spark, folder), _catalogue(spark, folder), tables.user_prefs(spark, folder), targets, max_grams)
+
+
 def menu_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return history.menu_size_distribution(_hist(spark, folder))
 
