@@ -9,6 +9,7 @@ the bits that their filters share beyond chance.
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -16,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 WINDOW = 64
 #: Window starts on either side that a feature has to beat.
@@ -179,10 +181,12 @@ def fingerprint_neighbours(docs: DataFrame, key: str = "doc_id", text: str = "te
 
     Per row: doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint (hexadecimal),
     near_edited and near_next. Rows follow one another by key, nulls first and ties by text; the
-    first follows the last. The edited text has its last half replaced by the
+    first follows the last. Keys must be whole numbers. The edited text has its last half replaced by the
     beginning of the next text. Null texts count as empty, an empty text has an empty fingerprint,
     and two of these are alike. Repeated rows are each other's neighbours. Other columns are ignored.
     """
+    if not isinstance(docs.schema[key].dataType, IntegralType):
+        raise TypeError(f"{key} must hold whole numbers, not {docs.schema[key].dataType.simpleString()}")
     spark = docs.sparkSession
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rarity = entropy_rarity(docs, text)
@@ -191,15 +195,18 @@ def fingerprint_neighbours(docs: DataFrame, key: str = "doc_id", text: str = "te
     # of the next one, so every row meets its successor and each text is moved once.
     ids = rows.select("doc_id")
     cuts = ids.select(F.percentile_approx("doc_id", [k / parts for k in range(1, parts)] or [0.5], 10000)).first()[0] or []
-    bounds = F.array(*[F.lit(c).cast("long") for c in sorted(set(cuts))])
+    bounds = F.from_json(F.lit(json.dumps(sorted(set(cuts)))), "array<long>")
     part = F.coalesce(F.size(F.filter(bounds, lambda c: c < F.col("doc_id"))), F.lit(0))
     firsts = ids.groupBy(part.alias("part")).agg(F.min(F.struct(F.col("doc_id").isNotNull().alias("filled"), "doc_id")).alias("first")).orderBy("part").collect()
     if not firsts:
         return rows.select("doc_id", F.lit(0).cast("long").alias("n_chars"), *[F.lit("").alias(c) for c in ("edited_sha256", "fingerprint", "edited_fingerprint")], F.lit(0.0).alias("near_edited"), F.lit(0.0).alias("near_next"))
-    also = F.lit(None).cast("int")
+    # Two flat look-up arrays by range: its first key, and the range before it (of the first one, the last).
+    first_keys, before = ([None] * (firsts[-1]["part"] + 1) for _ in range(2))
     for k, row in enumerate(firsts):
-        also = F.when(F.col("doc_id").eqNullSafe(F.lit(row["first"]["doc_id"])), F.lit(firsts[k - 1]["part"])).otherwise(also)
-    placed = rows.withColumn("part", part).withColumn("also", also)
+        first_keys[row["part"]], before[row["part"]] = row["first"]["doc_id"], firsts[k - 1]["part"]
+    looked_up = lambda values, kind: F.get(F.from_json(F.lit(json.dumps(values)), f"array<{kind}>"), F.col("part"))
+    placed = rows.withColumn("part", part)
+    placed = placed.withColumn("also", F.when(F.col("doc_id").eqNullSafe(looked_up(first_keys, "long")), looked_up(before, "int")))
     own = F.struct(F.col("part"), F.lit(False).alias("after"))
     copies = F.when(F.col("also").isNull(), F.array(own)).otherwise(F.array(own, F.struct(F.col("also").alias("part"), F.lit(True).alias("after"))))
     dealt = placed.select("doc_id", "text", F.explode(copies).alias("to")).select("to.part", "to.after", "doc_id", "text")

@@ -7,6 +7,8 @@ import math
 import random
 from collections import Counter
 
+import pytest
+
 from pantry.llm import fingerprints
 
 WORDS = [f"{a}{b}{c}" for a in ("ba", "tro", "ki", "sen", "lu") for b in ("ra", "min", "do", "fe") for c in ("", "n", "st", "la", "ri")]
@@ -51,6 +53,16 @@ def test_odd_rows(spark):
     assert fingerprints.fingerprint_neighbours(docs.limit(0)).count() == 0
 
 
+def test_many_partitions_plan_and_text_keys_are_refused(spark):
+    draw = random.Random(11)
+    docs = spark.createDataFrame([(k, some_text(draw, 40)) for k in range(30)], "doc_id long, text string")
+    few, many = (sorted(map(tuple, f.collect())) for f in (fingerprints.fingerprint_neighbours(docs, parts=2), fingerprints.fingerprint_neighbours(docs, parts=25)))
+    assert few == many
+    assert fingerprints.fingerprint_neighbours(docs, parts=10_000)._jdf.queryExecution().executedPlan() is not None
+    with pytest.raises(TypeError, match="doc_id must hold whole numbers"):
+        fingerprints.fingerprint_neighbours(docs.withColumn("doc_id", docs["doc_id"].cast("string")))
+
+
 def test_windows_of_joined_texts_are_reused_rightly():
     draw = random.Random(8)
     texts = ["", "a", "b" * 63, "c" * 64, "é" * 200, *(some_text(draw, n) for n in (3, 10, 12, 40, 300))]
