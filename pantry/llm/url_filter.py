@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pantry.operators.numbering import materialize
+from pantry.session import fresh_folder
 
 HASHES = 5
 BITS_PER_KEY = 8
@@ -124,15 +125,19 @@ def judge_urls(
     parts = pages.select(F.col(key).alias("page_id"), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
     judged = parts.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules)).withColumn("key", F.concat("host", "path"))
     universe = materialize(judged.where("found is null").select("key").distinct())
-    named = blocked.select("key").where("key is not null").distinct().withColumn("listed", F.lit(True))
-    universe = materialize(universe.join(named, "key", "left").withColumn("listed", F.col("listed").isNotNull()))
-    listed, others = universe.agg(F.count_if("listed"), F.count_if(~F.col("listed"))).first()
-    slices = slices_needed(listed, others, keys_per_filter)
+    named = materialize(blocked.select("key").where("key is not null").distinct())
+    slices = slices_needed(named.count(), universe.count(), keys_per_filter)
     own = F.pmod(F.xxhash64(F.lit("slice"), "key"), F.lit(slices))
+    if slices > 1:  # pages are read and parsed once; each cascade then reads its own slice only
+        folder = fresh_folder(pages.sparkSession, "judged-urls")
+        judged = judged.withColumn("slice", own.cast("int"))
+        judged.write.partitionBy("slice").parquet(folder)
+        judged = pages.sparkSession.read.schema(judged.schema).parquet(folder)
     answers = []
     for k in range(slices):
-        keys = universe.where(own == k)
-        member = build_cascade(keys.where("listed").select("key"), keys.where("not listed").select("key"))
-        answers.append(judged.where(own == k).withColumn("member", F.col("found").isNull() & member))
+        listed = named.where(own == k)
+        # Only the first filter's condition is asked of these, and Spark asks it before the join.
+        member = build_cascade(listed, universe.where(own == k).join(listed, "key", "left_anti"))
+        answers.append(judged.where(F.col("slice") == k if slices > 1 else F.lit(True)).withColumn("member", F.col("found").isNull() & member))
     verdict = F.coalesce(F.col("found.verdict"), F.when(F.col("member"), "block").otherwise("allow"))
     return reduce(DataFrame.union, answers).select("page_id", "host", "path", F.col("found.rule").alias("rule"), verdict.alias("verdict"))
