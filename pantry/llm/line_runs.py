@@ -41,6 +41,11 @@ def _ranked(pairs: DataFrame) -> DataFrame:
     return ordered.withColumn("rank", F.monotonically_increasing_id())
 
 
+def _column(rows: DataFrame, name: str) -> Column:
+    """A column by its name, which may hold dots."""
+    return rows["`" + name.replace("`", "``") + "`"]
+
+
 def _told_apart(docs: DataFrame, key: str, text: str, nth: str) -> DataFrame:
     """``docs`` with a column ``nth``: the place of each row among those with the same key, from 0."""
     filled = docs.where(F.col(key).isNotNull())
@@ -51,7 +56,7 @@ def _told_apart(docs: DataFrame, key: str, text: str, nth: str) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("doc").orderBy("hash", "row")) - 1
     later = stored(same.select("row", place.cast("long").alias("place")).where("place > 0"), "places")
     joined = rows.join(later, rows[nth] == later["row"], "left")
-    return joined.select(*[rows[c] for c in docs.columns], F.coalesce(later["place"], F.lit(0)).alias(nth))
+    return joined.select(*[_column(rows, c) for c in docs.columns], F.coalesce(later["place"], F.lit(0)).alias(nth))
 
 
 def repeated_runs(docs: DataFrame, key: str, text: str, min_words: int = MIN_WORDS, *, nth: str) -> DataFrame:
@@ -142,5 +147,5 @@ def remove_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), lost)
     kept = F.array_join(F.transform(left, lambda place: F.get(lines, place)), "\n")
     count = F.when(own.isNull(), 0).otherwise(F.size(own)).cast("long")
-    found = [F.when(own.isNull(), F.col(text)).otherwise(kept).alias(c) if c == text else docs[c] for c in columns]
+    found = [F.when(own.isNull(), F.col(text)).otherwise(kept).alias(c) if c == text else _column(docs, c) for c in columns]
     return joined.select(*found, *([count.alias(removed)] if removed else []))

@@ -80,11 +80,13 @@ def train(
     label: str = "quality",
     *,
     sample_rows: int = 2000,
+    sample_chars: int = 100_000,
     dictionary_bytes: int = 65536,
 ) -> QualityModel:
     """Fit a model to labelled texts: at most ``sample_rows`` of each label, picked by a hash of the key.
 
-    Half of the sample makes the dictionaries, the other half fits the curve. Labels other than 0
+    Texts of more than ``sample_chars`` characters aren't learnt from, and of rows that repeat a key only one
+    is, so the sample's size has a fixed bound. Half of the sample makes the dictionaries, the other half fits the curve. Labels other than 0
     and 1 and labels of unknown documents are ignored. Without texts of both labels the model
     scores everything 0.5.
     """
@@ -92,7 +94,9 @@ def train(
     picked = [known.where(F.col("_label") == k).orderBy(F.xxhash64("_key"), "_key").limit(sample_rows) for k in (0, 1)]
     # The picked keys are bounded by the sample size, so the texts stay where they are.
     sample = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(F.broadcast(picked[0].union(picked[1])), "_key")
-    rows = sample.select(F.xxhash64("_key").alias("_order"), "_key", "_label", F.coalesce("_text", F.lit("")).alias("_text")).toPandas()
+    sample = sample.select("_key", "_label", F.coalesce("_text", F.lit("")).alias("_text")).where(F.length("_text") <= sample_chars)
+    sample = sample.groupBy("_key", "_label").agg(F.min("_text").alias("_text"))
+    rows = sample.select(F.xxhash64("_key").alias("_order"), "*").toPandas()
     rows = rows.sort_values(["_order", "_key", "_text"], ignore_index=True)
     of_label = [rows[rows["_label"] == k] for k in (0, 1)]
     if min(map(len, of_label)) < 2:

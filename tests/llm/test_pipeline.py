@@ -26,3 +26,15 @@ def test_stages_keep_the_columns_and_fit_together(spark, small):
     totals = pieces.groupBy("doc_id").agg(F.sum("length").alias("packed"), F.max("doc_tokens").alias("size"))
     assert totals.where("packed % size <> 0").count() == 0
     assert totals.join(docs, "doc_id", "left_anti").count() == 0
+
+
+def test_stages_take_any_extra_column_and_empty_tables(spark, small):
+    source = spark.read.parquet(f"{small}/documents.parquet").limit(60)
+    for k, name in enumerate(["score", "_score", "key", "_key", "KEY_", "a.b"]):
+        source = source.withColumn(name, F.lit(k))
+    source = source.union(source.limit(5)).checkpoint()
+    for docs in (source, source.limit(0)):
+        for name, stage in corpus_pipeline.STAGES[:3]:
+            kept = stage(spark, docs, small)
+            assert kept.columns == source.columns, name
+            assert kept.where("score <> 0 or _score <> 1 or key <> 2 or _key <> 3 or KEY_ <> 4 or `a.b` <> 5").count() == 0

@@ -36,3 +36,11 @@ def test_odd_texts_and_labels(spark):
     scored = quality.score(docs, trained)
     assert scored.columns == docs.columns and all(0 <= r["score"] <= 1 for r in scored.collect())
     assert quality.score(docs.limit(0), trained).count() == 0
+
+
+def test_the_sample_stays_small(spark):
+    docs = spark.createDataFrame(texts(100, 3), "doc_id int, text string, quality int")
+    model = quality.train(docs, docs)
+    # Rows that repeat a key and texts beyond the limit add nothing to what is learnt.
+    more = docs.union(docs).unionByName(spark.createDataFrame([(1000, "free pills " * 20_000, 1)], docs.schema))
+    assert quality.train(more, more) == model
