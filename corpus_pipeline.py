@@ -13,10 +13,18 @@ from pantry.llm import jobs, line_runs, mixing, packing, quality, simhash
 from pantry.session import fresh_folder
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """A column name that the documents don't have."""
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, trained on the labelled ones among them, accepts."""
     model = quality.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality.score(docs, model, out="_score").where("_score >= 0.5").drop("_score")
+    score = _unused(docs, "score")
+    return quality.score(docs, model, out=score).where(F.col(score) >= 0.5).drop(score)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,10 +35,11 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group whose fingerprints lie close together: the one with the smallest doc_id, null first."""
     # Rows can share a doc_id, so the text is part of the key.
-    keyed = docs.withColumn("_key", F.struct("doc_id", F.xxhash64("text")))
-    groups = simhash.near_duplicates(keyed, "_key", words=simhash.SHINGLE_WORDS, max_distance=simhash.MAX_DISTANCE)
-    firsts = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key"))
-    return keyed.join(firsts, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    key = _unused(docs, "key")
+    keyed = docs.withColumn(key, F.struct("doc_id", F.xxhash64("text")))
+    groups = simhash.near_duplicates(keyed, key, words=simhash.SHINGLE_WORDS, max_distance=simhash.MAX_DISTANCE)
+    firsts = groups.where("doc_id = component_id").select(F.col("doc_id").alias(key))
+    return keyed.join(firsts, key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
