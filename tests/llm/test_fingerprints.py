@@ -58,7 +58,8 @@ def test_many_partitions_plan_and_text_keys_are_refused(spark):
     docs = spark.createDataFrame([(k, some_text(draw, 40)) for k in range(30)], "doc_id long, text string")
     few, many = (sorted(map(tuple, f.collect())) for f in (fingerprints.fingerprint_neighbours(docs, parts=2), fingerprints.fingerprint_neighbours(docs, parts=25)))
     assert few == many
-    assert fingerprints.fingerprint_neighbours(docs, parts=10_000)._jdf.queryExecution().executedPlan() is not None
+    wide = spark.range(20_000).selectExpr("id as doc_id", "'text ' || id as text")
+    assert fingerprints.fingerprint_neighbours(wide, parts=10_000)._jdf.queryExecution().executedPlan() is not None
     with pytest.raises(TypeError, match="doc_id must hold whole numbers"):
         fingerprints.fingerprint_neighbours(docs.withColumn("doc_id", docs["doc_id"].cast("string")))
 
