@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pantry.operators import history
 from pantry.plans import jobs
 from tests.builders import products, write_tables
 
@@ -31,3 +32,14 @@ def test_menu_diet_compliance(spark):
     folder = write_tables(spark, export=export, user_rows=user_rows, history=history)
     got = {r["menu_id"]: (r["items"], r["outside_pool"]) for r in jobs.menu_diet_compliance(spark, folder).collect()}
     assert got == {1: (2, 1), 2: (2, 1), 3: (3, 2), 5: (0, 0)}
+
+
+def test_repeated_picks_are_counted_in_more_parts_for_more_menus(spark, monkeypatch):
+    monkeypatch.setattr(history, "MENUS_PER_PART", 2)
+    days = ["Monday", "Tuesday", "Wednesday"]
+    menus = [(3 * u + d, u, day, f"{u},{u},{100 + d}") for u in range(20) for d, day in enumerate(days)]
+    stored = spark.createDataFrame(menus, "menu_id int, user_id int, day_of_week string, product_ids string")
+    weeks = spark.createDataFrame([(u, f"{3 * u},{3 * u + 1},{3 * u + 2}") for u in range(20)], "user_id int, menu_ids string")
+    picks = history.repeated_menu_picks(weeks, stored)
+    assert picks.rdd.getNumPartitions() == 30
+    assert sorted((r["user_id"], r["product_id"], r["days"]) for r in picks.collect()) == [(u, u, 3) for u in range(20)]
