@@ -32,6 +32,8 @@ from pantry.schemas import CATALOGUE_VALUE_COLUMNS, DEFAULT_FRACTION, DEFAULT_ME
 from pantry.streaming.batches import committed_attempts_of, latest_per_key, read_batches, write_batch
 
 AVAILABLE_NOW = {"availableNow": True}
+#: Stored versions, whole export rows of a few hundred bytes each, that one task compares.
+VERSIONS_PER_PART = 100_000
 
 VERSION_SCHEMA = (
     "code string, created_t timestamp, last_modified_t timestamp, product_name string, brands string, "
@@ -84,7 +86,12 @@ def start_export_versions(
 
 def current_versions(spark: SparkSession, out: str) -> DataFrame:
     """One row per code: the newest version read so far, in whatever order versions arrived."""
-    return latest_versions(read_batches(spark, f"{out}/versions", VERSION_SCHEMA), with_counts=False)
+    stored = read_batches(spark, f"{out}/versions", VERSION_SCHEMA)
+    # A batch holds a code once, so whole rows can be dealt by code, into parts that don't grow with the table.
+    parts = -(-stored.count() // VERSIONS_PER_PART)
+    if parts > int(spark.conf.get("spark.sql.shuffle.partitions", "200")):
+        stored = stored.repartition(parts, "code")
+    return latest_versions(stored, with_counts=False)
 
 
 # --- per-user summary of stored daily menus -------------------------------------

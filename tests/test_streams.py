@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import dataclasses
+import datetime as dt
 import os
 import tempfile
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from pantry.operators import catalogue as cat_ops
 from pantry.operators import diets, history, versions
 from pantry.sources import tables
 from pantry.streaming import streams
-from tests.builders import USERS_SCHEMA, products, users, write_tables
+from tests.builders import EXPORT_SCHEMA, USERS_SCHEMA, export_row, products, users, write_tables
 from tests.compare import assert_same_rows, spark_rows
 
 
@@ -65,6 +68,19 @@ def test_late_rows_never_replace_newer_versions(spark):
     assert [(r["code"], r["product_name"]) for r in rows] == [("1", "new name")]
 
 
+def test_parts_of_stored_versions_do_not_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(streams, "VERSIONS_PER_PART", 100)
+    work = tempfile.mkdtemp(prefix="stream-")
+    landing, out = os.path.join(work, "landing"), os.path.join(work, "out")
+    for year in (2024, 2020):
+        rows = [export_row(str(i), f"name of {year}", "1", "1", dt.datetime(year, 1, 1)) for i in range(1500)]
+        spark.createDataFrame(rows, EXPORT_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        streams.start_export_versions(spark, landing, out).awaitTermination()
+    got = streams.current_versions(spark, out).select("code", "product_name", F.spark_partition_id().alias("part")).collect()
+    assert sorted((r["code"], r["product_name"]) for r in got) == sorted((str(i), "name of 2024") for i in range(1500))
+    assert max(Counter(r["part"] for r in got).values()) <= 100
+
+
 def test_menu_summary_counts_repeats_once_across_batches(spark, small):
     stored = tables.menu_history(spark, small)
     work = tempfile.mkdtemp(prefix="stream-")
