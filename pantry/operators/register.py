Find current versions once per load when menus are renumbered

Symptom: renumber_stored_menus worked out the current version of every barcode twice per load, and numbered products were read and joined twice.
Evidence: Over 450,000 export rows it shuffled 700 MB and took 947 CPU seconds per GB of input; the plans had 25 exchanges and 6 sort aggregates.
Fix: Each load stores the codes it needs from one pass, shuffling only code, name and whether the row is complete. Equal products have consecutive old ids, so a range per product replaces the second join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1492 -> 766 s, shuffle 6.96 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 2.99 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 352 -> 176 MB; at 6 GB of input CPU 5240 -> 2764 s, shuffle 42.07 -> 9.22 GB, spill 1.55 -> 1.58 GB, read 28.09 -> 17.75 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 872 -> 604 MB; with hot keys, at 1 GB of input CPU 1430 -> 868 s, shuffle 6.94 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 3.00 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 352 -> 176 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pantry.operators.catalogue import clean_values
-from pantry.operators.numbering import number_rows
+from pantry.operators.numbering import number_rows, stored
 from pantry.operators.versions import latest_versions
 
 REGISTER_SCHEMA = "code string, product_id bigint, load int, active boolean, product_name string"
@@ -19,11 +19,14 @@ def updated_register(register: DataFrame, export: DataFrame, load: int) -> DataF
     the next ids in order of product name and code. Active and product_name follow the current
     version. Loading the same rows again gives no new ids.
     """
-    latest = latest_versions(export, with_counts=False).withColumn("_name", F.col("product_name"))
-    current = clean_values(latest, ["code", "_name"]).select("code", F.col("_complete").alias("active"), F.col("_name").alias("product_name"))
-    known = register.select("code", "product_id", "load").join(current, "code", "left").withColumn("active", F.coalesce("active", F.lit(False)))
+    named = clean_values(export.withColumn("_name", F.col("product_name")), ["code", "last_modified_t", "_name"])
+    named = named.select("code", "last_modified_t", F.col("_complete").alias("active"), F.col("_name").alias("product_name"))
+    current = latest_versions(named, with_counts=False, columns=["code", "active", "product_name"])
+    # Stored, so that the codes with an id and those that get one come from a single pass over the export.
+    codes = stored(register.select("code", "product_id", "load").join(current, "code", "full_outer"), "register-codes")
+    known = codes.where("load is not null").withColumn("active", F.coalesce("active", F.lit(False)))
+    fresh = codes.where("load is null and active").select("code", "active", "product_name")
     highest = register.agg(F.max("product_id")).first()[0] or 0
-    fresh = current.filter("active").join(register, "code", "left_anti")
     numbered = number_rows(fresh, [F.col("product_name").asc(), F.col("code").asc()], "product_id", id_type="bigint", start=highest + 1)
     columns = ["code", "product_id", "load", "active", "product_name"]
     return known.select(*columns).unionByName(numbered.withColumn("load", F.lit(load)).select(*columns))

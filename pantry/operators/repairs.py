@@ -12,6 +12,8 @@ from pantry.operators.numbering import number_rows, stored
 from pantry.schemas import CATALOGUE_VALUE_COLUMNS, WEEKDAYS
 
 _ORDER = ("user_id", "day_of_week", "product_ids")
+#: How many ids of a range are listed at a time, so that very many equal products need no long list.
+ID_STEP = 4096
 
 
 def separate_menu_ids(history: DataFrame, weekly: DataFrame) -> DataFrame:
@@ -54,11 +56,16 @@ def lasting_ids(earlier: DataFrame, register: DataFrame) -> DataFrame:
     Products that are equal in all catalogue columns can't be told apart by their old ids, so they share the lowest
     lasting id of their barcodes. Products whose barcodes have none are left out.
     """
-    numbered = number_rows(clean_values(earlier, ["code"]).filter("_complete"), catalogue_order(), "old_id")
-    content = [F.xxhash64(*CATALOGUE_VALUE_COLUMNS).alias("first"), F.xxhash64(F.lit(1), *CATALOGUE_VALUE_COLUMNS).alias("second")]
-    known = numbered.select("old_id", "code", *content).join(register.select("code", "product_id"), "code", "left")
-    lowest = known.groupBy("first", "second").agg(F.min("product_id").alias("new_id")).where("new_id is not null")
-    return known.join(lowest, ["first", "second"]).select(F.col("old_id").cast("bigint").alias("old_id"), "new_id")
+    content = {"first": F.xxhash64(*CATALOGUE_VALUE_COLUMNS), "second": F.xxhash64(F.lit(1), *CATALOGUE_VALUE_COLUMNS)}
+    products = clean_values(earlier, ["code"]).filter("_complete").withColumns(content)
+    numbered = number_rows(products, catalogue_order(), "old_id", id_type="bigint").select("old_id", "code", *content)
+    known = numbered.join(register.select("code", "product_id"), "code", "left")
+    # Equal products follow each other in the catalogue, so their old ids are a range without gaps.
+    ranges = known.groupBy(*content).agg(F.min("old_id").alias("lowest"), F.max("old_id").alias("highest"), F.min("product_id").alias("new_id"))
+    steps = F.explode(F.sequence("lowest", "highest", F.lit(ID_STEP).cast("bigint"))).alias("start")
+    steps = ranges.where("new_id is not null").select(steps, "highest", "new_id")
+    old_ids = F.sequence("start", F.least("highest", F.col("start") + ID_STEP - 1))
+    return steps.select(F.explode(old_ids).alias("old_id"), "new_id")
 
 
 def renumbered_menus(history: DataFrame, ids: DataFrame) -> DataFrame:

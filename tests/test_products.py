@@ -9,7 +9,7 @@ import numpy as np
 
 from pantry.operators import estimates, register, swaps
 from pantry.operators.diets import Thresholds
-from tests.builders import EXPORT_SCHEMA, export_row
+from tests.builders import EXPORT_SCHEMA, export_row, write_tables
 
 
 def test_swaps_match_brute_force(spark):
@@ -71,3 +71,16 @@ def test_product_ids_last(spark):
     want = [("5", 4, 2, True, "beans"), ("6", 5, 2, True, "bread"), ("7", 3, 1, False, ""), ("8", 1, 1, True, "apple"), ("9", 2, 1, True, "zucchini")]
     assert sorted(map(tuple, two.collect())) == want
     assert sorted(map(tuple, register.updated_register(two, frame(*later, *first, *first), 3).collect())) == want
+
+
+def test_a_load_reads_the_export_once(spark):
+    rows = [export_row(None, "plum", "1", "1"), export_row("1", "apple", "1", "1"), export_row("1", "apple", "1", "1"), export_row("2", None, "1", "1")]
+    export = spark.read.parquet(f"{write_tables(spark, export=rows)}/product_export.parquet")
+    empty = spark.createDataFrame([], register.REGISTER_SCHEMA)
+    loaded = register.updated_register(empty, export, 1)
+    assert sorted(map(tuple, loaded.collect()), key=str) == [("1", 1, 1, True, "apple"), (None, 2, 1, True, "plum")]
+    # A missing barcode names no product, so its row gets another id with each load.
+    again = register.updated_register(loaded, export, 2)
+    assert sorted(map(tuple, again.collect()), key=str) == [("1", 1, 1, True, "apple"), (None, 2, 1, False, None), (None, 3, 2, True, "plum")]
+    # What is still to be computed starts from stored tables.
+    assert not set(export.inputFiles()) & set(loaded.inputFiles())

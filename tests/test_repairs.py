@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from pantry.operators import repairs
 from pantry.plans import jobs
-from tests.builders import HISTORY_SCHEMA, WEEKLY_SCHEMA, export_row, write_tables
+from tests.builders import EXPORT_SCHEMA, HISTORY_SCHEMA, WEEKLY_SCHEMA, export_row, write_tables
 
 
 def test_menus_get_their_own_ids_and_weeks_follow(spark):
@@ -36,3 +38,16 @@ def test_menus_name_the_same_products_by_lasting_ids(spark):
     assert ids == {"c": 1, "a": 2, "b": 3, "d": 4, "e": 5}
     got = sorted(tuple(r)[3:] for r in jobs.renumber_stored_menus(spark, folder).collect())
     assert got == [("", "", 0), ("1,2,3", "1,2,2", 0), ("1,2,3", "1,2,2", 0), ("4,5,6,x", "4,4", 2)]
+
+
+def test_lasting_ids_of_very_many_equal_products(spark):
+    earlier = spark.createDataFrame([export_row("", "milk", "1", "20")], EXPORT_SCHEMA).crossJoin(spark.range(5000))
+    earlier = earlier.withColumn("code", F.col("id").cast("string")).drop("id")
+    others = [export_row(None, "apple", "1", "20"), export_row("tea", "tea", "1", "20"), export_row("zest", "zest", "n/a", "20")]
+    earlier = earlier.unionByName(spark.createDataFrame(others, EXPORT_SCHEMA))
+    register = spark.createDataFrame([("4999", 7), ("17", 9), ("tea", 3), ("zest", 1), (None, 2)], "code string, product_id long")
+    ids = repairs.lasting_ids(earlier, register)
+    # By name the catalogue is: 1 apple, whose barcode is missing, 2 to 5001 milk, 5002 tea.
+    assert sorted(map(tuple, ids.collect())) == [*((k, 7) for k in range(2, 5002)), (5002, 3)]
+    # The numbered products are read once.
+    assert ids._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
