Let a run that goes on use its stored pool heads

Symptom: restartable_run made the whole catalogue again when a run that had stored its products was started again.
Evidence: Over 450,000 export rows two stages each read the whole export; the query read 7,709,312 rows, shuffled 133 MB and took 652 CPU seconds per GB of input.
Fix: A run stores the few products that its menus can pick. Once its products table is written, a later start reads those instead of the export, and skips the search for the first free menu id, as its ids are reserved.
Effect: at 1 GB of input CPU 973 -> 810 s, shuffle 1.29 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.18 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 3635 -> 2389 s, shuffle 7.75 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 20.67 -> 12.51 GB, longest task 42 -> 42 s, peak JVM execution memory of a task 169 -> 169 MB; with hot keys, at 1 GB of input CPU 1007 -> 696 s, shuffle 1.30 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 2.20 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -115,15 +115,21 @@ def picks_from_heads(slots: DataFrame, heads: DataFrame, seed: int, fraction: fl
 
 def picked_slots(
     slots: DataFrame,
-    catalogue: DataFrame,
+    catalogue: DataFrame | None,
     t: Thresholds,
     *,
     seed: int,
     fraction: float = DEFAULT_FRACTION,
     menu_size: int = DEFAULT_MENU_SIZE,
+    heads: DataFrame | None = None,
 ) -> DataFrame:
-    """Menu slots with ``picks``: the menu's product ids, ascending and distinct."""
-    return picks_from_heads(slots, stored_heads(catalogue, t, fraction, menu_size), seed, fraction, menu_size)
+    """Menu slots with ``picks``: the menu's product ids, ascending and distinct.
+
+    The catalogue isn't needed if its ``heads`` are stored already.
+    """
+    if heads is None:
+        heads = stored_heads(catalogue, t, fraction, menu_size)
+    return picks_from_heads(slots, heads, seed, fraction, menu_size)
 
 
 def daily_menus_from_picks(picked: DataFrame) -> DataFrame:
@@ -138,18 +144,19 @@ def daily_menus_from_picks(picked: DataFrame) -> DataFrame:
 
 def daily_menus(
     routed: DataFrame,
-    catalogue: DataFrame,
+    catalogue: DataFrame | None,
     t: Thresholds,
     first_id: int,
     *,
     seed: int,
     fraction: float = DEFAULT_FRACTION,
     menu_size: int = DEFAULT_MENU_SIZE,
+    heads: DataFrame | None = None,
 ) -> DataFrame:
-    """Seven daily menus per user row with the default (head-leaning) pick."""
+    """Seven daily menus per user row with the default (head-leaning) pick; ``heads`` as for ``picked_slots``."""
     slots = menu_slots(routed, first_id)
     return daily_menus_from_picks(
-        picked_slots(slots, catalogue, t, seed=seed, fraction=fraction, menu_size=menu_size)
+        picked_slots(slots, catalogue, t, seed=seed, fraction=fraction, menu_size=menu_size, heads=heads)
     )
 
 

@@ -10,6 +10,8 @@ which also keeps two runs at the same time from taking the same ids.
 | ``ids`` | range of menu ids, named by the first | the last id and the run |
 | ``outcomes/<run>`` | table that the run has written | its folder and number of rows |
 | ``complete`` | run that has written all tables | - |
+
+Beside its four tables a run writes the heads of the diet pools, so that the catalogue isn't made again when it goes on.
 """
 
 from __future__ import annotations
@@ -24,12 +26,14 @@ from pyspark.sql import functions as F
 
 from pantry.operators import menus
 from pantry.plans import run as run_plan
-from pantry.schemas import DAILY_TABLE
+from pantry.schemas import DAILY_TABLE, PRODUCTS_TABLE
 from pantry.session import create_note, fresh_name, read_notes
 from pantry.sources.store import TableMissing
 
 #: How long a note may take from its creation until its text can be read.
 _PATIENCE_SECONDS = 60
+#: The products that a run's menus can pick, by diet pool.
+_HEADS = "pool_heads"
 
 
 class RunJournal:
@@ -70,6 +74,10 @@ class RunJournal:
         first, *others = parts
         return reduce(DataFrame.unionByName, [p.select(*[p[c].cast(t).alias(c) for c, t in first.dtypes]) for p in others], first)
 
+    def has_ids(self, name: str) -> bool:
+        """Whether a run has reserved its menu ids."""
+        return any(note["run"] == name for note in self._notes("ids").values())
+
     def reserve_ids(self, name: str, first: int, count: int) -> int:
         """The first of ``count`` menu ids that are this run's alone; the same again when the run is started again."""
         while True:
@@ -107,14 +115,23 @@ def named_run(
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", name):
         raise ValueError(f"a run's name has letters, digits, dots, dashes and underscores only, not {name!r}")
     if name not in journal.complete_runs():
-        try:
-            stored_daily = journal.read(DAILY_TABLE)
-        except TableMissing:
-            stored_daily = None
-        run = run_plan.prepare_run(export, rules, user_rows, stored_daily, seed=seed, reserve_ids=lambda first, count: journal.reserve_ids(name, first, count))
-        for table, rows in run.tables[:stop_after]:
-            journal.append(name, table, rows)
-        if stop_after is None or stop_after >= len(run.tables):
+        stored_daily = heads = None
+        if not journal.has_ids(name):
+            try:
+                stored_daily = journal.read(DAILY_TABLE)
+            except TableMissing:
+                pass
+        written = journal.outcomes(name)
+        if _HEADS in written and PRODUCTS_TABLE in written:
+            heads = journal.spark.read.parquet(written[_HEADS]["folder"])
+        run = run_plan.prepare_run(
+            export, rules, user_rows, stored_daily, seed=seed, reserve_ids=lambda first, count: journal.reserve_ids(name, first, count), heads=heads
+        )
+        journal.append(name, _HEADS, run.heads)
+        for table, rows in run.tables:
+            if table in run_plan.TABLES[:stop_after]:
+                journal.append(name, table, rows)
+        if stop_after is None or stop_after >= len(run_plan.TABLES):
             journal.finish(name)
     return run_report(journal, name)
 

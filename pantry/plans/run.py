@@ -48,12 +48,12 @@ class AppendFailed(Exception):
 
 @dataclass
 class RunOutputs:
-    """The four tables one run appends, and the run's id range."""
+    """The tables one run appends, and the run's id range."""
 
     tables: list[tuple[str, DataFrame]]
     first_menu_id: int
     last_menu_id: int
-    catalogue: DataFrame
+    heads: DataFrame
     routed: DataFrame
     thresholds: diets.Thresholds
 
@@ -76,29 +76,31 @@ def prepare_run(
     fraction: float = DEFAULT_FRACTION,
     menu_size: int = DEFAULT_MENU_SIZE,
     reserve_ids: Callable[[int, int], int] = lambda first, count: first,
+    heads: DataFrame | None = None,
 ) -> RunOutputs:
     """Validate the inputs and build (lazily) the four tables of one run.
 
     ``reserve_ids`` is given the id after the highest stored one and the number of menus, and returns the first id to use.
+    A run that goes on after its products are stored passes the pool ``heads`` of its first start. It then needs no
+    catalogue, and the products table is left out.
     """
     cat_ops.check_required_columns(export)
     t = diets.read_thresholds(rules)
     users.check_user_ids(user_rows)
     first_id = menus.first_menu_id(stored_daily)
-    catalogue = cat_ops.product_catalogue(export)
+    catalogue = cat_ops.product_catalogue(export) if heads is None else None
     routed = users.route_users(user_rows)
     u = routed.count()
     first_id = reserve_ids(first_id, 7 * u)
     menus.check_id_range(first_id, u)
-    daily = menus.daily_menus(routed, catalogue, t, first_id, seed=seed, fraction=fraction, menu_size=menu_size)
+    tables = []
+    if heads is None:
+        heads = menus.stored_heads(catalogue, t, fraction, menu_size)
+        tables.append((PRODUCTS_TABLE, diets.stored_products(catalogue, t)))
+    daily = menus.daily_menus(routed, catalogue, t, first_id, seed=seed, fraction=fraction, menu_size=menu_size, heads=heads)
     weekly = menus.weekly_menus(routed, first_id)
-    tables = [
-        (PRODUCTS_TABLE, diets.stored_products(catalogue, t)),
-        (USERS_TABLE, user_rows),
-        (DAILY_TABLE, daily),
-        (WEEKLY_TABLE, weekly),
-    ]
-    return RunOutputs(tables, first_id, first_id + 7 * u - 1, catalogue, routed, t)
+    tables += [(USERS_TABLE, user_rows), (DAILY_TABLE, daily), (WEEKLY_TABLE, weekly)]
+    return RunOutputs(tables, first_id, first_id + 7 * u - 1, heads, routed, t)
 
 
 def append_with_report(store, tables: list[tuple[str, DataFrame]], *, keep_going: bool = False) -> list[tuple]:

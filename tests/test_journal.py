@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from pantry.plans import jobs
 from pantry.plans.journal import RunJournal, named_run, run_report, visible_rows
@@ -49,6 +50,22 @@ def test_a_broken_run_shows_nothing_and_goes_on(spark, inputs):
         named_run(journal, "../week", *inputs, seed=5)
 
 
+def test_a_run_that_goes_on_needs_no_catalogue(spark, inputs):
+    before = spark.createDataFrame([(9, 1, "Monday", "1,2")], HISTORY_SCHEMA)
+    whole, broken = (RunJournal(spark, fresh_folder(spark, "journal"), base={DAILY_TABLE: before}) for _ in range(2))
+    named_run(whole, "week", *inputs, seed=5)
+    named_run(broken, "week", *inputs, seed=5, stop_after=1)
+    # Neither the export nor the stored menus can be read any more.
+    export, *others = inputs
+    unreadable = lambda column: F.raise_error(F.lit("read again")).cast("string").alias(column)
+    export = export.withColumn("product_name", unreadable("product_name"))
+    broken.base[DAILY_TABLE] = before.withColumn("menu_id", unreadable("menu_id").cast("long"))
+    named_run(broken, "week", export, *others, seed=5)
+    for table in (PRODUCTS_TABLE, USERS_TABLE, DAILY_TABLE, WEEKLY_TABLE):
+        got, want = (sorted(map(tuple, journal.read(table, runs=["week"]).collect()), key=str) for journal in (broken, whole))
+        assert got == want and got
+
+
 @pytest.mark.parametrize("stop_after", [0, 2])
 def test_restarted_run_appends_what_a_plain_run_does(spark, stop_after):
     folder = write_tables(spark, export=products(60), user_rows=users(5), history=[(30, 2, "Friday", "")])
