@@ -1,10 +1,9 @@
 """Delimited text whose quoted values hold line breaks, read by many tasks.
 
 A task that starts in the middle of a file can't see whether its first line is a new record or the
-rest of a quoted value. So each range of a file is first read once to find out how it ends, both if it
-begins between records and if it begins inside a value. Put in order, these answers tell how every
-range really begins. Then the lines of each range are joined to records, the few that cross from one range to the
-next are put together, and Spark's CSV functions parse them.
+rest of a quoted value. So it follows both readings, line by line, until both are between two records;
+from there on it joins lines to records. Put in order, the ends of all ranges then tell how each one really
+begins. The few records that cross from one range to the next are put together, and Spark's CSV functions parse them all.
 """
 
 from __future__ import annotations
@@ -58,25 +57,16 @@ def _ranges(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple[str, int],
             yield where, part["value"]
 
 
-def _starting_inside(lines: DataFrame, sep: str) -> set[tuple[str, int]]:
-    """The ranges that begin inside a quoted value; the driver reads one row for each range."""
-
-    def track(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ends_inside, ends = quote_tracker(sep), {}
-        for where, part in _ranges(batches):
-            outer, inner = ends.get(where, (False, True))
-            for line in part:
-                outer, inner = ends_inside(line, outer), ends_inside(line, inner)
-            ends[where] = outer, inner
-        yield pd.DataFrame([(*where, *end) for where, end in ends.items()], columns=["_file", "_range", "outer", "inner"])
-
-    found = set()
+def _starting_inside(parts: DataFrame) -> list[tuple[str, int]]:
+    """The ranges that begin inside a quoted value, from the last part in each; the driver reads one row for each range."""
+    last = [F.max_by(c, "_place").alias(c) for c in ("ends", "inner_ends")]
+    found = []
     file, inside = None, False
-    for r in sorted(lines.mapInPandas(track, f"{_LINES}, outer boolean, inner boolean").collect()):
+    for r in sorted(parts.groupBy("_file", "_range").agg(*last).collect()):
         inside = inside and r["_file"] == file
         if inside:
-            found.add((r["_file"], r["_range"]))
-        file, inside = r["_file"], r["inner"] if inside else r["outer"]
+            found.append((r["_file"], r["_range"]))
+        file, inside = r["_file"], not (r["inner_ends"] if inside else r["ends"])
     return found
 
 
@@ -87,36 +77,54 @@ def find_records(spark: SparkSession, path: str, sep: str) -> DataFrame:
     """
     lines = spark.read.text(path, lineSep="\n")
     lines = lines.select(F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_range"), "value")
-    inside_at = _starting_inside(lines, sep)
 
     def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Records and parts of records: whether each begins and ends one, also if its range begins inside a value."""
         ends_inside = quote_tracker(sep)
-        now, inside, begins, place, pending = None, False, True, 0, []
+        now, place, pending = None, 0, []
         for where, part in _ranges(batches):
             pieces = []
             if where != now:
                 if pending:
-                    pieces.append((*now, place, "\n".join(pending), begins, False))
-                now, inside, place, pending = where, where in inside_at, 0, []
-                begins = not inside
+                    pieces.append((*now, place, "\n".join(pending), True, False, True, False))
+                now, place, pending = where, 0, []
+                # Whether the next line begins inside a value, by either reading; a file begins with a record.
+                outer, inner = False, where[1] > 0
+                apart = inner
             for line in part:
+                before = outer, inner
+                outer = ends_inside(line, outer)
+                if apart:
+                    inner = outer if before[0] == before[1] else ends_inside(line, inner)
+                    pieces.append((*where, place, line, not before[0], not outer, not before[1], not inner))
+                    place, apart = place + 1, outer or inner
+                    continue
                 pending.append(line)
-                inside = ends_inside(line, inside)
-                if not inside:
-                    pieces.append((*where, place, "\n".join(pending), begins, True))
-                    begins, place, pending = True, place + 1, []
+                if not outer:
+                    pieces.append((*where, place, "\n".join(pending), True, True, True, True))
+                    place, pending = place + 1, []
             yield pd.DataFrame(pieces, columns=columns)
         if pending:
-            yield pd.DataFrame([(*now, place, "\n".join(pending), begins, False)], columns=columns)
+            yield pd.DataFrame([(*now, place, "\n".join(pending), True, False, True, False)], columns=columns)
+
+    columns = [*POSITION, "record", "begins", "ends", "inner_begins", "inner_ends"]
+    flags = ", ".join(f"{c} boolean" for c in columns[4:])
+    pieces = lines.mapInPandas(join, f"{_LINES}, _place long, record string, {flags}")
+    # Most pieces are whole records by either reading. Parquet skips their pages when only the others are asked for.
+    pieces = stored(pieces.withColumn("whole", F.expr(" and ".join(columns[4:]))), "records")
+    inside = spark.createDataFrame(_starting_inside(pieces.where("not whole")), _LINES).withColumn("inside", F.lit(True))
+
+    def as_begun(some: DataFrame) -> DataFrame:
+        """The pieces by the reading that is right for their range."""
+        flags = [F.when(F.col("inside"), F.col(f"inner_{c}")).otherwise(F.col(c)).alias(c) for c in ("begins", "ends")]
+        return some.join(F.broadcast(inside), ["_file", "_range"], "left").select(*POSITION, "record", *flags)
 
-    columns = [*POSITION, "record", "begins", "ends"]
-    pieces = stored(lines.mapInPandas(join, f"{_LINES}, _place long, record string, begins boolean, ends boolean"), "records")
-    # Where one range ends inside a value, the next ones hold the rest of the record: a few pieces for each range.
+    # Where one range ends inside a value, the next ones hold the rest of the record: a few lines for each range.
     in_file = Window.partitionBy("_file").orderBy("_range", "_place")
-    parts = pieces.where("not (begins and ends)").withColumn("nth", F.sum(F.col("begins").cast("int")).over(in_file))
+    parts = as_begun(pieces.where("not whole")).where("not (begins and ends)").withColumn("nth", F.sum(F.col("begins").cast("int")).over(in_file))
     parts = parts.groupBy("_file", "nth").agg(F.array_sort(F.collect_list(F.struct("_range", "_place", "record"))).alias("parts"))
     crossing = parts.select("_file", F.col("parts")[0]["_range"].alias("_range"), F.col("parts")[0]["_place"].alias("_place"), F.array_join("parts.record", "\n").alias("record"))
-    records = pieces.where("begins and ends").select(*POSITION, "record").union(crossing)
+    records = as_begun(pieces).where("begins and ends").select(*POSITION, "record").union(crossing)
     return records.withColumn("record", F.regexp_replace("record", r"\r\z", "")).where("record <> ''")
 
 

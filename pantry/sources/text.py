@@ -3,7 +3,7 @@
 The product export arrives as tab-separated UTF-8 text with a header; the diet
 rule file and the user file as comma-separated text with a header. Values may
 be quoted, a quote inside a quoted value being doubled. Quoted values can hold line
-breaks only when ``multi_line`` is set, which costs a second pass over the text. Large
+breaks only when ``multi_line`` is set, which costs a stored copy of the records. Large
 files are read by many tasks either way.
 """
 

@@ -67,3 +67,17 @@ def test_lines_are_numbered_by_file_name_and_place(spark, short_ranges):
     found = text.read_numbered_lines(spark, folder, "line_no").orderBy("line_no").collect()
     assert [r["rule"] for r in found] == [f"a{k}" for k in range(3)] + [f"b{k}" for k in range(90)]
     assert [r["line_no"] for r in found] == list(range(1, 94))
+
+
+def test_text_is_split_into_records_in_one_pass(spark, short_ranges, monkeypatch):
+    frame, passes = type(spark.range(0)), []
+    split = frame.mapInPandas
+    monkeypatch.setattr(frame, "mapInPandas", lambda self, *args, **kwargs: passes.append(self) or split(self, *args, **kwargs))
+    # Plain lines, values that go on over several ranges, and one that is never closed.
+    body = [f"{k},plain {k}" for k in range(400)] + [f'{k},"{"line" + chr(10)}{"x" * 90}"' for k in range(400, 500)]
+    body += ['500,"' + "\n".join(f"no quote {k}" for k in range(600)) + '"', *(f"{k},plain" for k in range(501, 700)), '700,"open\nend']
+    folder = written({"a.csv": "id,note\n" + "\n".join(body), "b.csv": "id,note\n701,next file\n"})
+    found = {int(r["id"]): r["note"] for r in text.read_delimited_strings(spark, folder, multi_line=True).collect()}
+    assert len(passes) == 1
+    assert sorted(found) == list(range(702)) and found[7] == "plain 7" and found[450] == "line\n" + "x" * 90
+    assert found[500] == "\n".join(f"no quote {k}" for k in range(600)) and found[699] == "plain" and found[701] == "next file"
