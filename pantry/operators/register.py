Store only the barcodes that a register load needs

Symptom: In renumber_stored_menus each load stored and read codes that never get an id, and read the whole register again for its highest id.
Evidence: Over 450,000 export rows the query read 5,291,507 rows and took 688 CPU seconds per GB of input.
Fix: Codes without an id whose product is incomplete are left out before storing, and the highest id is found while the codes are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1492 -> 766 s, shuffle 6.96 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 2.99 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 352 -> 176 MB; at 6 GB of input CPU 5240 -> 2764 s, shuffle 42.07 -> 9.22 GB, spill 1.55 -> 1.58 GB, read 28.09 -> 17.75 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 872 -> 604 MB; with hot keys, at 1 GB of input CPU 1430 -> 868 s, shuffle 6.94 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 3.00 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 352 -> 176 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pantry.operators.catalogue import clean_values
@@ -23,10 +23,12 @@ def updated_register(register: DataFrame, export: DataFrame, load: int) -> DataF
     named = named.select("code", "last_modified_t", F.col("_complete").alias("active"), F.col("_name").alias("product_name"))
     current = latest_versions(named, with_counts=False, columns=["code", "active", "product_name"])
     # Stored, so that the codes with an id and those that get one come from a single pass over the export.
-    codes = stored(register.select("code", "product_id", "load").join(current, "code", "full_outer"), "register-codes")
+    codes = register.select("code", "product_id", "load").join(current, "code", "full_outer").where("load is not null or active")
+    seen = Observation()
+    codes = stored(codes.observe(seen, F.max("product_id").alias("highest")), "register-codes")
     known = codes.where("load is not null").withColumn("active", F.coalesce("active", F.lit(False)))
     fresh = codes.where("load is null and active").select("code", "active", "product_name")
-    highest = register.agg(F.max("product_id")).first()[0] or 0
+    highest = seen.get.get("highest") or 0
     numbered = number_rows(fresh, [F.col("product_name").asc(), F.col("code").asc()], "product_id", id_type="bigint", start=highest + 1)
     columns = ["code", "product_id", "load", "active", "product_name"]
     return known.select(*columns).unionByName(numbered.withColumn("load", F.lit(load)).select(*columns))

@@ -82,5 +82,6 @@ def test_a_load_reads_the_export_once(spark):
     # A missing barcode names no product, so its row gets another id with each load.
     again = register.updated_register(loaded, export, 2)
     assert sorted(map(tuple, again.collect()), key=str) == [("1", 1, 1, True, "apple"), (None, 2, 1, False, None), (None, 3, 2, True, "plum")]
+    assert register.updated_register(empty, export.limit(0), 1).count() == 0
     # What is still to be computed starts from stored tables.
     assert not set(export.inputFiles()) & set(loaded.inputFiles())
